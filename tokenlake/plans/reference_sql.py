@@ -1,0 +1,169 @@
+"""Reference SQL (DuckDB dialect) stating what the transfer and market queries return.
+
+Each constant is a complete query over the landed tables registered as views
+under their own names (chain_blocks, tx_receipts, token_list, assets,
+market_charts, ...). They are written independently of the Spark plans, with
+DuckDB's own tools (ASOF JOIN, QUALIFY, list lambdas), so the tests can
+compare the two. Exact uint256 decoding folds hex digits into base-10**9
+limbs with nested ``list_reduce``; values of at most 32 digits use UHUGEINT.
+"""
+
+# Lower-case hex digits without leading zeros -> exact decimal text.
+_LIMBS = (
+    "list_reduce(list_transform(string_split({h}, ''),"
+    " lambda c: (CASE WHEN c BETWEEN '0' AND '9' THEN ascii(c) - 48 ELSE ascii(c) - 87 END)::BIGINT),"
+    " lambda acc, d: list_reduce(range(9), lambda st, j: {{'o': list_append(st.o, (acc[j + 1] * 16 + st.c) % 1000000000),"
+    " 'c': (acc[j + 1] * 16 + st.c) // 1000000000}}, {{'o': []::BIGINT[], 'c': d}}).o,"
+    " [0, 0, 0, 0, 0, 0, 0, 0, 0]::BIGINT[])"
+)
+
+
+def _hexdec(x: str) -> str:
+    h = f"ltrim(lower(substr({x}, 3)), '0')"
+    limbs = _LIMBS.format(h=h)
+    big = f"ltrim(array_to_string(list_transform(list_reverse({limbs}), lambda v: lpad(v::VARCHAR, 9, '0')), ''), '0')"
+    return (
+        f"(CASE WHEN NOT coalesce(regexp_full_match({x}, '0x[0-9a-fA-F]{{1,64}}'), false) THEN NULL"
+        f" WHEN {h} = '' THEN '0'"
+        f" WHEN length({h}) <= 32 THEN ('0x' || {h})::UHUGEINT::VARCHAR"
+        f" ELSE {big} END)"
+    )
+
+
+def _scale18(r: str) -> str:
+    p = f"lpad({r}, greatest(length({r}), 19)::INTEGER, '0')"
+    frac = f"rtrim(substr({p}, length({p}) - 17, 18), '0')"
+    return (
+        f"(CASE WHEN {r} IS NULL THEN NULL ELSE substr({p}, 1, length({p}) - 18) || '.' ||"
+        f" (CASE WHEN {frac} = '' THEN '0' ELSE {frac} END) END)"
+    )
+
+
+REGISTRY_CTE = """
+registry AS (
+  SELECT chain_id, lower(token_address) AS token_address, any_value(name) AS name, any_value(symbol) AS symbol,
+         any_value(decimals) AS decimals, any_value(asset_id) AS asset_id, any_value(is_native) AS is_native
+  FROM token_list
+  GROUP BY chain_id, lower(token_address)
+  HAVING count(DISTINCT {'n': name, 's': symbol, 'd': decimals, 'a': asset_id, 'i': is_native}) = 1
+)"""
+
+TXS_CTE = """
+blocks AS (
+  SELECT * FROM chain_blocks
+  QUALIFY row_number() OVER (PARTITION BY chain_id, block_number ORDER BY fetched_at DESC) = 1
+),
+txs AS (
+  SELECT chain_id, block_number, ts, tx_index::INTEGER AS tx_index, tx.tx_hash AS tx_hash,
+         tx.from_address AS from_address, tx.to_address AS to_address, tx.value_hex AS value_hex
+  FROM (SELECT chain_id, block_number, ts, unnest(transactions) AS tx,
+               unnest(range(len(transactions))) AS tx_index FROM blocks)
+)"""
+
+LOGS_CTE = """
+receipts AS (
+  SELECT * FROM tx_receipts
+  QUALIFY row_number() OVER (PARTITION BY chain_id, tx_hash ORDER BY fetched_at DESC) = 1
+),
+logs AS (
+  SELECT chain_id, status, l.tx_hash AS tx_hash, l.log_index AS log_index, l.tx_index AS tx_index,
+         l.block_number AS block_number, l.address AS address, l.topics AS topics, l.data AS data
+  FROM (SELECT chain_id, status, unnest(logs) AS l FROM receipts)
+),
+transfer_logs AS (
+  SELECT * FROM logs
+  WHERE len(topics) = 3 AND lower(topics[1]) = '0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef'
+)"""
+
+TRANSFERS_CTE = f"""
+native AS (
+  SELECT t.chain_id, t.tx_hash, NULL::INTEGER AS tx_index, NULL::INTEGER AS log_index,
+         '0x0000000000000000000000000000000000000000' AS token_address, t.block_number, t.ts,
+         lower(t.from_address) AS from_address, coalesce(lower(t.to_address), '') AS to_address,
+         {_hexdec('t.value_hex')} AS raw_amount, r.asset_id, r.decimals, true AS is_native_row
+  FROM txs t JOIN registry r ON r.chain_id = t.chain_id AND r.is_native
+),
+native_ok AS (
+  SELECT * EXCLUDE (raw_amount), raw_amount, {_scale18('raw_amount')} AS value FROM native
+  WHERE raw_amount IS NOT NULL AND raw_amount <> '0'
+),
+token AS (
+  SELECT l.chain_id, l.tx_hash, l.tx_index, l.log_index, lower(l.address) AS token_address, l.block_number, x.ts,
+         '0x' || lower(right(l.topics[2], 40)) AS from_address, '0x' || lower(right(l.topics[3], 40)) AS to_address,
+         {_hexdec('l.data')} AS raw_amount
+  FROM transfer_logs l JOIN txs x ON x.chain_id = l.chain_id AND x.tx_hash = l.tx_hash
+),
+token_ok AS (
+  SELECT t.*, {_scale18('t.raw_amount')} AS value, r.asset_id, r.decimals, false AS is_native_row
+  FROM token t LEFT JOIN registry r
+    ON r.chain_id = t.chain_id AND r.token_address = t.token_address AND NOT r.is_native
+  WHERE t.raw_amount IS NOT NULL
+),
+all_rows AS (
+  SELECT chain_id, tx_hash, tx_index, log_index, token_address, block_number, ts, from_address, to_address,
+         raw_amount, value, asset_id, decimals, is_native_row FROM native_ok
+  UNION ALL
+  SELECT chain_id, tx_hash, tx_index, log_index, token_address, block_number, ts, from_address, to_address,
+         raw_amount, value, asset_id, decimals, is_native_row FROM token_ok
+)"""
+
+SERIES_CTE = """
+accepted AS (
+  SELECT * FROM market_charts
+  WHERE prices IS NOT NULL AND market_caps IS NOT NULL AND total_volumes IS NOT NULL AND len(prices) > 0
+    AND len(market_caps) >= len(prices) AND len(total_volumes) >= len(prices)
+),
+points AS (
+  SELECT asset_id, range_from, range_to, fetched_at, i - 1 AS pos, prices[i][1]::BIGINT AS ms,
+         prices[i][2] AS price, market_caps[i][2] AS market_cap, total_volumes[i][2] AS total_volume
+  FROM (SELECT *, unnest(range(1, len(prices) + 1)) AS i FROM accepted)
+),
+split AS (
+  SELECT 'price' AS metric, asset_id, range_from, fetched_at, pos, (ms + 500) // 1000 AS ts, price AS value FROM points
+  UNION ALL
+  SELECT 'market_cap', asset_id, range_from, fetched_at, pos, (ms + 500) // 1000, market_cap FROM points
+  UNION ALL
+  SELECT 'total_volume', asset_id, range_from, fetched_at, pos, (ms + 500) // 1000, total_volume FROM points
+),
+candidates AS (
+  SELECT * FROM split
+  WHERE asset_id IS NOT NULL AND trim(asset_id) <> '' AND ts IS NOT NULL AND value IS NOT NULL
+),
+series AS (
+  SELECT metric, asset_id, ts, asset_id || '_' || ts AS series_id, value, to_timestamp(ts)::DATE AS day
+  FROM candidates
+  QUALIFY row_number() OVER (PARTITION BY metric, asset_id, ts ORDER BY fetched_at, range_from, pos) = 1
+),
+prices AS (SELECT asset_id, ts AS price_ts, value AS price FROM series WHERE metric = 'price')"""
+
+VALUED_CTE = """
+priced AS (
+  SELECT a.*, p.price_ts, p.price FROM all_rows a ASOF LEFT JOIN prices p
+    ON a.asset_id = p.asset_id AND a.ts >= p.price_ts
+),
+valued AS (
+  SELECT *,
+    CASE WHEN asset_id IS NULL THEN NULL
+         WHEN is_native_row THEN value::DOUBLE * coalesce(price, 0.0)
+         ELSE value::DOUBLE * pow(10, 18 - decimals) * coalesce(price, 0.0) END AS value_usd,
+    to_timestamp(ts)::DATE AS day
+  FROM priced
+)"""
+
+_ALL = "WITH " + ",".join([REGISTRY_CTE, TXS_CTE, LOGS_CTE, TRANSFERS_CTE, SERIES_CTE, VALUED_CTE])
+
+VALUED_TRANSFERS_SQL = (
+    _ALL
+    + """
+SELECT chain_id, tx_hash, tx_index, log_index, token_address, block_number, ts, from_address, to_address,
+       raw_amount, value, price_ts, value_usd, day FROM valued"""
+)
+
+SERIES_SQL = "WITH " + SERIES_CTE + "\nSELECT metric, asset_id, ts, series_id, value, day FROM series"
+
+PRICE_ASOF_SQL = (
+    _ALL
+    + """
+SELECT chain_id, tx_hash, log_index, asset_id, ts, price_ts, coalesce(price, 0.0) AS price
+FROM priced WHERE asset_id IS NOT NULL"""
+)
