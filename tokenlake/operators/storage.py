@@ -22,7 +22,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The stored table, or an empty frame when nothing was written yet."""
     if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
+        # Partition columns come back last; restore the declared order.
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     return spark.createDataFrame([], schema)
 
 

@@ -96,3 +96,42 @@ def block_cursor_advance(spark: SparkSession, tables_dir: str) -> DataFrame:
     cursors = _block_cursors(L)
     windows = _windows(L)
     return C.cursor_advance(cursors, windows, window_completeness(L, windows))
+
+
+def _ranges(L: Landed) -> DataFrame:
+    return C.backfill_ranges(L.tables.sync_cursors, L.tables.assets, 1746576000)
+
+
+def market_chart_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed chart responses answering the requested backfill ranges."""
+    L = Landed(spark, tables_dir)
+    return scans.market_chart_scan(L.charts, _ranges(L))
+
+
+def missing_chart_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested ranges without an accepted landed response; the lowest one
+    per asset is where the price sync stops."""
+    from tokenlake.operators import market as M
+
+    L = Landed(spark, tables_dir)
+    ranges = _ranges(L)
+    landed = (
+        M.chart_validate(L.charts)
+        .join(ranges.select("asset_id", "range_from", "range_to"), ["asset_id", "range_from", "range_to"], "left_semi")
+        .groupBy("asset_id", "range_from", "range_to")
+        .agg(
+            F.count("*").alias("n_landed"),
+            F.count(F.when(F.col("reject_reason").isNull(), 1)).alias("_n_ok"),
+            F.min_by("reject_reason", "fetched_at").alias("first_reason"),
+        )
+    )
+    missing = (
+        ranges.join(landed, ["asset_id", "range_from", "range_to"], "left")
+        .filter(F.coalesce("_n_ok", F.lit(0)) == 0)
+        .withColumn("n_landed", F.coalesce("n_landed", F.lit(0)).cast("long"))
+    )
+    first = missing.groupBy("asset_id").agg(F.min("seq").alias("_first_seq"))
+    return missing.join(first, "asset_id").select(
+        "asset_id", "seq", "range_from", "range_to", "n_landed", "first_reason",
+        (F.col("seq") == F.col("_first_seq")).alias("blocks_asset"),
+    )
