@@ -167,3 +167,370 @@ PRICE_ASOF_SQL = (
 SELECT chain_id, tx_hash, log_index, asset_id, ts, price_ts, coalesce(price, 0.0) AS price
 FROM priced WHERE asset_id IS NOT NULL"""
 )
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",".join(ctes)
+
+
+_TRANSFER_BASE = _with(REGISTRY_CTE, TXS_CTE, LOGS_CTE, TRANSFERS_CTE)
+_MARKET_BASE = _with(SERIES_CTE)
+
+BLOCK_TRANSACTIONS_SQL = _with(TXS_CTE) + "\nSELECT * FROM txs"
+
+DECODE_AMOUNTS_SQL = (
+    _with(TXS_CTE)
+    + f"""
+SELECT chain_id, tx_hash, value_hex, raw IS NOT NULL AS valid, raw AS raw_amount, {_scale18('raw')} AS value
+FROM (SELECT *, {_hexdec('value_hex')} AS raw FROM txs)"""
+)
+
+NATIVE_TRANSFERS_SQL = (
+    _TRANSFER_BASE
+    + """
+SELECT chain_id, tx_hash, tx_index, log_index, token_address, block_number, ts, from_address, to_address,
+       raw_amount, value FROM native_ok"""
+)
+
+RECEIPT_LOGS_SQL = (
+    _with(LOGS_CTE)
+    + "\nSELECT chain_id, tx_hash, log_index, tx_index, block_number, status, address, topics, data FROM logs"
+)
+
+TRANSFER_LOG_FILTER_SQL = (
+    _with(LOGS_CTE)
+    + "\nSELECT chain_id, tx_hash, log_index, tx_index, block_number, status, address, topics, data FROM transfer_logs"
+)
+
+DECODE_ADDRESSES_SQL = (
+    _with(LOGS_CTE)
+    + """
+SELECT chain_id, tx_hash, log_index, lower(address) AS token_address,
+       '0x' || lower(right(topics[2], 40)) AS from_address, '0x' || lower(right(topics[3], 40)) AS to_address
+FROM transfer_logs"""
+)
+
+TOKEN_TRANSFERS_SQL = (
+    _TRANSFER_BASE
+    + """
+SELECT chain_id, tx_hash, tx_index, log_index, token_address, block_number, ts, from_address, to_address,
+       raw_amount, value FROM token_ok"""
+)
+
+ALL_TRANSFERS_SQL = (
+    _TRANSFER_BASE
+    + """
+SELECT chain_id, tx_hash, tx_index, log_index, token_address, block_number, ts, from_address, to_address,
+       raw_amount, value FROM all_rows"""
+)
+
+TOKEN_ALLOWLIST_SQL = (
+    _TRANSFER_BASE
+    + """
+SELECT chain_id, tx_hash, tx_index, log_index, token_address, block_number, ts, from_address, to_address,
+       raw_amount, value FROM token_ok t
+WHERE EXISTS (SELECT 1 FROM registry r WHERE r.chain_id = t.chain_id AND r.token_address = t.token_address
+              AND NOT r.is_native)"""
+)
+
+TOKEN_ENRICH_SQL = (
+    _TRANSFER_BASE
+    + """
+SELECT t.chain_id, t.tx_hash, t.log_index, t.token_address, r.chain_id IS NOT NULL AS is_listed, r.decimals, r.asset_id
+FROM token_ok t LEFT JOIN registry r
+  ON r.chain_id = t.chain_id AND r.token_address = t.token_address AND NOT r.is_native"""
+)
+
+NATIVE_ENRICH_SQL = (
+    _with(REGISTRY_CTE, TXS_CTE)
+    + """
+SELECT t.chain_id, t.tx_hash, r.decimals, r.asset_id FROM txs t JOIN registry r ON r.chain_id = t.chain_id AND r.is_native"""
+)
+
+TOKEN_REGISTRY_SQL = (
+    _with(REGISTRY_CTE)
+    + """
+SELECT r.chain_id, r.token_address, r.name, r.symbol, r.decimals, r.asset_id, r.is_native,
+       r.asset_id IN (SELECT asset_id FROM assets) IS TRUE AS is_tracked
+FROM registry r"""
+)
+
+TX_RECEIPT_JOIN_SQL = (
+    _with(TXS_CTE, LOGS_CTE)
+    + """
+SELECT t.chain_id, t.tx_hash, t.block_number, t.ts, t.tx_index, r.tx_hash IS NOT NULL AS has_receipt, r.status,
+       len(r.logs)::INTEGER AS n_logs
+FROM txs t LEFT JOIN receipts r ON r.chain_id = t.chain_id AND r.tx_hash = t.tx_hash"""
+)
+
+INCOMPLETE_BLOCKS_SQL = (
+    _with(TXS_CTE, LOGS_CTE)
+    + """
+SELECT t.chain_id, t.block_number, count(*)::INTEGER AS n_txs, count(*) FILTER (WHERE r.tx_hash IS NULL)::INTEGER AS n_missing
+FROM txs t LEFT JOIN receipts r ON r.chain_id = t.chain_id AND r.tx_hash = t.tx_hash
+GROUP BY 1, 2 HAVING count(*) FILTER (WHERE r.tx_hash IS NULL) > 0"""
+)
+
+_REASON = """CASE WHEN {x} IS NULL OR {x} = '' OR {x} = '0x' THEN 'empty'
+     WHEN NOT starts_with({x}, '0x') OR NOT regexp_full_match(substr({x}, 3), '[0-9a-fA-F]*') THEN 'not_hex'
+     WHEN length({x}) > 66 THEN 'too_long' END"""
+
+AMOUNT_REJECTS_SQL = (
+    _with(TXS_CTE, LOGS_CTE)
+    + f"""
+SELECT * FROM (
+  SELECT 'tx' AS source, chain_id, tx_hash, NULL::INTEGER AS log_index, value_hex AS raw,
+         {_REASON.format(x='value_hex')} AS reason FROM txs
+  UNION ALL
+  SELECT 'log', chain_id, tx_hash, log_index, data, {_REASON.format(x='data')} FROM transfer_logs
+) WHERE reason IS NOT NULL"""
+)
+
+_VALUED_BASE = _ALL
+
+NATIVE_USD_SQL = _VALUED_BASE + "\nSELECT chain_id, tx_hash, value, coalesce(price, 0.0) AS price, value_usd FROM valued WHERE is_native_row"
+
+TOKEN_USD_SQL = (
+    _VALUED_BASE
+    + """
+SELECT chain_id, tx_hash, log_index, value, decimals, coalesce(price, 0.0) AS price, value_usd
+FROM valued WHERE NOT is_native_row AND asset_id IS NOT NULL"""
+)
+
+REVERTED_NATIVE_TRANSFERS_SQL = (
+    _VALUED_BASE
+    + """
+SELECT v.chain_id, v.tx_hash, v.block_number, v.value, v.value_usd FROM valued v
+JOIN receipts r ON r.chain_id = v.chain_id AND r.tx_hash = v.tx_hash AND r.status = 0
+WHERE v.is_native_row"""
+)
+
+STALE_PRICE_TRANSFERS_SQL = (
+    _VALUED_BASE
+    + """
+SELECT chain_id, tx_hash, log_index, asset_id, ts, price_ts, ts - price_ts AS age_seconds FROM valued
+WHERE asset_id IS NOT NULL AND (price_ts IS NULL OR ts - price_ts > 86400)"""
+)
+
+TOP_TRANSFERS_USD_SQL = (
+    _VALUED_BASE
+    + """
+SELECT day, rnk::INTEGER AS rank, chain_id, tx_hash, log_index, token_address, value_usd FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY value_usd DESC, chain_id, tx_hash, log_index NULLS FIRST) AS rnk
+  FROM valued WHERE value_usd IS NOT NULL) WHERE rnk <= 10"""
+)
+
+UNLISTED_TOKEN_ACTIVITY_SQL = (
+    _TRANSFER_BASE
+    + """
+SELECT chain_id, token_address, count(*) AS n_transfers, count(DISTINCT from_address) AS n_senders,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM token_ok WHERE decimals IS NULL AND NOT EXISTS (
+  SELECT 1 FROM registry r WHERE r.chain_id = token_ok.chain_id AND r.token_address = token_ok.token_address AND NOT r.is_native)
+GROUP BY 1, 2"""
+)
+
+TRANSFER_REQUIRED_FIELDS_SQL = (
+    _VALUED_BASE
+    + """
+SELECT chain_id, tx_hash, log_index, reason IS NULL AS accepted, reason AS reject_reason FROM (
+  SELECT *, CASE WHEN len(m) > 0 THEN 'missing:' || array_to_string(m, ',') END AS reason FROM (
+    SELECT *, list_filter([
+      CASE WHEN tx_hash IS NULL OR trim(tx_hash) = '' THEN 'tx_hash' END,
+      CASE WHEN chain_id IS NULL THEN 'chain_id' END,
+      CASE WHEN token_address IS NULL OR trim(token_address) = '' THEN 'token_address' END,
+      CASE WHEN block_number IS NULL THEN 'block_number' END,
+      CASE WHEN ts IS NULL THEN 'ts' END,
+      CASE WHEN from_address IS NULL OR trim(from_address) = '' THEN 'from_address' END,
+      CASE WHEN to_address IS NULL THEN 'to_address' END,
+      CASE WHEN value IS NULL OR trim(value) = '' THEN 'value' END], lambda s: s IS NOT NULL) AS m
+    FROM valued))"""
+)
+
+
+def _limb_split(raw: str, sign: str) -> str:
+    return ", ".join(
+        f"sum(substr(lpad({raw}, 78, '0'), {78 - 6 * (i + 1) + 1}, 6)::BIGINT * ({sign}))::HUGEINT AS l{i}"
+        for i in range(13)
+    )
+
+
+def _limb_text(arr: str) -> str:
+    norm = (
+        f"list_reduce({arr}, lambda st, x: {{'o': list_append(st.o, ((x + st.c) % 1000000 + 1000000) % 1000000),"
+        f" 'c': (x + st.c - ((x + st.c) % 1000000 + 1000000) % 1000000) // 1000000}},"
+        f" {{'o': []::HUGEINT[], 'c': 0::HUGEINT}})"
+    )
+    return norm
+
+
+def _signed_text(cols: list[str]) -> str:
+    pos = _limb_text("[" + ", ".join(cols) + "]")
+    neg = _limb_text("[" + ", ".join("-" + c for c in cols) + "]")
+
+    def txt(n):
+        digits = f"array_to_string(list_transform(list_reverse({n}.o), lambda v: lpad(v::VARCHAR, 6, '0')), '')"
+        t = f"ltrim({n}.c::VARCHAR || {digits}, '0')"
+        return f"(CASE WHEN {t} = '' THEN '0' ELSE {t} END)"
+
+    return f"(CASE WHEN {pos}.c < 0 THEN '-' || {txt(neg)} ELSE {txt(pos)} END)"
+
+
+_LIMB_COLS = [f"l{i}" for i in range(13)]
+
+DAILY_TOKEN_VOLUME_SQL = (
+    _VALUED_BASE
+    + f"""
+SELECT chain_id, token_address, day, n_transfers, n_priced, usd_volume, {_signed_text(_LIMB_COLS)} AS raw_total FROM (
+  SELECT chain_id, token_address, day, count(*) AS n_transfers, count(price_ts) AS n_priced, sum(value_usd) AS usd_volume,
+         {_limb_split('raw_amount', '1')}
+  FROM valued GROUP BY 1, 2, 3)"""
+)
+
+ADDRESS_NET_FLOWS_SQL = (
+    _VALUED_BASE
+    + f"""
+SELECT chain_id, token_address, address, {_signed_text(_LIMB_COLS)} AS net_raw, n_in, n_out FROM (
+  SELECT chain_id, token_address, address, count(*) FILTER (WHERE sgn = 1) AS n_in,
+         count(*) FILTER (WHERE sgn = -1) AS n_out, {_limb_split('raw_amount', 'sgn')}
+  FROM (SELECT chain_id, token_address, to_address AS address, 1 AS sgn, raw_amount FROM valued WHERE to_address <> ''
+        UNION ALL
+        SELECT chain_id, token_address, from_address, -1, raw_amount FROM valued)
+  GROUP BY 1, 2, 3)"""
+)
+
+SERIES_KEYS_SQL = """
+SELECT asset_id, range_from, range_to, fetched_at, (i - 1)::INTEGER AS pos, ms, (ms + 500) // 1000 AS ts,
+       asset_id || '_' || ((ms + 500) // 1000) AS series_id
+FROM (SELECT *, prices[i][1]::BIGINT AS ms FROM (SELECT *, unnest(range(1, len(prices) + 1)) AS i FROM market_charts
+      WHERE prices IS NOT NULL))
+WHERE ms IS NOT NULL"""
+
+CHART_VALIDATE_SQL = """
+SELECT asset_id, range_from, range_to, fetched_at, len(prices)::INTEGER AS n_points,
+  CASE WHEN prices IS NULL THEN 'missing_prices' WHEN market_caps IS NULL THEN 'missing_market_caps'
+       WHEN total_volumes IS NULL THEN 'missing_total_volumes' WHEN len(prices) = 0 THEN 'empty_prices'
+       WHEN len(market_caps) < len(prices) THEN 'short_market_caps'
+       WHEN len(total_volumes) < len(prices) THEN 'short_total_volumes' END AS reject_reason
+FROM market_charts"""
+
+CHART_EXPLODE_SQL = (
+    _MARKET_BASE
+    + "\nSELECT asset_id, range_from, range_to, fetched_at, pos::INTEGER AS pos, ms, price, market_cap, total_volume FROM points"
+)
+
+PRICE_AT_SQL = (
+    _MARKET_BASE
+    + """
+SELECT a.asset_id, coalesce(p.price, 0.0) AS price, p.price_ts FROM assets a LEFT JOIN (
+  SELECT asset_id, arg_max(price, price_ts) AS price, max(price_ts) AS price_ts FROM prices
+  WHERE price_ts <= 1743465600 GROUP BY 1) p ON p.asset_id = a.asset_id"""
+)
+
+MARKET_SNAPSHOT_SQL = (
+    _MARKET_BASE
+    + """
+SELECT a.asset_id,
+  arg_max(s.value, s.ts) FILTER (WHERE s.metric = 'price') AS price, max(s.ts) FILTER (WHERE s.metric = 'price') AS price_ts,
+  arg_max(s.value, s.ts) FILTER (WHERE s.metric = 'market_cap') AS market_cap,
+  max(s.ts) FILTER (WHERE s.metric = 'market_cap') AS market_cap_ts,
+  arg_max(s.value, s.ts) FILTER (WHERE s.metric = 'total_volume') AS total_volume,
+  max(s.ts) FILTER (WHERE s.metric = 'total_volume') AS total_volume_ts
+FROM assets a LEFT JOIN (SELECT * FROM series WHERE ts <= 1743465600) s ON s.asset_id = a.asset_id
+GROUP BY a.asset_id"""
+)
+
+DAILY_OHLC_SQL = (
+    _MARKET_BASE
+    + """
+SELECT asset_id, to_timestamp(price_ts)::DATE AS day, arg_min(price, price_ts) AS open, max(price) AS high,
+       min(price) AS low, arg_max(price, price_ts) AS close, count(*) AS n_points
+FROM prices GROUP BY 1, 2"""
+)
+
+SERIES_GAPS_SQL = (
+    _MARKET_BASE
+    + """
+SELECT asset_id, price_ts AS gap_from, nxt AS gap_to, nxt - price_ts AS gap_seconds FROM (
+  SELECT asset_id, price_ts, lead(price_ts) OVER (PARTITION BY asset_id ORDER BY price_ts) AS nxt FROM prices)
+WHERE nxt - price_ts > 21600"""
+)
+
+SERIES_CONFLICTS_SQL = (
+    _MARKET_BASE
+    + """
+SELECT metric, asset_id, ts, count(*) AS n_candidates, count(DISTINCT value) AS n_values, min(value) AS min_value,
+       max(value) AS max_value, arg_min(value, (fetched_at, range_from, pos)) AS kept_value
+FROM candidates GROUP BY 1, 2, 3 HAVING count(DISTINCT value) >= 2"""
+)
+
+_CURRENT = """
+current AS (SELECT kind, key, arg_max(position, version) AS position FROM sync_cursors GROUP BY 1, 2)"""
+
+CURSOR_LOOKUP_SQL = (
+    _with(_CURRENT)
+    + """
+SELECT k.kind, k.key, c.position,
+  CASE WHEN c.position IS NULL THEN 'missing' WHEN k.kind = 'time' AND c.position = 0 THEN 'zero' END AS reject_reason
+FROM (SELECT 'time' AS kind, asset_id AS key FROM assets UNION ALL SELECT 'block', chain_id::VARCHAR FROM networks) k
+LEFT JOIN current c ON c.kind = k.kind AND c.key = k.key"""
+)
+
+_CHAIN = """
+cur AS (
+  SELECT n.chain_id, coalesce(c.position, n.init_block) AS cursor, n.batch_size, n.seconds_per_block
+  FROM networks n LEFT JOIN current c ON c.kind = 'block' AND c.key = n.chain_id::VARCHAR
+),
+head AS (
+  SELECT chain_id, arg_max(head_block, observed_at) AS head, max(observed_at) AS head_observed_at
+  FROM chain_heads WHERE head_block IS NOT NULL GROUP BY 1
+)"""
+
+PENDING_BLOCKS_SQL = (
+    _with(_CURRENT, _CHAIN)
+    + """
+SELECT c.chain_id, unnest(range(c.cursor, least(h.head, c.cursor + c.batch_size - 1) + 1)) AS block_number
+FROM cur c JOIN head h ON h.chain_id = c.chain_id WHERE c.cursor <= h.head"""
+)
+
+CHAIN_LAG_SQL = (
+    _with(_CURRENT, _CHAIN)
+    + """
+SELECT c.chain_id, h.head, h.head_observed_at, c.cursor,
+       CASE WHEN h.head IS NULL THEN NULL ELSE greatest(h.head - c.cursor + 1, 0) END AS blocks_behind,
+       CASE WHEN h.head IS NULL THEN NULL ELSE greatest(h.head - c.cursor + 1, 0) * c.seconds_per_block END AS seconds_behind
+FROM cur c LEFT JOIN head h ON h.chain_id = c.chain_id"""
+)
+
+BLOCK_GAPS_SQL = """
+SELECT chain_id, block_number + 1 AS gap_from, nxt - 1 AS gap_to, nxt - block_number - 1 AS n_missing FROM (
+  SELECT chain_id, block_number, lead(block_number) OVER (PARTITION BY chain_id ORDER BY block_number) AS nxt
+  FROM (SELECT DISTINCT chain_id, block_number FROM chain_blocks))
+WHERE nxt - block_number > 1"""
+
+BACKFILL_RANGES_SQL = (
+    "WITH RECURSIVE" + _CURRENT
+    + """,
+start AS (
+  SELECT a.asset_id, coalesce(c.position, 1735689600) AS cur FROM assets a
+  LEFT JOIN current c ON c.kind = 'time' AND c.key = a.asset_id
+),
+walk AS (
+  SELECT asset_id, 0 AS seq, cur AS range_from FROM start WHERE cur <> 0
+  UNION ALL
+  SELECT asset_id, seq + 1, range_from + 5184000 FROM walk WHERE 1746576000 - range_from > 5184000
+)
+SELECT asset_id, seq::INTEGER AS seq, range_from,
+       CASE WHEN 1746576000 - range_from > 5184000 THEN range_from + 5184000 ELSE 1746576000 END AS range_to
+FROM walk WHERE 1746576000 - range_from > 5184000 OR 1746576000 - range_from > 432000"""
+)
+
+TOPIC_ROUTE_SQL = """
+SELECT topic, "partition", "offset",
+  CASE WHEN topic = 'token' THEN 'token' WHEN topic = 'tx' THEN 'tx' ELSE 'unknown' END AS route,
+  CASE WHEN value IS NULL OR octet_length(value) = 0 THEN '{}' ELSE decode(value) END AS payload
+FROM topic_messages"""
+
+MESSAGE_COUNT_SQL = "SELECT 'token' AS topic, count(*) AS n_messages FROM topic_messages WHERE topic = 'token'"
+
+TOPIC_BATCH_SCAN_SQL = "SELECT * FROM topic_messages WHERE topic IN ('token', 'tx')"
