@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenlake.operators.sequences import with_next
-from tokenlake.workspace import DEFAULT_BROADCAST_ROWS
+from tokenlake.workspace import DEFAULT_BROADCAST_ROWS, checkpoint_root
 
 DAY = 86400
 
@@ -56,7 +56,10 @@ def asof_price(
 
     Rows with a null asset_id get null price and price_ts.
     """
-    iv = price_intervals(prices, bucket_seconds)
+    checkpoint_root(rows.sparkSession)
+    # Written once to the shared checkpoint folder: the size check and the
+    # join then read the same intervals instead of recomputing the series.
+    iv = price_intervals(prices, bucket_seconds).checkpoint(eager=True)
     last = iv.filter("next_ts IS NULL").select("asset_id", F.col("bucket").alias("_last_bucket"))
     n = iv.limit(max_broadcast_rows + 1).count()
     small = n <= max_broadcast_rows

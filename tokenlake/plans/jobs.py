@@ -17,6 +17,7 @@ from tokenlake.operators.cursor_log import CursorLog
 from tokenlake.operators.storage import append_new_keys, append_rows, read_stored
 from tokenlake.plans.context import Landed
 from tokenlake.sources import scans
+from tokenlake.sources.tables import latest_blocks, latest_receipts
 from tokenlake.workspace import run_folder
 
 SYNC_NOW = 1746576000  # 2025-05-07 00:00 UTC
@@ -120,47 +121,53 @@ CRAWL_SCHEMA = schemas.TRANSFERS.__class__(
 def block_catchup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeat crawl rounds until no block cursor can advance.
 
-    A round takes each chain's pending window (at most batch_size blocks),
-    stores the transfers of the unbroken run of complete blocks at its start,
-    then appends the moved cursors. Only the per-chain round summary (one row
-    per network) is collected to decide whether to go on.
+    Completeness of every landed block between each chain's start cursor and
+    its head is computed once and written to the run folder. A round then
+    moves each cursor over that small status table (at most batch_size
+    blocks per chain), stores the transfers of the blocks it passed, and
+    appends the moved cursors. Blocks and receipts of a round are read with
+    literal per-chain block ranges, which Parquet prunes by row-group
+    statistics instead of rescanning the tables. Only control rows (one per
+    network) reach the driver.
     """
     L = Landed(spark, tables_dir)
     root = run_folder(spark, "block-catchup")
     log = CursorLog(spark, L.tables.sync_cursors, f"{root}/cursor_log")
     table = f"{root}/transfers"
-    start = C.block_cursors(log.read(), L.tables.networks).select("chain_id", F.col("cursor").alias("start_position"))
+    networks = L.tables.networks
+    start = C.block_cursors(log.read(), networks)
+    span = start.join(C.chain_heads(L.tables.chain_heads), "chain_id").filter(F.col("cursor") <= F.col("head"))
+    bounds = [(r.chain_id, r.cursor, r.head) for r in span.select("chain_id", "cursor", "head").collect()]
+    status_path = f"{root}/complete_blocks"
+    if bounds:
+        blocks = latest_blocks(L.tables.chain_blocks.filter(scans.block_range_filter(bounds)))
+        receipts = latest_receipts(L.tables.tx_receipts.filter(scans.block_range_filter(bounds)))
+        txs = T.block_transactions(blocks)
+        CH.complete_blocks(blocks, T.tx_receipt_join(txs, receipts)).write.parquet(status_path)
     rounds: dict[int, int] = {}
-    while True:
-        cursors = C.block_cursors(log.read(), L.tables.networks)
+    while bounds:
+        cursors = C.block_cursors(log.read(), networks)
         windows = C.crawl_windows(cursors, L.tables.chain_heads)
-        wanted = C.pending_blocks(windows)
-        blocks = scans.block_scan(L.tables.chain_blocks, wanted)
-        receipts = scans.receipt_scan(L.tables.tx_receipts, blocks)
-        complete = CH.complete_blocks(blocks, T.tx_receipt_join(T.block_transactions(blocks), receipts))
-        adv = C.cursor_advance(cursors, windows, complete).filter("blocks_done > 0")
-        moved = adv.collect()
+        complete = spark.read.parquet(status_path)
+        moved = C.cursor_advance(cursors, windows, complete).filter("blocks_done > 0").collect()
         if not moved:
             break
-        runs = spark.createDataFrame(
-            [(r.chain_id, r.old_position, r.new_position) for r in moved], "chain_id long, lo long, hi_excl long"
-        )
-        run_blocks = blocks.join(F.broadcast(runs), "chain_id").filter(
-            (F.col("block_number") >= F.col("lo")) & (F.col("block_number") < F.col("hi_excl"))
-        ).select(*blocks.columns)
-        rows = crawl_transfers(run_blocks, receipts, L.registry)
+        runs = [(r.chain_id, r.old_position, r.new_position - 1) for r in moved]
+        blocks = latest_blocks(L.tables.chain_blocks.filter(scans.block_range_filter(runs)))
+        receipts = scans.receipt_scan(L.tables.tx_receipts.filter(scans.block_range_filter(runs)), blocks)
+        rows = crawl_transfers(blocks, receipts, L.registry)
         append_new_keys(spark, rows, table, schemas.TRANSFER_KEY, CRAWL_SCHEMA, ["chain_id", "day"])
-        cursor_moves = runs.select(
-            F.lit("block").alias("kind"), F.col("chain_id").cast("string").alias("key"),
-            F.col("hi_excl").alias("position"),
+        cursor_moves = spark.createDataFrame(
+            [("block", str(c), hi + 1) for c, _, hi in runs], "kind string, key string, position long"
         )
         log.append(C.versioned(cursor_moves, log.read()))
         for r in moved:
             rounds[r.chain_id] = rounds.get(r.chain_id, 0) + 1
-    final = C.block_cursors(log.read(), L.tables.networks).select("chain_id", F.col("cursor").alias("final_position"))
+    final = C.block_cursors(log.read(), networks).select("chain_id", F.col("cursor").alias("final_position"))
     counts = spark.createDataFrame([(k, v) for k, v in rounds.items()], "chain_id long, rounds int")
     return (
-        start.join(final, "chain_id")
+        start.select("chain_id", F.col("cursor").alias("start_position"))
+        .join(final, "chain_id")
         .join(counts, "chain_id", "left")
         .select("chain_id", "start_position", "final_position", F.coalesce("rounds", F.lit(0)).alias("rounds"))
     )

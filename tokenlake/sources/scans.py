@@ -32,3 +32,17 @@ def market_chart_scan(market_charts: DataFrame, ranges: DataFrame) -> DataFrame:
     return market_charts.join(r, ["asset_id", "range_from", "range_to"], "inner").select(
         "asset_id", "range_from", "range_to", "fetched_at", "seq", "prices", "market_caps", "total_volumes"
     )
+
+
+def block_range_filter(ranges: list[tuple[int, int, int]]) -> F.Column:
+    """Literal predicate ``(chain_id = c AND block_number BETWEEN lo AND hi) OR ...``.
+
+    ``ranges`` is a small control list (one entry per chain), collected on
+    the driver. Unlike a join, literal bounds reach the Parquet scan as
+    pushed filters, so row groups outside the ranges are skipped by their
+    min/max statistics.
+    """
+    cond = F.lit(False)
+    for chain_id, lo, hi in ranges:
+        cond = cond | ((F.col("chain_id") == F.lit(chain_id)) & F.col("block_number").between(lo, hi))
+    return cond
