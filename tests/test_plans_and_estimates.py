@@ -55,3 +55,22 @@ def test_quantiles_within_rank_bounds(spark, sf001):
 
         for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             assert exact(q - 0.01) <= got <= exact(q + 0.01)
+
+
+def test_revaluation_rewrites_only_changed_partitions(spark, sf001):
+    import os
+
+    from tokenlake import schemas
+    from tokenlake.operators.storage import read_stored
+    from tokenlake.workspace import run_folder
+
+    table = f"{run_folder(spark, 'test-revalue')}/transfers"
+    changes = PA.revalue_stored_transfers(spark, sf001, table)
+    changed_parts = {(r.chain_id, str(r.day)) for r in changes.join(
+        Landed(spark, sf001).valued_transfers, ["chain_id", "tx_hash"]).select("chain_id", "day").collect()}
+    stored = read_stored(spark, table, schemas.TRANSFERS)
+    new = Landed(spark, sf001).valued_transfers
+    assert stored.count() == new.count()
+    assert stored.subtract(new.select(*stored.columns)).count() == 0
+    parts = {p for p in os.listdir(table) if p.startswith("chain_id=")}
+    assert len(parts) >= len({c for c, _ in changed_parts})

@@ -66,3 +66,41 @@ def append_new_keys(
 
 def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
+
+
+def rewrite_partitions(
+    spark: SparkSession,
+    path: str,
+    replacement: DataFrame,
+    changed_keys: DataFrame,
+    key: list[str],
+    partition_by: list[str],
+    schema: StructType,
+) -> int:
+    """Replace stored rows by ``replacement`` in the partitions touched by
+    ``changed_keys`` only; every other partition file stays as it is.
+
+    The new content of the touched partitions is checkpointed first, so the
+    overwrite does not read the files it replaces; the write then uses
+    dynamic partition overwrite. Returns the number of rewritten partitions.
+    """
+    stored = read_stored(spark, path, schema)
+    parts = (
+        stored.join(changed_keys.select(*key), null_safe_key(stored, changed_keys.select(*key), key), "left_semi")
+        .select(*partition_by)
+        .distinct()
+    )
+    new_rows = (
+        replacement.select(*schema.fieldNames())
+        .join(parts, partition_by, "left_semi")
+        .checkpoint(eager=True)
+    )
+    n_parts = new_rows.select(*partition_by).distinct().count()
+    if n_parts:
+        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            new_rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        finally:
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    return n_parts

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokenlake import schemas
 from tokenlake.operators import analytics as A
+from tokenlake.operators.storage import rewrite_partitions
 from tokenlake.operators import transfers as T
 from tokenlake.plans.context import Landed
+from tokenlake.workspace import run_folder
 
 REVALUATION_CUTOFF = 1740787200  # 2025-03-01 00:00 UTC, epoch seconds
 
@@ -45,8 +48,23 @@ def transfer_required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def transfer_revaluation(spark: SparkSession, tables_dir: str, cutoff: int = REVALUATION_CUTOFF) -> DataFrame:
     """Transfers whose valuation changed between the prices landed before
-    ``cutoff`` (epoch seconds) and all landed prices."""
+    ``cutoff`` (epoch seconds) and all landed prices. The stored transfer
+    table of the run is rewritten only in the partitions holding a change."""
+    return revalue_stored_transfers(spark, tables_dir, f"{run_folder(spark, 'revaluation')}/transfers", cutoff)
+
+
+def revalue_stored_transfers(
+    spark: SparkSession, tables_dir: str, table_path: str, cutoff: int = REVALUATION_CUTOFF
+) -> DataFrame:
+    """Store transfers valued with prices landed before ``cutoff``, then revalue
+    the table with all prices, rewriting only the (chain_id, day) partitions
+    that hold a changed row. Returns the changes."""
     new = Landed(spark, tables_dir)
     before = new.charts.filter(F.col("fetched_at") < F.timestamp_seconds(F.lit(cutoff)))
     old = Landed(spark, tables_dir, charts=before)
-    return A.revaluation_changes(old.valued, new.valued)
+    old.valued_transfers.write.mode("overwrite").partitionBy("chain_id", "day").parquet(table_path)
+    changes = A.revaluation_changes(old.valued, new.valued).checkpoint(eager=True)
+    rewrite_partitions(
+        spark, table_path, new.valued_transfers, changes, schemas.TRANSFER_KEY, ["chain_id", "day"], schemas.TRANSFERS
+    )
+    return changes
