@@ -110,9 +110,19 @@ def native_transfers(txs: DataFrame, registry: DataFrame, with_asset: bool = Fal
     return out if with_asset else out.select(*TRANSFER_COLUMNS)
 
 
+LOG_COLUMNS = ["chain_id", "tx_hash", "log_index", "tx_index", "block_number", "status", "address", "topics", "data"]
+
+
 def receipt_logs(latest_receipts: DataFrame) -> DataFrame:
-    """One row per log of each receipt; receipts without logs give none."""
-    return latest_receipts.select("chain_id", "status", F.explode("logs").alias("log")).select(
+    """One row per log of each receipt; receipts without logs give none.
+
+    ``receipt_tx_hash`` keeps the receipt's own hash: joining on it (rather
+    than on the log's copy) lets the join reuse the hash partitioning of the
+    latest-copy selection, so the receipt side is shuffled only once.
+    """
+    return latest_receipts.select(
+        "chain_id", "status", F.col("tx_hash").alias("receipt_tx_hash"), F.explode("logs").alias("log")
+    ).select(
         "chain_id",
         "log.tx_hash",
         "log.log_index",
@@ -122,6 +132,7 @@ def receipt_logs(latest_receipts: DataFrame) -> DataFrame:
         "log.address",
         "log.topics",
         "log.data",
+        "receipt_tx_hash",
     )
 
 
@@ -155,11 +166,11 @@ def token_transfers(transfer_logs: DataFrame, txs: DataFrame) -> DataFrame:
     (chain_id, tx_hash): the receipt side arrives hash-partitioned on that key
     from its latest-copy selection, so only the narrow transaction side moves.
     """
-    tx_time = txs.select("chain_id", "tx_hash", F.col("ts"))
+    tx_time = txs.select("chain_id", F.col("tx_hash").alias("receipt_tx_hash"), F.col("ts"))
     return (
         transfer_logs.withColumn("raw_amount", hex_to_decimal_text("data"))
         .filter("raw_amount IS NOT NULL")
-        .join(tx_time, ["chain_id", "tx_hash"])
+        .join(tx_time, ["chain_id", "receipt_tx_hash"])
         .select(
             "chain_id",
             "tx_hash",

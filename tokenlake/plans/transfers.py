@@ -29,11 +29,11 @@ def native_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def receipt_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Landed(spark, tables_dir).logs
+    return Landed(spark, tables_dir).logs.select(*T.LOG_COLUMNS)
 
 
 def transfer_log_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Landed(spark, tables_dir).transfer_logs
+    return Landed(spark, tables_dir).transfer_logs.select(*T.LOG_COLUMNS)
 
 
 def decode_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
