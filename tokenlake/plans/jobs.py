@@ -72,7 +72,8 @@ def price_sync_run(
         F.lit("response").alias("level"), "asset_id", "range_from", "range_to", "fetched_at",
         F.lit(None).cast("string").alias("metric"), F.lit(None).cast("int").alias("pos"), "reject_reason",
     )
-    rows = M.required_fields(M.series_split(M.chart_explode(M.accepted_charts(responses.drop("seq")))))
+    # Rows of the requested ranges feed both the quarantine and the store.
+    rows = M.required_fields(M.series_split(M.chart_explode(M.accepted_charts(responses.drop("seq"))))).persist()
     refused_rows = rows.filter("NOT accepted").select(
         F.lit("row").alias("level"), "asset_id", "range_from", "range_to", "fetched_at", "metric", "pos",
         "reject_reason",
@@ -87,6 +88,7 @@ def price_sync_run(
         F.lit("time").alias("kind"), F.col("asset_id").alias("key"), "position"
     )
     log.append(C.versioned(moves, log.read()))
+    rows.unpersist()
     return stopped
 
 
