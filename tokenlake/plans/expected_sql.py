@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the transfer and market queries return.
+"""DuckDB SQL stating what the transfer, market, cursor and message queries return.
 
 Each constant is a complete query over the landed tables registered as views
 under their own names (chain_blocks, tx_receipts, token_list, assets,
