@@ -130,7 +130,7 @@ candidates AS (
   WHERE asset_id IS NOT NULL AND trim(asset_id) <> '' AND ts IS NOT NULL AND value IS NOT NULL
 ),
 series AS (
-  SELECT metric, asset_id, ts, asset_id || '_' || ts AS series_id, value, to_timestamp(ts)::DATE AS day
+  SELECT metric, asset_id, ts, asset_id || '_' || ts AS series_id, value, (DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER)) AS day
   FROM candidates
   QUALIFY row_number() OVER (PARTITION BY metric, asset_id, ts ORDER BY fetched_at, range_from, pos) = 1
 ),
@@ -146,7 +146,7 @@ valued AS (
     CASE WHEN asset_id IS NULL THEN NULL
          WHEN is_native_row THEN value::DOUBLE * coalesce(price, 0.0)
          ELSE value::DOUBLE * pow(10, 18 - decimals) * coalesce(price, 0.0) END AS value_usd,
-    to_timestamp(ts)::DATE AS day
+    (DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER)) AS day
   FROM priced
 )"""
 
@@ -443,7 +443,7 @@ GROUP BY a.asset_id"""
 DAILY_OHLC_SQL = (
     _MARKET_BASE
     + """
-SELECT asset_id, to_timestamp(price_ts)::DATE AS day, arg_min(price, price_ts) AS open, max(price) AS high,
+SELECT asset_id, (DATE '1970-01-01' + CAST(floor(price_ts / 86400) AS INTEGER)) AS day, arg_min(price, price_ts) AS open, max(price) AS high,
        min(price) AS low, arg_max(price, price_ts) AS close, count(*) AS n_points
 FROM prices GROUP BY 1, 2"""
 )
