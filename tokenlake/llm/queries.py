@@ -1,11 +1,15 @@
 """Corpus jobs over a folder of tables, each a function of (spark, tables_dir)."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokenlake.llm.context_mixing import score_texts
 from tokenlake.llm.importance import resample
 from tokenlake.llm.mixing import mix_sources
 from tokenlake.llm.neighbours import with_next
+from tokenlake.llm.pieces import Pieces, decode_documents, encode_documents
 from tokenlake.llm.quality_rules import quality_rules
 from tokenlake.llm.repeated_passages import remove_repeated_passages
 from tokenlake.llm.sharding import shard_documents
@@ -81,3 +85,24 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         containment(F.col("own"), F.col("edited_sketch")).alias("near_edited"),
         containment(F.col("own"), F.col("next.own")).alias("near_next"),
     )
+
+
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability of every document by the language model, which learns from six in seven of them."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
+    scores = score_texts(table(spark, tables_dir, "documents"), ~held_out)
+    bits = (-F.col("score") * F.log2(F.lit(10.0)) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte")
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", bits)
+
+
+def tokenizer_pieces() -> Pieces:
+    """The piece table of the tokenizer model in the folder that ``TOKENIZER_DIR`` names."""
+    return Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The piece ids of every document, and whether decoding them gives the text back."""
+    pieces = tokenizer_pieces()
+    docs = encode_documents(table(spark, tables_dir, "documents").select("doc_id", "text"), pieces)
+    decoded = decode_documents(docs, pieces)
+    return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
