@@ -139,7 +139,7 @@ def encode_documents(docs: DataFrame, pieces: Pieces, text: str = "text", name:
     A null text has null, an empty one no pieces. Repeated rows and null keys are rows like any other. If ``docs``
     has a column of that name, the new one gets an underscore.
     """
-    schema = docs.withColumn(free_name(docs, name), F.array().cast("array<int>")).schema
+    schema = docs.withColumn(free_name(docs, name), F.lit(None).cast("array<int>")).schema
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -156,7 +156,7 @@ def encode_documents(docs: DataFrame, pieces: Pieces, text: str = "text", name:
 
 def decode_documents(docs: DataFrame, pieces: Pieces, ids: str = "pieces", name: str = "decoded") -> DataFrame:
     """``docs`` with the text that the pieces in the column ``ids`` stand for in the column ``name``."""
-    schema = docs.withColumn(free_name(docs, name), F.lit("").cast("string")).schema
+    schema = docs.withColumn(free_name(docs, name), F.lit(None).cast("string")).schema
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:

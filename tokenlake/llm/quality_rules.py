@@ -104,24 +104,24 @@ def quality_rules(
     An existing column of the name ``quality`` is kept; the new one is then called ``quality_``.
     """
     table = F.from_json(F.lit("[" + ",".join(f"{r:.6g}" for r in bucket_log_ratios(docs, trusted, text, key, buckets)) + "]"), "array<double>")
-    w, c, t = free_name(docs, "_words"), free_name(docs, "_chars"), F.coalesce(F.col(text), F.lit(""))
-    tokens = F.col(w)
-    ratios = F.aggregate(tokens, F.lit(0.0), lambda s, h: s + F.get(table, bucket(h, buckets)))
+    t = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(t, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    measured = F.struct(
-        F.size(tokens).cast("long").alias("n_words"),
-        F.col(c).cast("long").alias("word_chars"),
-        F.regexp_count(t, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        repeated_words(tokens).alias("n_repeat_words"),
-        F.when(F.size(tokens) > 0, ratios / F.size(tokens)).otherwise(0.0).alias("score"),
-    )
+
+    def measured(plain: Column, hashed: Column) -> Column:
+        ratios = F.aggregate(hashed, F.lit(0.0), lambda s, h: s + F.get(table, bucket(h, buckets)))
+        return F.struct(
+            F.size(hashed).cast("long").alias("n_words"),
+            F.length(F.array_join(plain, "")).cast("long").alias("word_chars"),
+            F.regexp_count(t, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
+            let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+            repeated_words(hashed).alias("n_repeat_words"),
+            F.when(F.size(hashed) > 0, ratios / F.size(hashed)).otherwise(0.0).alias("score"),
+        )
 
     def decided(m: Column) -> Column:
         failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
         fields = [m[f].alias(f) for f in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
         return F.struct(*fields, failed.alias("base_failed"), m["score"].alias("score"), (~failed & (m["score"] >= min_score)).alias("kept"))
 
-    split = docs.withColumn(w, words(F.col(text)))
-    hashed = split.withColumns({c: F.length(F.array_join(w, "")), w: F.transform(w, lambda x: F.xxhash64(x))})
-    return hashed.withColumn(free_name(docs, "quality"), let(measured, decided)).drop(w, c)
+    found = let(words(F.col(text)), lambda plain: let(F.transform(plain, lambda w: F.xxhash64(w)), lambda hashed: measured(plain, hashed)))
+    return docs.withColumn(free_name(docs, "quality"), let(found, decided))
