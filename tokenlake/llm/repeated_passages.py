@@ -107,8 +107,8 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     again = spread.join(shared, ["_key", "_tie"]).mapInArrow(_per_document(windows, text, ["hash", "start", "common"]), "key long, tie int, hash long, start int, common boolean")
     again = again.withColumn("part", F.when(F.col("common"), F.pmod(F.hash("key"), F.lit(SALTS))).otherwise(F.lit(-1)))
     order = ["key", "tie", "start"]
-    ranked = again.withColumn("rank", F.row_number().over(Window.partitionBy("hash", "part").orderBy(*order)))
-    firsts = ranked.where("rank = 1 and common").withColumn("rank", F.row_number().over(Window.partitionBy("hash").orderBy(*order)))
+    ranked = again.withColumn("rank", F.rank().over(Window.partitionBy("hash", "part").orderBy(*order)))
+    firsts = ranked.where("rank = 1 and common").withColumn("rank", F.rank().over(Window.partitionBy("hash").orderBy(*order)))
     marked = ranked.where("rank > 1").unionByName(firsts.where("rank > 1"))
     gaps = marked.groupBy(F.col("key").alias("_key"), F.col("tie").alias("_tie")).agg(F.collect_set("start").alias("_gaps"))
     return _cut(spread.join(gaps, ["_key", "_tie"], "left"), text, window)
