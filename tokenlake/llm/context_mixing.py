@@ -30,7 +30,7 @@ VOCABULARY = 60_000
 LEAST_COUNT = 3
 #: The most frequent words, the last of which is a context.
 MARKERS = 256
-SLOTS = 1 << 19
+SLOTS = 1 << 19  # the hash keeps 19 bits
 CONTEXTS = 3
 #: The training texts that the weights are learnt from.
 SAMPLE = 500
@@ -38,7 +38,7 @@ SAMPLE = 500
 SLICE = 60_000
 GATES = 128
 STEPS = 33
-RATE = 0.02
+RATE = 0.1
 
 
 def huffman(counts: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,9 +66,7 @@ def huffman(counts: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _slots(*contexts: np.ndarray) -> np.ndarray:
     """Each context's place in the table of its predictor."""
-    mixed = [(c.astype(np.uint64) + np.uint64(k + 1)) * np.uint64(0x9E3779B97F4A7C15) for k, c in enumerate(contexts)]
-    mixed = [(m ^ (m >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) for m in mixed]
-    return np.stack([(m >> np.uint64(45)).astype(np.int64) % SLOTS + k * SLOTS for k, m in enumerate(mixed)])
+    return np.stack([(c.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(45)).astype(np.int64) + k * SLOTS for k, c in enumerate(contexts)])
 
 
 class Coder:
@@ -97,7 +95,7 @@ class Coder:
         token = np.repeat(place, many)
         at = np.arange(len(token)) + np.repeat(self.start[symbols] - (np.cumsum(many) - many), many)
         node = self.nodes[at].astype(np.int64)
-        return _slots(node, node << 20 | marker[token], node << 20 | before[token]), self.bits[at], token
+        return _slots(node + 1, node << 20 | marker[token], node << 20 | before[token]), self.bits[at], token
 
     @staticmethod
     def spelling(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,16 +121,23 @@ class Mixer:
 
     def __init__(self, counts: np.ndarray):
         self.counts = counts
+        self.logits, self.seen = self._read(*counts)
         self.weights = np.full((GATES, CONTEXTS), 0.4)
         self.refined = np.tile(1 / (1 + np.exp(-np.linspace(-8, 8, STEPS))), (GATES, 1))
 
+    @staticmethod
+    def _read(zero: np.ndarray, one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The logit that counts of both bits predict, and how much they have seen, from 0 to 7."""
+        return np.log((one + 0.2) / (zero + 0.2)).astype(np.float32), (np.minimum(np.log2(zero + one + 1), 15) / 2).astype(np.int8)
+
     def inputs(self, slots: np.ndarray, spelt: bool, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The predictors' logits and the gate; ``own`` bits are first taken out of the counts that hold them."""
-        zero, one = self.counts[0][slots], self.counts[1][slots]
-        if own is not None:
-            zero, one = np.maximum(zero - (own == 0), 0), np.maximum(one - (own == 1), 0)
-        seen = np.minimum(np.log2(zero + one + 1), 15).astype(np.int64) // 2
-        return np.log((one + 0.2) / (zero + 0.2)), seen[1] * 8 + seen[2] + 64 * spelt
+        if own is None:
+            logits, seen = self.logits[slots], self.seen[slots]
+        else:
+            zero, one = self.counts[0][slots], self.counts[1][slots]
+            logits, seen = self._read(np.maximum(zero - (own == 0), 0), np.maximum(one - (own == 1), 0))
+        return logits, seen[1].astype(np.int64) * 8 + seen[2] + 64 * spelt
 
     def probability(self, logits: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """P(1) before and after refining, and the entry of the refining table."""
@@ -200,6 +205,19 @@ def _counted(rows: DataFrame, decide, parts: int = 64) -> DataFrame:
     return rows.mapInArrow(count, form).groupBy("part").applyInPandas(add, form)
 
 
+def _frequent(counts: DataFrame) -> list[tuple[str, int]]:
+    """The words above the least count, in steps of an eighth of its logarithm, that at most ``VOCABULARY`` words reach."""
+    step = F.floor(F.log2("n") * 8)
+    held = counts.where(F.col("n") >= LEAST_COUNT)
+    total, least = 0, math.inf
+    for at, many in sorted(map(tuple, held.groupBy(step).count().collect()), reverse=True):
+        total += many
+        if total > VOCABULARY:
+            break
+        least = at
+    return sorted(map(tuple, held.where(step >= F.lit(float(least))).collect()), key=lambda r: (-r[1], r[0]))
+
+
 def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_tokens, n_known, train_tokens, base_score, score, n_bytes) for every row of ``docs``.
 
@@ -216,7 +234,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     counts = split.where("word != ''").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
     texts = rows.where("learnt").count()
     total, known, single = (x or 0 for x in counts.agg(F.sum("n"), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1)).first())
-    vocabulary = [tuple(r) for r in counts.where(F.col("n") >= LEAST_COUNT).orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()]
+    vocabulary = _frequent(counts)
     escaped = total - sum(c for _, c in vocabulary)
     coder = Coder(vocabulary, escaped, texts)
     tokens, kinds = total + texts, known + (texts > 0)
@@ -239,6 +257,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         if rare := sorted({w for t in part for w in coder.tokens(t)[1]}):
             mixer.learn(*coder.spelling(rare)[:2], True)
 
+    mixer.counts = None  # the tasks that score don't need them
     # Of the probability of an escape, words not seen in training get as much as words seen once have (Good-Turing).
     alone = sum(c == 1 for _, c in vocabulary)
     novel = (single - alone + 1) / (escaped + 2)
