@@ -167,9 +167,9 @@ def test_sketches_estimate_containment(spark):
 def test_next_row_across_ranges(spark, monkeypatch):
     monkeypatch.setattr("tokenlake.llm.neighbours.RUN", 7)
     keys = random.Random(1).sample(range(1000), 60)
-    rows = with_next(spark.createDataFrame([(k,) for k in [*keys, None]], "k long"), "k", F.col("k"), "after").collect()
+    rows = with_next(spark.createDataFrame([(k, k) for k in [*keys, None]], "k long, v long"), "k", ["v"]).collect()
     order = [None, *sorted(keys)]
-    assert {r.k: r.after for r in rows} == dict(zip(order, [*order[1:], order[0]]))
+    assert {r.k: r.next_v for r in rows} == dict(zip(order, [*order[1:], order[0]]))
 
 
 def test_language_model_counts_and_probabilities(docs, nothing):

@@ -71,10 +71,10 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     The edited copy ends with the beginning of the next document in place of its own last quarter.
     """
     docs = table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = with_next(docs.withColumn("own", sketch(F.col("text"))), "doc_id", F.struct("text", "own"), "next")
+    docs = with_next(docs.withColumn("own", sketch(F.col("text"))), "doc_id", ["text", "own"])
     docs = docs.withColumn("n_chars", F.length("text").cast("long"))
     quarter = F.floor(F.col("n_chars") / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - quarter), F.substring("next.text", F.lit(1), quarter))
+    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - quarter), F.substring("next_text", F.lit(1), quarter))
     docs = docs.withColumn("edited", edited).withColumn("edited_sketch", sketch(F.col("edited")))
     return docs.select(
         "doc_id",
@@ -83,7 +83,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         as_text(F.col("own")).alias("fingerprint"),
         as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
         containment(F.col("own"), F.col("edited_sketch")).alias("near_edited"),
-        containment(F.col("own"), F.col("next.own")).alias("near_next"),
+        containment(F.col("own"), F.col("next_own")).alias("near_next"),
     )
 
 
