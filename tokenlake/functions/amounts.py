@@ -23,7 +23,6 @@ rows per group) and normalise the carries afterwards, so no digit is lost.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HEX_AMOUNT_PATTERN = r"^0x[0-9a-fA-F]{1,64}$"
 MAX_HEX_DIGITS = 64
 
 # Thirteen base-10**6 limbs cover 78 digits, enough for 2**256 - 1.
@@ -43,7 +42,7 @@ def amount_reject_reason(col: str) -> Column:
     return F.expr(
         f"""CASE
           WHEN {col} IS NULL OR {col} = '' OR {col} = '0x' THEN 'empty'
-          WHEN NOT startswith({col}, '0x') OR NOT substr({col}, 3) RLIKE '^[0-9a-fA-F]*$' THEN 'not_hex'
+          WHEN NOT startswith({col}, '0x') OR substr({col}, 3) RLIKE '[^0-9a-fA-F]' THEN 'not_hex'
           WHEN length({col}) > {MAX_HEX_DIGITS + 2} THEN 'too_long'
         END"""
     )
@@ -81,7 +80,7 @@ def hex_to_decimal_text(col: str) -> Column:
     h = f"regexp_replace(lower(substr({col}, 3)), '^0+', '')"
     return F.expr(
         f"""CASE
-          WHEN NOT coalesce({col} RLIKE '{HEX_AMOUNT_PATTERN}', false) THEN NULL
+          WHEN NOT coalesce({col} RLIKE '^0x[0-9a-fA-F]' AND NOT substr({col}, 3) RLIKE '[^0-9a-fA-F]' AND length({col}) <= {MAX_HEX_DIGITS + 2}, false) THEN NULL
           WHEN {h} = '' THEN '0'
           WHEN length({h}) <= 30 THEN {_fast_hex_to_dec(h)}
           ELSE {_limb_hex_to_dec(h)}

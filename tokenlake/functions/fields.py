@@ -14,7 +14,7 @@ def missing_reason(required: list[str], text_not_blank: list[str]) -> Column:
     for name in required:
         miss = F.col(name).isNull()
         if name in text_not_blank:
-            miss = miss | (F.trim(F.col(name)) == F.lit(""))
+            miss = miss | F.col(name).rlike(r"\A\s*\z")
         checks.append(F.when(miss, F.lit(name)))
     names = F.array_compact(F.array(*checks))
     return F.when(F.size(names) > 0, F.concat(F.lit("missing:"), F.array_join(names, ",")))

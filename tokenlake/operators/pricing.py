@@ -89,8 +89,8 @@ def asof_price(
 def usd_value(kind_native: str = "is_native_row") -> F.Column:
     """USD value: double(value) x price for native rows, and for tokens
     double(value) x 10^(18 - decimals) x price, multiplied left to right.
-    Null when the row has no price feed."""
-    v = F.col("value").cast("double")
+    Null when the row has no price feed or its value is no number."""
+    v = F.col("value").try_cast("double")
     native = v * F.col("price")
     token = v * F.pow(F.lit(10.0), F.lit(18) - F.col("decimals")) * F.col("price")
     return F.when(F.col("asset_id").isNull(), F.lit(None).cast("double")).when(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tokenlake.functions.addresses import TRANSFER_SIGNATURE, ZERO_ADDRESS, topic_address
 from tokenlake.functions.amounts import amount_reject_reason, hex_to_decimal_text, scale_decimal_text
 from tokenlake.operators.registry import native_rows, token_rows
+from tokenlake.workspace import checked_broadcast
 
 WIRE_DECIMALS = 18
 
@@ -207,7 +208,7 @@ def tx_receipt_join(txs: DataFrame, latest_receipts: DataFrame) -> DataFrame:
 
 def token_enrich(transfers: DataFrame, registry: DataFrame) -> DataFrame:
     """Left match with the non-native registry on chain and lower-case address."""
-    listed = F.broadcast(
+    listed = checked_broadcast(
         token_rows(registry).select(
             "chain_id", "token_address", F.col("decimals").alias("_dec"), F.col("asset_id").alias("_asset"),
             F.lit(True).alias("_listed"),
@@ -223,7 +224,7 @@ def token_enrich(transfers: DataFrame, registry: DataFrame) -> DataFrame:
 
 def token_allowlist(transfers: DataFrame, registry: DataFrame) -> DataFrame:
     """Transfers of listed tokens only (semi join), columns unchanged."""
-    listed = F.broadcast(token_rows(registry).select("chain_id", "token_address"))
+    listed = checked_broadcast(token_rows(registry).select("chain_id", "token_address"))
     return transfers.join(listed, ["chain_id", "token_address"], "left_semi")
 
 
