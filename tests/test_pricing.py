@@ -45,3 +45,42 @@ def test_token_usd_order_of_operations(spark):
     )
     out = df.select(pricing.usd_value().alias("usd")).collect()
     assert [r.usd for r in out] == [90000.0, 4500.0]
+
+
+def test_asof_price_shuffles_without_a_hot_key_and_equals_brute_force(spark):
+    """With broadcasts off, late rows and rows without an asset are spread, and prices stay right."""
+    import random
+
+    from pyspark.sql import functions as F
+
+    from tokenlake.operators.pricing import asof_price
+
+    rng = random.Random(6)
+    prices = {a: {rng.randrange(20 * 86400): float(i + 1) for i in range(40)} for a in ("a", "b")}
+    rows = [(i, rng.choice(["a", "b", "c", None]), rng.randrange(30 * 86400)) for i in range(600)]
+    stored = spark.createDataFrame([(a, t, v) for a, p in prices.items() for t, v in p.items()], "asset_id string, ts long, value double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = asof_price(spark.createDataFrame(rows, "id long, asset_id string, ts long"), stored).orderBy("id").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    for r, (_, asset, ts) in zip(got, rows, strict=True):
+        at = max((t for t in prices.get(asset, {}) if t <= ts), default=None)
+        want = (None, None) if asset is None else (0.0, None) if at is None else (prices[asset][at], at)
+        assert (r.price, r.price_ts) == want
+
+
+def test_keyed_append_reads_only_touched_partitions(spark, tmp_path):
+    import datetime
+
+    from tokenlake.operators.storage import _touched, append_new_keys, read_stored
+
+    frame = lambda *rows: spark.createDataFrame([(c, k, datetime.date(2025, 1, d)) for c, k, d in rows], "chain_id long, k string, day date")
+    path, batch = str(tmp_path / "t"), frame((1, "a", 5), (1, "b", 5))
+    for rows in (frame((1, "a", 5), (2, "a", 5), (1, "z", 20)), batch, batch, frame((1, "a", 6))):
+        append_new_keys(spark, rows, path, ["chain_id", "k"], batch.schema, ["chain_id", "day"])
+    stored = read_stored(spark, path, batch.schema)
+    assert sorted((r.chain_id, r.k, r.day.day) for r in stored.collect()) == [(1, "a", 5), (1, "b", 5), (1, "z", 20), (2, "a", 5)]
+    plan = _touched(stored, batch, ["chain_id", "day"])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: []" not in plan and "PartitionFilters" in plan

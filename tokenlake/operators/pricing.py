@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenlake.operators.sequences import with_next
-from tokenlake.workspace import DEFAULT_BROADCAST_ROWS, checkpoint_root
+from tokenlake.workspace import run_folder
 
 DAY = 86400
 
@@ -45,44 +45,35 @@ def price_intervals(prices: DataFrame, bucket_seconds: int = DAY) -> DataFrame:
     )
 
 
-def asof_price(
-    rows: DataFrame,
-    prices: DataFrame,
-    ts_col: str = "ts",
-    bucket_seconds: int = DAY,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def asof_price(rows: DataFrame, prices: DataFrame, ts_col: str = "ts", bucket_seconds: int = DAY) -> DataFrame:
     """``rows`` (with asset_id and ``ts_col``) plus ``price`` and ``price_ts``.
 
-    Rows with a null asset_id get null price and price_ts.
+    Rows with a null asset_id get null price and price_ts. The intervals between prices are written once, so
+    that Spark knows their size when it picks the join. Rows after an asset's last price take it from a table of one
+    row for each asset; they and rows without an asset are spread evenly, should the join shuffle.
     """
-    checkpoint_root(rows.sparkSession)
-    # Written once to the shared checkpoint folder: the size check and the
-    # join then read the same intervals instead of recomputing the series.
-    iv = price_intervals(prices, bucket_seconds).checkpoint(eager=True)
-    last = iv.filter("next_ts IS NULL").select("asset_id", F.col("bucket").alias("_last_bucket"))
-    n = iv.limit(max_broadcast_rows + 1).count()
-    small = n <= max_broadcast_rows
-    if small:
-        iv, last = F.broadcast(iv), F.broadcast(last)
-    keyed = rows.join(last, "asset_id", "left").withColumn(
-        "_bucket", F.least(F.floor(F.col(ts_col) / F.lit(bucket_seconds)).cast("long"), F.col("_last_bucket"))
+    spark = rows.sparkSession
+    path = f"{run_folder(spark, 'price-intervals')}/table"
+    price_intervals(prices, bucket_seconds).write.parquet(path)
+    iv = spark.read.parquet(path)
+    last = iv.filter("next_ts IS NULL").select("asset_id", F.col("p_ts").alias("_l_ts"), F.col("price").alias("_l_price"))
+    spread = F.concat(F.lit("\n"), F.pmod(F.hash(*[c for c, t in rows.dtypes if t in ("string", "bigint", "int")]), F.lit(10_000)))
+    late = F.coalesce(F.col(ts_col) >= F.col("_l_ts"), F.lit(False))
+    keyed = rows.join(F.broadcast(last), "asset_id", "left").withColumn("_late", late)
+    keyed = keyed.withColumns({
+        "_asset": F.when(F.col("_late") | F.col("asset_id").isNull(), spread).otherwise(F.col("asset_id")),
+        "_bucket": F.floor(F.col(ts_col) / F.lit(bucket_seconds)).cast("long"),
+    })
+    closed = iv.filter("next_ts IS NOT NULL").select(
+        F.col("asset_id").alias("_asset"), F.col("bucket").alias("_bucket"), "p_ts", "next_ts", F.col("price").alias("_p_price")
     )
-    ivr = iv.select(
-        F.col("asset_id").alias("_p_asset"), F.col("bucket").alias("_p_bucket"), "p_ts", "next_ts",
-        F.col("price").alias("_p_price"),
-    )
-    cond = (
-        (F.col("asset_id") == F.col("_p_asset"))
-        & (F.col("_bucket") == F.col("_p_bucket"))
-        & (F.col(ts_col) >= F.col("p_ts"))
-        & (F.col("next_ts").isNull() | (F.col(ts_col) < F.col("next_ts")))
-    )
-    joined = keyed.join(ivr, cond, "left")
+    inside = (keyed[ts_col] >= closed["p_ts"]) & (keyed[ts_col] < closed["next_ts"])
+    joined = keyed.join(closed, (keyed["_asset"] == closed["_asset"]) & (keyed["_bucket"] == closed["_bucket"]) & inside, "left")
+    price = F.when(F.col("_late"), F.col("_l_price")).otherwise(F.coalesce("_p_price", F.lit(0.0)))
     return joined.select(
-        *rows.columns,
-        F.when(F.col("asset_id").isNotNull(), F.coalesce("_p_price", F.lit(0.0))).alias("price"),
-        F.col("p_ts").alias("price_ts"),
+        *[keyed[c] for c in rows.columns],
+        F.when(keyed["asset_id"].isNotNull(), price).alias("price"),
+        F.when(F.col("_late"), F.col("_l_ts")).otherwise(F.col("p_ts")).alias("price_ts"),
     )
 
 

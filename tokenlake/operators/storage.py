@@ -57,11 +57,28 @@ def append_new_keys(
     """Append the rows of ``df`` whose key is not stored at ``path`` yet."""
     partition_by = partition_by or []
     stored = read_stored(spark, path, schema)
-    rows = new_keys(df.select(*schema.fieldNames()), stored, [*key, *[p for p in partition_by if p not in key]])
-    writer = rows.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df = df.select(*schema.fieldNames()).persist()
+    try:
+        writer = new_keys(df, _touched(stored, df, partition_by), key).write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+    finally:
+        df.unpersist()
+
+
+def _touched(stored: DataFrame, df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """The stored partitions that can hold keys of ``df``, picked by literals so that the others are not read.
+
+    Days are taken one wider on both sides: a row fetched again may have moved past midnight.
+    """
+    for name in partition_by:
+        if dict(df.dtypes)[name] == "date":
+            first, last = df.agg(F.date_sub(F.min(name), 1), F.date_add(F.max(name), 1)).first()
+            stored = stored.filter(F.col(name).between(F.lit(first), F.lit(last)))
+        else:
+            stored = stored.filter(F.col(name).isin([r[0] for r in df.select(name).distinct().collect()]))
+    return stored
 
 
 def append_rows(df: DataFrame, path: str) -> None:
