@@ -4,6 +4,7 @@ from tokenlake import schemas
 from tokenlake.operators import cursors as C
 from tokenlake.operators import market as M
 from tokenlake.operators.storage import append_new_keys, read_stored
+from tokenlake.plans import cursors as PC
 from tokenlake.workspace import run_folder
 
 
@@ -87,7 +88,7 @@ def test_seed_keeps_existing_and_upsert_takes_last(spark):
     state, appended = C.cursor_seed(log, defaults)
     assert {(r.key, r.position, r.seeded) for r in state.collect()} == {("a", 500, False), ("b", 100, True)}
     assert [(r.key, r.version) for r in appended.collect()] == [("b", 2)]
-    up = C.cursor_upsert(log, _log(spark, [("time", "a", 100, 7), ("time", "a", 100, 7)]))
+    up = PC.cursor_upsert(spark, log, _log(spark, [("time", "a", 100, 7), ("time", "a", 100, 7)]))
     assert [(r.key, r.position) for r in up.collect()] == [("a", 100)]
 
 

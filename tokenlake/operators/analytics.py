@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tokenlake.functions.addresses import ZERO_ADDRESS
+from tokenlake.functions.addresses import ZERO_ADDRESS, utc_day
 from tokenlake.functions.amounts import SUM_LIMBS, limb_sums_to_text, sum_limb_exprs
 from tokenlake.functions.fields import missing_reason
+from tokenlake.operators.pricing import asof_price
+from tokenlake.operators.registry import native_rows, token_rows
+from tokenlake.workspace import checked_broadcast
 
 
 def _limb_sums(raw_col: str, sign: str = "1") -> list:
@@ -33,15 +36,12 @@ def daily_token_volume(valued: DataFrame) -> DataFrame:
     )
 
 
-def address_net_flows(valued: DataFrame) -> DataFrame:
-    """Exact net received minus sent per chain, token and address.
-
-    Each transfer becomes an inflow row (unless the recipient is '') and an
-    outflow row; signed per-limb sums then give the exact net.
-    """
-    legs = valued.select(
+def _legs(transfers: DataFrame, *more: str) -> DataFrame:
+    """An inflow row (unless the recipient is '') and an outflow row for each transfer."""
+    legs = transfers.select(
         "chain_id",
         "token_address",
+        *more,
         F.explode(
             F.array(
                 F.struct(F.col("to_address").alias("address"), F.lit(1).alias("sign")),
@@ -49,9 +49,13 @@ def address_net_flows(valued: DataFrame) -> DataFrame:
             )
         ).alias("leg"),
         "raw_amount",
-    ).select("chain_id", "token_address", "leg.address", "leg.sign", "raw_amount")
-    legs = legs.filter(~((F.col("sign") == 1) & (F.col("address") == "")))
-    agg = legs.groupBy("chain_id", "token_address", "address").agg(
+    ).select("chain_id", "token_address", *more, "leg.address", "leg.sign", "raw_amount")
+    return legs.filter(~((F.col("sign") == 1) & (F.col("address") == "")))
+
+
+def address_net_flows(transfers: DataFrame) -> DataFrame:
+    """Exact net received minus sent per chain, token and address, by signed sums of the amounts' limbs."""
+    agg = _legs(transfers).groupBy("chain_id", "token_address", "address").agg(
         F.sum(F.when(F.col("sign") == 1, 1).otherwise(0)).cast("long").alias("n_in"),
         F.sum(F.when(F.col("sign") == -1, 1).otherwise(0)).cast("long").alias("n_out"),
         *_limb_sums("raw_amount", "sign"),
@@ -61,6 +65,33 @@ def address_net_flows(valued: DataFrame) -> DataFrame:
     )
 
 
+def holdings_history(transfers: DataFrame, registry: DataFrame, prices: DataFrame) -> DataFrame:
+    """Holdings of each address and token at the end of every UTC day on which they moved, exact and in USD.
+
+    Amounts are summed for each day before anything is ordered, so the running total of a busy address covers its
+    days, not its transfers. The price is the latest one by the end of the day; without any, ``balance_usd`` is 0.0.
+    """
+    owner = ["chain_id", "token_address", "address"]
+    daily = _legs(transfers.withColumn("day", utc_day("ts")), "day").groupBy(*owner, "day").agg(*_limb_sums("raw_amount", "sign"))
+    so_far = Window.partitionBy(*owner).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = daily.withColumns({name: F.sum(name).over(so_far) for name in _LIMB_NAMES}).select(
+        *owner, "day", limb_sums_to_text(_LIMB_NAMES).alias("balance_raw"),
+        (F.unix_date("day").cast("long") * 86400 + 86399).alias("day_end"),
+    )
+    natives = native_rows(registry).select(
+        "chain_id", F.lit(ZERO_ADDRESS).alias("token_address"), F.col("native_decimals").alias("decimals"),
+        F.col("native_asset_id").alias("asset_id"),
+    )
+    tokens = token_rows(registry).select(natives.columns).filter(F.col("token_address") != ZERO_ADDRESS)
+    listed = checked_broadcast(natives.unionByName(tokens))
+    priced = asof_price(held.join(listed, ["chain_id", "token_address"], "left"), prices, "day_end")
+    usd = F.col("balance_raw").cast("double") / F.pow(F.lit(10.0), "decimals") * F.col("price")
+    return priced.select(
+        *owner, "day", "balance_raw", "price_ts",
+        F.when(F.col("asset_id").isNotNull(), F.when(F.col("price_ts").isNull(), 0.0).otherwise(usd)).alias("balance_usd"),
+    )
+
+
 def top_transfers_usd(valued: DataFrame, k: int = 10) -> DataFrame:
     """The k largest transfers by USD value per day.
 
@@ -94,16 +125,13 @@ def unlisted_token_activity(enriched: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_addresses(valued: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_active_addresses(transfers: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct active addresses per chain and day."""
-    addrs = valued.select(
+    sides = transfers.select(
         "chain_id", "day", F.explode(F.array(F.lower("from_address"), F.lower("to_address"))).alias("address")
-    ).filter((F.col("address") != "") & (F.col("address") != ZERO_ADDRESS))
-    present = valued.select("chain_id", "day").distinct()
-    est = addrs.groupBy("chain_id", "day").agg(F.approx_count_distinct("address", rsd).alias("n_addresses"))
-    return present.join(est, ["chain_id", "day"], "left").select(
-        "chain_id", "day", F.coalesce("n_addresses", F.lit(0)).cast("long").alias("n_addresses")
     )
+    active = F.when(~F.col("address").isin("", ZERO_ADDRESS), F.col("address"))
+    return sides.groupBy("chain_id", "day").agg(F.approx_count_distinct(active, rsd).alias("n_addresses"))
 
 
 def transfer_usd_quantiles(valued: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -125,13 +153,11 @@ def stale_price_transfers(valued: DataFrame, max_age: int = 86400) -> DataFrame:
     ).select("chain_id", "tx_hash", "log_index", "asset_id", "ts", "price_ts", age.alias("age_seconds"))
 
 
-def transfer_required_fields(valued: DataFrame) -> DataFrame:
-    """Accepted flag and 'missing:...' reason for each transfer row before storage."""
+def transfer_required_fields(transfers: DataFrame) -> DataFrame:
+    """``transfers`` with an accepted flag and 'missing:...' reason for each transfer row before storage."""
     required = ["tx_hash", "chain_id", "token_address", "block_number", "ts", "from_address", "to_address", "value"]
     reason = missing_reason(required, ["tx_hash", "token_address", "from_address", "value"])
-    return valued.select(
-        "chain_id", "tx_hash", "log_index", reason.alias("reject_reason")
-    ).select("chain_id", "tx_hash", "log_index", F.col("reject_reason").isNull().alias("accepted"), "reject_reason")
+    return transfers.withColumn("reject_reason", reason).withColumn("accepted", F.col("reject_reason").isNull())
 
 
 def revaluation_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -46,11 +46,12 @@ def cursor_seed(log: DataFrame, defaults: DataFrame) -> tuple[DataFrame, DataFra
 def versioned(moves: DataFrame, log: DataFrame) -> DataFrame:
     """Give cursor writes versions above every version in ``log``.
 
-    ``moves`` holds one row per key (a dimension-sized frame: one per asset or
-    chain), so numbering them in one ordered window is cheap.
+    ``moves`` holds one row per asset, or per chain and crawl round, so
+    numbering them in one ordered window is cheap. Of several moves of one key
+    the furthest gets the highest version.
     """
     top = log.agg(F.coalesce(F.max("version"), F.lit(0)).alias("_top"))
-    order = Window.orderBy("kind", "key")
+    order = Window.orderBy("kind", "key", "position")
     return (
         moves.crossJoin(F.broadcast(top))
         .withColumn("version", F.col("_top") + F.row_number().over(order))
@@ -59,14 +60,6 @@ def versioned(moves: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def cursor_upsert(store: DataFrame, updates: DataFrame) -> DataFrame:
-    """Apply updates in version order: the last write wins, even backwards."""
-    both = store.select("kind", "key", "position", "version").unionByName(
-        updates.select("kind", "key", "position", "version")
-    )
-    return current_cursors(both)
-
-
 def cursor_lookup(log: DataFrame, defaults: DataFrame) -> DataFrame:
     """Current cursor of every tracked key, with 'missing' or 'zero' errors."""
     cur = current_cursors(log).select("kind", "key", F.col("position").alias("_pos"))

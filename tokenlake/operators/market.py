@@ -10,9 +10,11 @@ instead of failing the job.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tokenlake import schemas
 from tokenlake.functions.addresses import utc_day
 from tokenlake.functions.fields import missing_reason
 from tokenlake.operators.sequences import with_next
+from tokenlake.operators.storage import append_new_keys
 
 METRICS = ["price", "market_cap", "total_volume"]
 RESPONSE_COLUMNS = ["asset_id", "range_from", "range_to", "fetched_at"]
@@ -125,6 +127,13 @@ def insert_once(candidates: DataFrame, stored: DataFrame | None = None) -> DataF
     )
 
 
+def append_series(candidates: DataFrame, path: str) -> None:
+    """Append the candidates whose key the series table at ``path`` does not hold yet, the first write winning."""
+    append_new_keys(
+        candidates.sparkSession, insert_once(candidates), path, schemas.SERIES_KEY, schemas.MARKET_SERIES, ["day"]
+    )
+
+
 def stored_prices(series: DataFrame) -> DataFrame:
     return series.filter(F.col("metric") == "price").select("asset_id", "ts", "value")
 

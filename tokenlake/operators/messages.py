@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tokenlake.functions.addresses import utc_day
 from tokenlake.functions.messages import CORRUPT, encode_transfer, flat_columns, parse_transfer, payload_text
+from tokenlake.operators.sequences import with_next
 
 TRANSFER_TOPIC = "token"
 REQUIRED_WIRE = ["tx_hash", "chain_id", "token_address", "block_number", "ts", "from_address", "to_address", "value"]
@@ -98,6 +99,29 @@ def message_count(messages: DataFrame, topic: str = TRANSFER_TOPIC) -> DataFrame
     )
 
 
+def lost_offsets(held: DataFrame, bucket: int = 1_000_000) -> DataFrame:
+    """Unbroken ranges of offsets that no landing holds, between the lowest and highest held ones of a partition."""
+    offsets = held.select(F.struct("topic", "partition").alias("log"), "offset").distinct()
+    return with_next(offsets, "log", "offset", bucket, "next_offset").filter("next_offset - offset > 1").select(
+        "log.topic", "log.partition", (F.col("offset") + 1).alias("first_offset"),
+        (F.col("next_offset") - 1).alias("last_offset"), (F.col("next_offset") - F.col("offset") - 1).alias("n_lost"),
+    )
+
+
+def offsets_between(messages: DataFrame, start: int, end: int) -> tuple[dict, dict]:
+    """Starting and ending offsets that hold the broker times from ``start`` to ``end`` (epoch seconds).
+
+    As in Kafka, a bound is the lowest offset whose time is not before it. One row per partition is collected.
+    A partition without such a start gets an offset that none of its messages reaches.
+    """
+    def first(at):
+        return F.min(F.when(F.col("timestamp") >= F.timestamp_seconds(F.lit(at)), F.col("offset")))
+
+    bounds = messages.groupBy("topic", "partition").agg(first(start).alias("lo"), first(end).alias("hi")).collect()
+    starting = {(r.topic, r.partition): 2**63 - 1 if r.lo is None else r.lo for r in bounds}
+    return starting, {(r.topic, r.partition): r.hi for r in bounds if r.hi is not None}
+
+
 def topic_batch_scan(messages: DataFrame, topics: list[str], starting: dict | None = None, ending: dict | None = None) -> DataFrame:
     """Rows of ``topics`` with starting (inclusive) and ending (exclusive) offsets.
 

@@ -3,9 +3,8 @@
 Parquet has no MERGE, so keyed writes append only rows whose key is not
 stored yet (an anti join against the stored keys). With one writer per
 table, writing data first and the cursor second makes every replay
-harmless: a repeated batch finds its keys stored and adds nothing. The
-anti join includes the table's partition columns, which the key determines,
-so Spark can prune the stored partitions to those being written.
+harmless: a repeated batch finds its keys stored and adds nothing. Only the
+stored partitions that the written rows touch are read, by literal filters.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,15 +58,16 @@ def append_new_keys(
     stored = read_stored(spark, path, schema)
     df = df.select(*schema.fieldNames()).persist()
     try:
-        writer = new_keys(df, _touched(stored, df, partition_by), key).write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        fresh = new_keys(df, touched_partitions(stored, df, partition_by), key)
+        if partition_by:  # few files per partition; a large one is still split over tasks
+            fresh.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode("append").partitionBy(*partition_by).parquet(path)
+        else:
+            fresh.write.mode("append").parquet(path)
     finally:
         df.unpersist()
 
 
-def _touched(stored: DataFrame, df: DataFrame, partition_by: list[str]) -> DataFrame:
+def touched_partitions(stored: DataFrame, df: DataFrame, partition_by: list[str]) -> DataFrame:
     """The stored partitions that can hold keys of ``df``, picked by literals so that the others are not read.
 
     Days are taken one wider on both sides: a row fetched again may have moved past midnight.

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenlake import schemas
+from tokenlake.functions.addresses import utc_day
 from tokenlake.operators import analytics as A
 from tokenlake.operators.storage import rewrite_partitions
 from tokenlake.operators import transfers as T
+from tokenlake.operators.tracing import busiest_sender, fund_moves
+from tokenlake.operators.tracing import fund_trace as trace
 from tokenlake.plans.context import Landed
 from tokenlake.workspace import run_folder
 
@@ -18,7 +21,18 @@ def daily_token_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def address_net_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.address_net_flows(Landed(spark, tables_dir).valued_transfers)
+    return A.address_net_flows(Landed(spark, tables_dir).all_transfers)
+
+
+def holdings_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    L = Landed(spark, tables_dir)
+    return A.holdings_history(L.all_transfers, L.registry, L.prices)
+
+
+def fund_trace(spark: SparkSession, tables_dir: str, source: str | None = None) -> DataFrame:
+    """Addresses that funds of ``source`` (by default the busiest sender) can have reached, and when first."""
+    moves = fund_moves(Landed(spark, tables_dir).all_transfers)
+    return trace(moves, source or busiest_sender(moves) or "")
 
 
 def top_transfers_usd(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -31,7 +45,7 @@ def unlisted_token_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_active_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.approx_active_addresses(Landed(spark, tables_dir).valued_transfers)
+    return A.approx_active_addresses(Landed(spark, tables_dir).all_transfers.withColumn("day", utc_day("ts")))
 
 
 def transfer_usd_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,7 +57,13 @@ def stale_price_transfers(spark: SparkSession, tables_dir: str, max_age: int = 8
 
 
 def transfer_required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.transfer_required_fields(Landed(spark, tables_dir).valued_transfers)
+    """Judge every transfer and store it whole: accepted rows for the table, refused ones as the quarantine."""
+    path = f"{run_folder(spark, 'transfer-check')}/transfers"
+    judged = A.transfer_required_fields(Landed(spark, tables_dir).all_transfers)
+    judged.write.partitionBy("accepted").parquet(path)
+    return spark.read.schema(judged.schema).parquet(path).select(
+        "chain_id", "tx_hash", "log_index", "accepted", "reject_reason"
+    )
 
 
 def transfer_revaluation(spark: SparkSession, tables_dir: str, cutoff: int = REVALUATION_CUTOFF) -> DataFrame:

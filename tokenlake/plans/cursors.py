@@ -8,6 +8,7 @@ from tokenlake.operators import cursors as C
 from tokenlake.operators import transfers as T
 from tokenlake.operators.cursor_log import CursorLog
 from tokenlake.plans.context import Landed
+from tokenlake.plans.jobs import crawl
 from tokenlake.sources import scans
 from tokenlake.workspace import run_folder
 
@@ -27,8 +28,14 @@ def cursor_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("kind", "key", "position", "seeded")
 
 
-def cursor_upsert(store: DataFrame, updates: DataFrame) -> DataFrame:
-    return C.cursor_upsert(store, updates)
+def cursor_upsert(spark: SparkSession, store: DataFrame, updates: DataFrame) -> DataFrame:
+    """Append versioned updates to the log that starts with ``store``; returns every current cursor.
+
+    The write of the highest version wins, even when it moves a cursor backwards.
+    """
+    log = CursorLog(spark, store, f"{run_folder(spark, 'cursor-upsert')}/cursor_log")
+    log.append(updates.dropDuplicates(["kind", "key", "version"]))
+    return C.current_cursors(log.read())
 
 
 def cursor_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,21 +88,12 @@ def receipt_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scans.receipt_scan(L.tables.tx_receipts, blocks)
 
 
-def window_completeness(L: Landed, windows: DataFrame) -> DataFrame:
-    """Complete blocks among those landed inside the crawl windows."""
-    wanted = C.pending_blocks(windows)
-    blocks = scans.block_scan(L.tables.chain_blocks, wanted)
-    receipts = scans.receipt_scan(L.tables.tx_receipts, blocks)
-    txs = T.block_transactions(blocks)
-    return CH.complete_blocks(blocks, T.tx_receipt_join(txs, receipts))
-
-
 def block_cursor_advance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How far each chain's block cursor can move over contiguous complete blocks."""
+    """One crawl round: store the transfers of the contiguous complete blocks pending, then move each cursor past them."""
     L = Landed(spark, tables_dir)
-    cursors = _block_cursors(L)
-    windows = _windows(L)
-    return C.cursor_advance(cursors, windows, window_completeness(L, windows))
+    root = run_folder(spark, "block-cursor-advance")
+    log = CursorLog(spark, L.tables.sync_cursors, f"{root}/cursor_log")
+    return crawl(spark, L, log, f"{root}/transfers", _windows(L)).drop("rounds")
 
 
 def _ranges(L: Landed) -> DataFrame:

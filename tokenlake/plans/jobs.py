@@ -14,11 +14,11 @@ from tokenlake.operators import cursors as C
 from tokenlake.operators import market as M
 from tokenlake.operators import transfers as T
 from tokenlake.operators.cursor_log import CursorLog
-from tokenlake.operators.storage import append_new_keys, append_rows, read_stored
+from tokenlake.operators.storage import append_new_keys, read_stored
 from tokenlake.plans.context import Landed
 from tokenlake.sources import scans
-from tokenlake.sources.tables import latest_blocks, latest_receipts
-from tokenlake.workspace import run_folder
+from tokenlake.sources.tables import latest_blocks
+from tokenlake.workspace import checkpoint_root, run_folder
 
 SYNC_NOW = 1746576000  # 2025-05-07 00:00 UTC
 
@@ -49,60 +49,75 @@ def served_ranges(ranges: DataFrame, charts: DataFrame) -> DataFrame:
 def price_sync_run(
     spark: SparkSession,
     L: Landed,
-    store_path: str,
-    log: CursorLog,
-    quarantine_path: str,
+    folder: str,
+    run: int = 1,
+    seed_missing: bool = True,
     now: int = SYNC_NOW,
     max_span: int = C.MAX_SPAN,
     min_span: int = C.MIN_SPAN,
     seed: int = C.TIME_SEED,
-) -> DataFrame:
-    """One sync pass. Returns the report of assets stopped by a cursor error."""
+) -> None:
+    """One sync pass over the tables that ``folder`` keeps from run to run.
+
+    These are market_series, quarantine (refused responses and rows), report (the assets that a run stopped for,
+    and why) and cursor_log, which continues the landed cursors. The cursors are written last, and the other
+    tables by key, so a pass that stopped midway can simply run again.
+    """
+    checkpoint_root(spark)
+    log = CursorLog(spark, L.tables.sync_cursors, f"{folder}/cursor_log")
     defaults = C.cursor_defaults(L.tables.assets, L.tables.networks, seed)
-    _, seeded = C.cursor_seed(log.read(), defaults)
-    log.append(seeded)
-    cursor_log = log.read()
-    stopped = C.cursor_lookup(cursor_log, defaults).filter("kind = 'time' AND reject_reason IS NOT NULL")
-    ranges = C.backfill_ranges(cursor_log, L.tables.assets, now, max_span, min_span, seed)
-    plan = served_ranges(ranges, L.charts)
-    write = plan.filter("served")
-    responses = scans.market_chart_scan(L.charts, write)
-    # Quarantine: refused responses of the requested ranges, and refused rows.
-    refused = M.chart_validate(responses).filter("reject_reason IS NOT NULL").select(
-        F.lit("response").alias("level"), "asset_id", "range_from", "range_to", "fetched_at",
-        F.lit(None).cast("string").alias("metric"), F.lit(None).cast("int").alias("pos"), "reject_reason",
+    if seed_missing:
+        log.append(C.cursor_seed(log.read(), defaults)[1])
+    cursors = C.cursor_lookup(log.read(), defaults).filter("kind = 'time'").withColumnRenamed("key", "asset_id")
+    ranges = C.backfill_ranges(log.read(), L.tables.assets, now, max_span, min_span, seed).join(
+        cursors.filter("reject_reason IS NULL"), "asset_id", "left_semi"
     )
-    # Rows of the requested ranges feed both the quarantine and the store.
-    rows = M.required_fields(M.series_split(M.chart_explode(M.accepted_charts(responses.drop("seq"))))).persist()
-    refused_rows = rows.filter("NOT accepted").select(
-        F.lit("row").alias("level"), "asset_id", "range_from", "range_to", "fetched_at", "metric", "pos",
-        "reject_reason",
+    plan = served_ranges(ranges, L.charts).checkpoint()  # a few rows per asset, used by every step below
+    served, stops = plan.filter("served"), plan.filter("seq = stop_seq")
+
+    responses = scans.market_chart_scan(L.charts, served.unionByName(stops))
+    refused = M.chart_validate(responses).withColumn("level", F.lit("response"))
+    # The rows feed both the quarantine and the series.
+    rows = M.required_fields(M.series_split(M.chart_explode(M.accepted_charts(responses)))).persist()
+    quarantine = refused.drop("n_points").unionByName(
+        rows.select(F.lit("row").alias("level"), *M.RESPONSE_COLUMNS, "metric", "pos", "reject_reason"),
+        allowMissingColumns=True,
+    ).filter("reject_reason IS NOT NULL")
+    fields = schemas.SERIES_QUARANTINE
+    append_new_keys(spark, quarantine, f"{folder}/quarantine", fields.fieldNames(), fields)
+    M.append_series(rows.filter("accepted").drop("accepted", "reject_reason"), f"{folder}/market_series")
+    rows.unpersist()
+
+    report = _sync_report(cursors, stops, L.charts).withColumn("run", F.lit(run))
+    append_new_keys(spark, report, f"{folder}/report", ["run", "asset_id"], schemas.SYNC_REPORT)
+    # A cursor moves to the requested end of the last served range, not to its last point.
+    log.append(C.versioned(
+        served.groupBy(F.lit("time").alias("kind"), F.col("asset_id").alias("key")).agg(F.max("range_to").alias("position")),
+        log.read(),
+    ))
+
+
+def _sync_report(cursors: DataFrame, stops: DataFrame, charts: DataFrame) -> DataFrame:
+    """Assets with a missing or zero cursor, and those whose range no accepted response answers."""
+    exact = ["asset_id", "range_from", "range_to"]
+    refused = charts.join(stops, exact, "left_semi").groupBy(*exact).agg(F.count("*").alias("n_refused"))
+    unanswered = stops.join(refused, exact, "left").select(
+        *exact, F.coalesce("n_refused", F.lit(0)).alias("n_refused"), F.col("range_from").alias("position"),
+        F.lit("unanswered_range").alias("reason"),
     )
-    append_rows(refused.unionByName(refused_rows), quarantine_path)
-    candidates = rows.filter("accepted").drop("accepted", "reject_reason")
-    stored = read_stored(spark, store_path, schemas.MARKET_SERIES)
-    new_rows = M.insert_once(candidates, stored)
-    new_rows.write.mode("append").partitionBy("day").parquet(store_path)
-    # The cursor moves to the requested end of the last served range, after the data.
-    moves = write.groupBy("asset_id").agg(F.max_by("range_to", "seq").alias("position")).select(
-        F.lit("time").alias("kind"), F.col("asset_id").alias("key"), "position"
+    broken = cursors.filter("reject_reason IS NOT NULL").select(
+        "asset_id", "position", F.concat("reject_reason", F.lit("_cursor")).alias("reason")
     )
-    log.append(C.versioned(moves, log.read()))
-    rows.unpersist()
-    return stopped
+    return unanswered.unionByName(broken, allowMissingColumns=True)
 
 
 def price_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bring the price, market-cap and volume series of every tracked asset
     up to date from its cursor using landed chart responses; returns the
     stored series."""
-    L = Landed(spark, tables_dir)
-    root = run_folder(spark, "price-sync")
-    log = CursorLog(spark, L.tables.sync_cursors, f"{root}/cursor_log")
-    price_sync_run(spark, L, f"{root}/market_series", log, f"{root}/quarantine")
-    return read_stored(spark, f"{root}/market_series", schemas.MARKET_SERIES).select(
-        "metric", "asset_id", "ts", "series_id", "value", "day"
-    )
+    folder = run_folder(spark, "price-sync")
+    price_sync_run(spark, Landed(spark, tables_dir), folder)
+    return read_stored(spark, f"{folder}/market_series", schemas.MARKET_SERIES)
 
 
 def crawl_transfers(blocks: DataFrame, receipts: DataFrame, registry: DataFrame) -> DataFrame:
@@ -120,56 +135,52 @@ CRAWL_SCHEMA = schemas.TRANSFERS.__class__(
 )
 
 
-def block_catchup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Repeat crawl rounds until no block cursor can advance.
-
-    Completeness of every landed block between each chain's start cursor and
-    its head is computed once and written to the run folder. A round then
-    moves each cursor over that small status table (at most batch_size
-    blocks per chain), stores the transfers of the blocks it passed, and
-    appends the moved cursors. Blocks and receipts of a round are read with
-    literal per-chain block ranges, which Parquet prunes by row-group
-    statistics instead of rescanning the tables. Only control rows (one per
-    network) reach the driver.
+def crawl(spark: SparkSession, L: Landed, log: CursorLog, table: str, windows: DataFrame) -> DataFrame:
+    """Store the transfers of the complete blocks that follow each block cursor, then move the cursors.
+
+    ``windows`` gives (chain_id, lo, hi), the blocks to consider from each cursor on. Returns one row per network:
+    chain_id, old_position, new_position, blocks_done and rounds, the number of crawl batches these blocks fill.
+    The log gets the position after each batch. One row per network reaches Spark's driver, to read blocks by
+    literal ranges, which Parquet prunes. Completeness needs the keys of the receipts only.
     """
+    checkpoint_root(spark)
+    blocks = _blocks_between(L, windows.select("chain_id", "lo", "hi"))
+    matched = T.tx_receipt_join(T.block_transactions(blocks), scans.receipt_scan(L.tables.tx_receipts, blocks))
+    cursors = C.block_cursors(log.read(), L.tables.networks)
+    moved = (
+        C.cursor_advance(cursors, windows, CH.complete_blocks(blocks, matched))
+        .join(L.tables.networks.select("chain_id", "batch_size"), "chain_id")
+        .withColumn("rounds", F.ceil(F.col("blocks_done") / F.col("batch_size")).cast("int"))
+        .checkpoint()
+    )
+    passed = _blocks_between(L, moved.filter("rounds > 0").selectExpr("chain_id", "old_position", "new_position - 1"))
+    receipts = scans.receipt_scan(scans.receipts_near(L.tables.tx_receipts, passed), passed)
+    rows = crawl_transfers(passed, receipts, L.registry)
+    append_new_keys(spark, rows, table, schemas.TRANSFER_KEY, CRAWL_SCHEMA, ["chain_id", "day"])
+    steps = moved.filter("rounds > 0").withColumn("round", F.explode(F.sequence(F.lit(1), "rounds"))).select(
+        F.lit("block").alias("kind"), F.col("chain_id").cast("string").alias("key"),
+        F.least("new_position", F.col("old_position") + F.col("round") * F.col("batch_size")).alias("position"),
+    )
+    log.append(C.versioned(steps, log.read()))
+    return moved.drop("batch_size")
+
+
+def _blocks_between(L: Landed, ranges: DataFrame) -> DataFrame:
+    bounds = [tuple(r) for r in ranges.collect()]
+    return latest_blocks(L.tables.chain_blocks.filter(scans.block_range_filter(bounds)))
+
+
+def block_catchup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crawl every chain from its cursor up to its head, as far as blocks are landed and complete."""
     L = Landed(spark, tables_dir)
     root = run_folder(spark, "block-catchup")
     log = CursorLog(spark, L.tables.sync_cursors, f"{root}/cursor_log")
-    table = f"{root}/transfers"
-    networks = L.tables.networks
-    start = C.block_cursors(log.read(), networks)
-    span = start.join(C.chain_heads(L.tables.chain_heads), "chain_id").filter(F.col("cursor") <= F.col("head"))
-    bounds = [(r.chain_id, r.cursor, r.head) for r in span.select("chain_id", "cursor", "head").collect()]
-    status_path = f"{root}/complete_blocks"
-    if bounds:
-        blocks = latest_blocks(L.tables.chain_blocks.filter(scans.block_range_filter(bounds)))
-        receipts = latest_receipts(L.tables.tx_receipts.filter(scans.block_range_filter(bounds)))
-        txs = T.block_transactions(blocks)
-        CH.complete_blocks(blocks, T.tx_receipt_join(txs, receipts)).write.parquet(status_path)
-    rounds: dict[int, int] = {}
-    while bounds:
-        cursors = C.block_cursors(log.read(), networks)
-        windows = C.crawl_windows(cursors, L.tables.chain_heads)
-        complete = spark.read.parquet(status_path)
-        moved = C.cursor_advance(cursors, windows, complete).filter("blocks_done > 0").collect()
-        if not moved:
-            break
-        runs = [(r.chain_id, r.old_position, r.new_position - 1) for r in moved]
-        blocks = latest_blocks(L.tables.chain_blocks.filter(scans.block_range_filter(runs)))
-        receipts = scans.receipt_scan(L.tables.tx_receipts.filter(scans.block_range_filter(runs)), blocks)
-        rows = crawl_transfers(blocks, receipts, L.registry)
-        append_new_keys(spark, rows, table, schemas.TRANSFER_KEY, CRAWL_SCHEMA, ["chain_id", "day"])
-        cursor_moves = spark.createDataFrame(
-            [("block", str(c), hi + 1) for c, _, hi in runs], "kind string, key string, position long"
-        )
-        log.append(C.versioned(cursor_moves, log.read()))
-        for r in moved:
-            rounds[r.chain_id] = rounds.get(r.chain_id, 0) + 1
-    final = C.block_cursors(log.read(), networks).select("chain_id", F.col("cursor").alias("final_position"))
-    counts = spark.createDataFrame([(k, v) for k, v in rounds.items()], "chain_id long, rounds int")
-    return (
-        start.select("chain_id", F.col("cursor").alias("start_position"))
-        .join(final, "chain_id")
-        .join(counts, "chain_id", "left")
-        .select("chain_id", "start_position", "final_position", F.coalesce("rounds", F.lit(0)).alias("rounds"))
+    to_head = (
+        C.block_cursors(log.read(), L.tables.networks)
+        .join(C.chain_heads(L.tables.chain_heads), "chain_id")
+        .select("chain_id", F.col("cursor").alias("lo"), F.col("head").alias("hi"))
+        .filter("lo <= hi")
+    )
+    return crawl(spark, L, log, f"{root}/transfers", to_head).select(
+        "chain_id", F.col("old_position").alias("start_position"), F.col("new_position").alias("final_position"), "rounds"
     )

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokenlake import schemas
 from tokenlake.operators import market as M
 from tokenlake.operators import pricing
+from tokenlake.operators.storage import read_stored
 from tokenlake.plans.context import Landed
+from tokenlake.workspace import run_folder
 
 DEFAULT_AT = 1743465600  # 2025-04-01 00:00 UTC
 
@@ -35,7 +38,10 @@ def required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def series_insert_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Landed(spark, tables_dir).series
+    """Store the series of all accepted responses, the first write winning; returns the stored rows."""
+    path = f"{run_folder(spark, 'market-series')}/market_series"
+    M.append_series(Landed(spark, tables_dir).series_candidates, path)
+    return read_stored(spark, path, schemas.MARKET_SERIES)
 
 
 def price_at(spark: SparkSession, tables_dir: str, at: int = DEFAULT_AT) -> DataFrame:

@@ -179,6 +179,39 @@ MARKET_SERIES = _s(
 
 CURSOR_LOG = SYNC_CURSORS
 
+# Chart responses ('response') and series rows ('row') refused by the price sync.
+SERIES_QUARANTINE = _s(
+    ("level", StringType()),
+    ("asset_id", StringType()),
+    ("range_from", LongType()),
+    ("range_to", LongType()),
+    ("fetched_at", TimestampType()),
+    ("metric", StringType()),
+    ("pos", IntegerType()),
+    ("reject_reason", StringType()),
+)
+
+# Assets that a run of the price sync stopped for.
+SYNC_REPORT = _s(
+    ("run", IntegerType()),
+    ("asset_id", StringType()),
+    ("reason", StringType()),
+    ("range_from", LongType()),
+    ("range_to", LongType()),
+    ("n_refused", LongType()),
+    ("position", LongType()),
+)
+
+# Transactions and logs whose amount cannot be decoded.
+AMOUNT_REJECTS = _s(
+    ("source", StringType()),
+    ("chain_id", LongType()),
+    ("tx_hash", StringType()),
+    ("log_index", IntegerType()),
+    ("raw", StringType()),
+    ("reason", StringType()),
+)
+
 LANDED = {
     "networks": NETWORKS,
     "assets": ASSETS,
@@ -189,6 +222,7 @@ LANDED = {
     "chain_blocks": CHAIN_BLOCKS,
     "tx_receipts": TX_RECEIPTS,
     "topic_messages": TOPIC_MESSAGES,
+    "later_messages": TOPIC_MESSAGES,
 }
 
 TRANSFER_KEY = ["chain_id", "tx_hash", "log_index"]

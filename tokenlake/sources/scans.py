@@ -26,6 +26,22 @@ def receipt_scan(tx_receipts: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
+def receipts_near(tx_receipts: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``tx_receipts`` cut to the block ranges that hold any copy of a receipt of ``blocks``.
+
+    A transaction mined again carries another block number on its receipt, so the ranges are looked up by
+    transaction, in a scan of three narrow columns. The wide columns are then read from those ranges only.
+    """
+    wanted = blocks.select("chain_id", F.explode("transactions.tx_hash").alias("tx_hash"))
+    places = (
+        tx_receipts.select("chain_id", "tx_hash", "block_number")
+        .join(wanted, ["chain_id", "tx_hash"], "left_semi")
+        .groupBy("chain_id")
+        .agg(F.min("block_number"), F.max("block_number"))
+    )
+    return tx_receipts.filter(block_range_filter([tuple(r) for r in places.collect()]))
+
+
 def market_chart_scan(market_charts: DataFrame, ranges: DataFrame) -> DataFrame:
     """Landed responses answering a requested (asset, range_from, range_to)."""
     r = ranges.select("asset_id", "range_from", "range_to", "seq")

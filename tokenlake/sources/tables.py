@@ -15,6 +15,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(tables_dir: str, name: str) -> str:
+    """A pattern that matches exactly the table's path: file streams accept a single file only by pattern."""
+    return f"{table_path(tables_dir, name)[:-1]}[t]"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a landed table with its declared schema."""
     return spark.read.schema(schemas.LANDED[name]).parquet(table_path(tables_dir, name))
