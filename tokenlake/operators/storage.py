@@ -23,7 +23,8 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     if path_exists(spark, path):
         # Partition columns come back last; restore the declared order.
         return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    return spark.createDataFrame([], schema)
+    # Known to be empty, so Spark leaves out the joins with it.
+    return spark.range(1).filter("false").select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
 
 
 def null_safe_key(left: DataFrame, right: DataFrame, key: list[str]):

@@ -63,7 +63,6 @@ def price_sync_run(
     and why) and cursor_log, which continues the landed cursors. The cursors are written last, and the other
     tables by key, so a pass that stopped midway can simply run again.
     """
-    checkpoint_root(spark)
     log = CursorLog(spark, L.tables.sync_cursors, f"{folder}/cursor_log")
     defaults = C.cursor_defaults(L.tables.assets, L.tables.networks, seed)
     if seed_missing:
@@ -72,7 +71,10 @@ def price_sync_run(
     ranges = C.backfill_ranges(log.read(), L.tables.assets, now, max_span, min_span, seed).join(
         cursors.filter("reject_reason IS NULL"), "asset_id", "left_semi"
     )
-    plan = served_ranges(ranges, L.charts).checkpoint()  # a few rows per asset, used by every step below
+    # A few rows per asset, written since every step below uses them.
+    plan_path = f"{run_folder(spark, 'sync-plan')}/ranges"
+    served_ranges(ranges, L.charts).write.parquet(plan_path)
+    plan = spark.read.parquet(plan_path)
     served, stops = plan.filter("served"), plan.filter("seq = stop_seq")
 
     responses = scans.market_chart_scan(L.charts, served.unionByName(stops))
