@@ -27,6 +27,8 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Windows with an anchor found more often than this are compared in ``SALTS`` parts first, then part against part.
 COMMON = 10_000
 SALTS = 64
+#: The commonest anchors, whose counts are broadcast.
+BROADCAST = 1000
 
 
 def _rolled(values: np.ndarray, width: int) -> np.ndarray:
@@ -102,8 +104,13 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
 
     found = spread.mapInArrow(_per_document(anchors, text, ["gram", "at"]), "key long, tie int, gram long, at int")
     twice = found.groupBy("gram").count().where("count > 1")
+    # The rows of the commonest anchors get their count by broadcast and a random key instead, which spreads them. Any
+    # other anchor has less than one row in ``BROADCAST``.
+    often = twice.orderBy(F.desc("count"), "gram").limit(BROADCAST).select("gram", F.col("count").alias("often"))
+    placed = found.join(F.broadcast(often), "gram", "left").withColumn("place", F.when(F.col("often").isNull(), F.col("gram")).otherwise(F.xxhash64("key", "tie", "at")))
+    counted = placed.join(twice.withColumnRenamed("gram", "place"), "place", "left").withColumn("count", F.coalesce("often", "count")).where("count is not null")
     at = F.when(F.col("count") > COMMON, -1 - F.col("at")).otherwise(F.col("at"))
-    shared = found.join(twice, "gram").groupBy(F.col("key").alias("_key"), F.col("tie").alias("_tie")).agg(F.collect_set(at).alias("_shared"))
+    shared = counted.groupBy(F.col("key").alias("_key"), F.col("tie").alias("_tie")).agg(F.collect_set(at).alias("_shared"))
     again = spread.join(shared, ["_key", "_tie"]).mapInArrow(_per_document(windows, text, ["hash", "start", "common"]), "key long, tie int, hash long, start int, common boolean")
     again = again.withColumn("part", F.when(F.col("common"), F.pmod(F.hash("key"), F.lit(SALTS))).otherwise(F.lit(-1)))
     order = ["key", "tie", "start"]
