@@ -15,6 +15,7 @@ decisions cover every training text; only the weights, a few hundred numbers, ar
 import heapq
 import math
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -34,10 +35,15 @@ SLOTS = 1 << 19  # the hash keeps 19 bits
 CONTEXTS = 3
 #: The training texts that the weights are learnt from.
 SAMPLE = 500
-#: Decisions scored at once.
+#: Bytes of text, and decisions, that are worked on at once; their arrays stay in the processor's cache.
+PART = 30_000
 SLICE = 60_000
+#: Slots that a task gathers before it counts them.
+HELD = 2_000_000
 GATES = 128
 STEPS = 33
+#: Steps that a unit of the mixed logit has when probabilities are read from a table.
+FINE = 32
 RATE = 0.1
 
 
@@ -64,9 +70,18 @@ def huffman(counts: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.array(nodes, dtype=np.int32), np.array(bits, dtype=np.int8), np.array(start)
 
 
-def _slots(*contexts: np.ndarray) -> np.ndarray:
+def _spread(context: np.ndarray) -> np.ndarray:
+    """A hash whose upper bits are a place in a table; that of a sum is the sum of the hashes."""
+    return context.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+
+
+def _slots(*hashes: np.ndarray) -> np.ndarray:
     """Each context's place in the table of its predictor."""
-    return np.stack([(c.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(45)).astype(np.int64) + k * SLOTS for k, c in enumerate(contexts)])
+    slots = np.empty((len(hashes), len(hashes[0])), dtype=np.int64)
+    for k, h in enumerate(hashes):
+        np.right_shift(h, np.uint64(45), out=slots[k].view(np.uint64))
+        slots[k] += k * SLOTS
+    return slots
 
 
 class Coder:
@@ -76,12 +91,14 @@ class Coder:
         self.ids = {w.encode(): i for i, (w, _) in enumerate(vocabulary)}
         self.escape, self.end = len(vocabulary), len(vocabulary) + 1
         self.counts = np.array([c for _, c in vocabulary])
-        self.nodes, self.bits, self.start = huffman([c for _, c in vocabulary] + [escaped + 1, texts + 1])
+        nodes, self.bits, self.start = huffman([c for _, c in vocabulary] + [escaped + 1, texts + 1])
+        self.alone, self.joined = _spread(nodes + 1), _spread(nodes.astype(np.int64) << 20)
+        self.total = np.repeat(np.append(self.counts, [escaped, texts]), np.diff(self.start))
 
     def tokens(self, text: bytes) -> tuple[np.ndarray, list[bytes]]:
         """The symbols of a text, its end included, and its escaped words."""
         words = text.lower().split()
-        found = np.fromiter((self.ids.get(w, self.escape) for w in words), dtype=np.int64, count=len(words))
+        found = np.fromiter(map(self.ids.get, words, repeat(self.escape)), dtype=np.int64, count=len(words))
         return np.append(found, self.end), [words[i] for i in np.flatnonzero(found == self.escape)]
 
     def decisions(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,8 +111,13 @@ class Coder:
         many = self.start[symbols + 1] - self.start[symbols]
         token = np.repeat(place, many)
         at = np.arange(len(token)) + np.repeat(self.start[symbols] - (np.cumsum(many) - many), many)
-        node = self.nodes[at].astype(np.int64)
-        return _slots(node + 1, node << 20 | marker[token], node << 20 | before[token]), self.bits[at], token
+        node = self.joined[at]
+        return _slots(self.alone[at], node + np.repeat(_spread(marker), many), node + np.repeat(_spread(before), many)), self.bits[at], token
+
+    def alone_counts(self) -> np.ndarray:
+        """How often training took both bits of every decision, by the slots of the context that knows nothing else."""
+        slots = _slots(self.alone)[0]
+        return np.stack([np.bincount(slots, self.total * (self.bits == bit), CONTEXTS * SLOTS) for bit in (0, 1)]).astype(np.float32)
 
     @staticmethod
     def spelling(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,7 +135,7 @@ class Coder:
         past = np.repeat(history, 8)
         tag = np.int64(1) << 62
         contexts = [tag | partial | (past & (256**n - 1)) << 8 for n in (2, 3, 5)]
-        return _slots(*contexts), (codes[:, None] >> shift & 1).ravel().astype(np.int8), np.repeat(word, 8)
+        return _slots(*map(_spread, contexts)), (codes[:, None] >> shift & 1).ravel().astype(np.int8), np.repeat(word, 8)
 
 
 class Mixer:
@@ -124,6 +146,7 @@ class Mixer:
         self.logits, self.seen = self._read(*counts)
         self.weights = np.full((GATES, CONTEXTS), 0.4)
         self.refined = np.tile(1 / (1 + np.exp(-np.linspace(-8, 8, STEPS))), (GATES, 1))
+        self._tabulate()
 
     @staticmethod
     def _read(zero: np.ndarray, one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -142,7 +165,7 @@ class Mixer:
     def probability(self, logits: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """P(1) before and after refining, and the entry of the refining table."""
         mixed = np.clip((self.weights[gate].T * logits).sum(axis=0), -12, 12)
-        step = np.rint(np.clip(mixed, -8, 8) * 2 + 16).astype(np.int64)
+        step = self._step(mixed)
         first = 1 / (1 + np.exp(-mixed))
         return first, (first + self.refined[gate, step]) / 2, step
 
@@ -158,18 +181,34 @@ class Mixer:
             entry = gate * STEPS + step
             n, ones = np.bincount(entry, minlength=GATES * STEPS), np.bincount(entry, bit, GATES * STEPS)
             self.refined += ((ones - n * self.refined.ravel()) / (n + 200)).reshape(self.refined.shape)
+        self._tabulate()
+
+    def _tabulate(self) -> None:
+        """Write log10 of the probability of both bits for every gate and step of the mixed logit, to score with."""
+        mixed = np.arange(-12 * FINE, 12 * FINE + 1) / FINE
+        gate = np.repeat(np.arange(GATES), len(mixed))
+        first = np.tile(1 / (1 + np.exp(-mixed)), GATES)
+        p = (first + self.refined[gate, np.tile(self._step(mixed), GATES)]) / 2
+        self.outcome = np.log10(np.stack([1 - p, p], axis=1)).ravel()
+        self.fine = np.ascontiguousarray(self.weights.T * FINE, dtype=np.float32)
+
+    @staticmethod
+    def _step(mixed: np.ndarray) -> np.ndarray:
+        return np.rint(np.clip(mixed, -8, 8) * 2 + 16).astype(np.int64)
 
     def score(self, slots: np.ndarray, bits: np.ndarray, owner: np.ndarray, owners: int, spelt: bool) -> np.ndarray:
         """log10 of the probability of every owner's decisions."""
         total = np.zeros(owners)
         for at in range(0, len(bits), SLICE):
-            p = self.probability(*self.inputs(slots[:, at : at + SLICE], spelt))[1]
-            bit = bits[at : at + SLICE]
-            total += np.bincount(owner[at : at + SLICE], np.log10(np.where(bit == 1, p, 1 - p)), owners)
+            logits, gate = self.inputs(slots[:, at : at + SLICE], spelt)
+            mixed = sum(self.fine[k][gate] * logits[k] for k in range(CONTEXTS))
+            step = np.rint(np.clip(mixed, -12 * FINE, 12 * FINE)).astype(np.int64) + 12 * FINE
+            entry = (gate * (24 * FINE + 1) + step) * 2 + bits[at : at + SLICE]
+            total += np.bincount(owner[at : at + SLICE], self.outcome[entry], owners)
         return total
 
 
-def _slices(texts: pa.Array, limit: int = 400_000) -> Iterator[tuple[int, list[bytes]]]:
+def _slices(texts: pa.Array, limit: int = PART) -> Iterator[tuple[int, list[bytes]]]:
     """Neighbouring texts of together about ``limit`` bytes, with the number of the first."""
     held, size, first = [], 0, 0
     for i, text in enumerate(texts):
@@ -185,15 +224,24 @@ def _counted(rows: DataFrame, decide, parts: int = 64) -> DataFrame:
     width = CONTEXTS * SLOTS // parts
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, any_row = np.zeros((2, CONTEXTS * SLOTS), dtype=np.float32), False
+        counts = np.zeros((2, CONTEXTS * SLOTS), dtype=np.int64)
+        held, size = [], 0
+
+        def pour() -> None:
+            counts.reshape(-1)[:] += np.bincount(np.concatenate(held), minlength=counts.size)
+
         for batch in batches:
             for _, texts in _slices(batch.column(0)):
                 slots, bits, _ = decide(texts)
-                any_row = True
-                for bit in (0, 1):
-                    counts[bit] += np.bincount(slots[:, bits == bit].ravel(), minlength=CONTEXTS * SLOTS)
-        if any_row:
-            cut = [[c[k * width : (k + 1) * width].tobytes() for k in range(parts)] for c in counts]
+                held.append((slots + bits * np.int64(CONTEXTS * SLOTS)).ravel())
+                size += len(held[-1])
+                if size > HELD:
+                    pour()
+                    held, size = [], 0
+        if held:
+            pour()
+        if counts.any():
+            cut = [[c[k * width : (k + 1) * width].astype(np.float32).tobytes() for k in range(parts)] for c in counts]
             for k in range(parts):
                 yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([cut[0][k]]), pa.array([cut[1][k]])], ["part", "zeros", "ones"])
 
@@ -243,9 +291,13 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     def of_texts(part: list[bytes]):
         return coder.decisions(np.concatenate([coder.tokens(t)[0] for t in part]))
 
-    taught = _counted(rows.where("learnt").select("text"), of_texts)
+    def in_context(part: list[bytes]):
+        slots, *rest = of_texts(part)
+        return slots[1:], *rest
+
+    taught = _counted(rows.where("learnt").select("text"), in_context)
     spelt = _counted(counts.where("n > 0").select(F.col("word").cast("binary")), coder.spelling)
-    table = np.zeros((2, CONTEXTS * SLOTS), dtype=np.float32)
+    table = coder.alone_counts()
     for part in taught.unionByName(spelt).toLocalIterator():
         for bit, found in enumerate((part.zeros, part.ones)):
             values = np.frombuffer(found, dtype=np.float32)
