@@ -156,11 +156,12 @@ class Mixer:
     def inputs(self, slots: np.ndarray, spelt: bool, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The predictors' logits and the gate; ``own`` bits are first taken out of the counts that hold them."""
         if own is None:
-            logits, seen = self.logits[slots], self.seen[slots]
+            logits, seen = self.logits.take(slots), self.seen.take(slots[1:])
         else:
             zero, one = self.counts[0][slots], self.counts[1][slots]
             logits, seen = self._read(np.maximum(zero - (own == 0), 0), np.maximum(one - (own == 1), 0))
-        return logits, seen[1].astype(np.int64) * 8 + seen[2] + 64 * spelt
+            seen = seen[1:]
+        return logits, seen[0].astype(np.int64) * 8 + seen[1] + 64 * spelt
 
     def probability(self, logits: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """P(1) before and after refining, and the entry of the refining table."""
@@ -201,10 +202,10 @@ class Mixer:
         total = np.zeros(owners)
         for at in range(0, len(bits), SLICE):
             logits, gate = self.inputs(slots[:, at : at + SLICE], spelt)
-            mixed = sum(self.fine[k][gate] * logits[k] for k in range(CONTEXTS))
+            mixed = sum(self.fine[k].take(gate) * logits[k] for k in range(CONTEXTS))
             step = np.rint(np.clip(mixed, -12 * FINE, 12 * FINE)).astype(np.int64) + 12 * FINE
             entry = (gate * (24 * FINE + 1) + step) * 2 + bits[at : at + SLICE]
-            total += np.bincount(owner[at : at + SLICE], self.outcome[entry], owners)
+            total += np.bincount(owner[at : at + SLICE], self.outcome.take(entry), owners)
         return total
 
 
