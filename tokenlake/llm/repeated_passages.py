@@ -6,7 +6,8 @@ its anchor, equal windows have equal anchors, and neighbouring windows mostly sh
 seven words, are counted over the whole corpus; windows whose anchor occurs once cannot occur twice. The others are
 put in order, all but the first of equal ones are marked, and marked windows merge into maximal removal intervals.
 
-The texts are shuffled once, by document; all three readings of them use that one exchange.
+Anchors are counted first and kept as a table. Then the texts are shuffled once, by document; all three readings of
+them use that one exchange.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenlake.llm.words import free_name
+from tokenlake.workspace import checkpoint_root
 
 WINDOW = 20
 ANCHOR = 8
@@ -84,8 +86,10 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     Repeated rows are one document, which comes back as often as it came; different texts under one key are
     ordered by a hash. If ``docs`` has a column of one of the new names, the new one gets an underscore.
     """
+    checkpoint_root(docs.sparkSession)
+    keyed = docs.withColumn("_key", F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63)))).withColumn("_tie", F.hash(text).bitwiseAND(0xFFFF))
     # All three readings take every column, so that they can share one exchange.
-    spread = docs.withColumn("_key", F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63)))).withColumn("_tie", F.hash(text).bitwiseAND(0xFFFF)).repartition("_key", "_tie")
+    spread = keyed.repartition("_key", "_tie")
 
     def anchors(body: bytes):
         hashes = _hashed(body)
@@ -102,12 +106,14 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
         starts = np.flatnonzero(common | np.isin(at, shared))
         return _rolled(hashes, window)[starts].view(np.int64), starts.astype(np.int32), common[starts]
 
-    found = spread.mapInArrow(_per_document(anchors, text, ["gram", "at"]), "key long, tie int, gram long, at int")
-    twice = found.groupBy("gram").count().where("count > 1")
+    def anchored(rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(_per_document(anchors, text, ["gram", "at"]), "key long, tie int, gram long, at int")
+
+    twice = anchored(keyed.select("_key", "_tie", text)).groupBy("gram").count().where("count > 1").checkpoint()
     # The rows of the commonest anchors get their count by broadcast and a random key instead, which spreads them. Any
     # other anchor has less than one row in ``BROADCAST``.
     often = twice.orderBy(F.desc("count"), "gram").limit(BROADCAST).select("gram", F.col("count").alias("often"))
-    placed = found.join(F.broadcast(often), "gram", "left").withColumn("place", F.when(F.col("often").isNull(), F.col("gram")).otherwise(F.xxhash64("key", "tie", "at")))
+    placed = anchored(spread).join(F.broadcast(often), "gram", "left").withColumn("place", F.when(F.col("often").isNull(), F.col("gram")).otherwise(F.xxhash64("key", "tie", "at")))
     counted = placed.join(twice.withColumnRenamed("gram", "place"), "place", "left").withColumn("count", F.coalesce("often", "count")).where("count is not null")
     at = F.when(F.col("count") > COMMON, -1 - F.col("at")).otherwise(F.col("at"))
     shared = counted.groupBy(F.col("key").alias("_key"), F.col("tie").alias("_tie")).agg(F.collect_set(at).alias("_shared"))
