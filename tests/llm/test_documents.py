@@ -119,6 +119,21 @@ def test_quality_rules_refuse_what_trusted_texts_lack(spark):
     assert {r.doc_id for r in drawn if r.kept} == set(range(150))
 
 
+def test_quality_rules_refuse_common_words_said_several_times(spark):
+    rng = random.Random(6)
+
+    def prose():
+        at = rng.randrange(300)
+        return " ".join(f"w{(at := (at + rng.choice([1, 7])) % 300)}" for _ in range(60))
+
+    good = [(i, prose()) for i in range(200)]
+    stutter = [(i + 200, " ".join(f"w{w}" for w in rng.sample(range(300), 10) for _ in range(6))) for i in range(50)]
+    docs = spark.createDataFrame(good + stutter, "doc_id long, text string")
+    rows = quality_rules(docs, docs.where("doc_id < 100").select("doc_id")).select("doc_id", "quality.kept", "quality.base_failed").collect()
+    assert not any(r.base_failed for r in rows)
+    assert {r.doc_id for r in rows if r.kept} == set(range(200))
+
+
 def test_resampling_draws_the_share(docs, nothing):
     rows = resample(docs, docs.where("doc_id < 30").select("doc_id"), 0.5).collect()
     assert len(rows) == docs.count() and abs(sum(r.kept for r in rows) - len(rows) / 2) <= 3

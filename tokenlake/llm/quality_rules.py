@@ -1,10 +1,11 @@
 """Rule-based quality decisions with a hashed n-gram likelihood ratio.
 
 Every text gets plain statistics (words, symbols, repeated lines and repeated
-word windows) and a score: the mean, over its words, of
-log P(word | trusted texts) / P(word | all texts), both multinomials over hash
-buckets. The n-grams are single words: pairs nearly double the work and, hashed,
-separate little more. One fixed threshold decides for every text alike.
+word windows) and a score: the mean, over its words and its pairs of neighbouring
+words, of log P(n-gram | trusted texts) / P(n-gram | all texts), both multinomials
+over hash buckets. Pairs find texts whose words are common but whose order is not,
+such as those that say every word several times. One fixed threshold decides for
+every text alike.
 
 Everything is a built-in column function. The corpus is read twice, once for
 the bucket counts and once for the decisions, and its texts are never shuffled.
@@ -15,12 +16,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokenlake.llm.words import WORD_BREAK, free_name, let, words
+from tokenlake.llm.words import free_name, let, words
 
-BUCKETS = 1 << 16
+BUCKETS = 1 << 18
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-MIN_SCORE = -0.15
+MIN_SCORE = -0.11
 PRIOR = 5
 #: Most trusted documents that the target model is fitted on; their ids are broadcast.
 MAX_TRUSTED = 50_000
@@ -30,17 +31,19 @@ def bucket(hash: Column, buckets: int) -> Column:
     return hash.bitwiseAND(F.lit(buckets - 1))
 
 
-def repeated_words(hashes: Column) -> Column:
-    """How many words lie in an 8-word window that the text holds twice or more; ``hashes`` has one hash per word.
+def doubled(hashes: Column, width: int) -> Column:
+    """Hashes of windows of twice the ``width``, from those of all windows of ``width`` words."""
+    reach = F.slice(hashes, 1, F.greatest(F.size(hashes) - width, F.lit(0)))
+    return F.transform(reach, lambda x, i: F.xxhash64(x, F.get(hashes, i + width)))
 
-    Window hashes are built by doubling: pairs, then fours, then eights. Eights are only built for a text
+
+def repeated_words(pairs: Column) -> Column:
+    """How many words lie in an 8-word window that the text holds twice or more; ``pairs`` has one hash per pair of words.
+
+    Window hashes are built by doubling: fours, then eights. Eights are only built for a text
     that repeats some four words, and sorted only if it repeats some eight.
     """
 
-    def doubled(h: Column, width: int) -> Column:
-        reach = F.slice(h, 1, F.greatest(F.size(h) - width, F.lit(0)))
-        return F.transform(reach, lambda x, i: F.xxhash64(x, F.get(h, i + width)))
-
     def repeats(h: Column) -> Column:
         return F.size(F.array_distinct(h)) < F.size(h)
 
@@ -57,14 +60,13 @@ def repeated_words(hashes: Column) -> Column:
         )
 
     eights = lambda fours: let(doubled(fours, 4), lambda h: F.when(repeats(h), covered(h)).otherwise(0))
-    fours = let(doubled(hashes, 1), lambda pairs: doubled(pairs, 2))
-    return let(fours, lambda h: F.when(repeats(h), eights(h)).otherwise(0)).cast("long")
+    return let(doubled(pairs, 2), lambda h: F.when(repeats(h), eights(h)).otherwise(0)).cast("long")
 
 
 def bucket_log_ratios(docs: DataFrame, trusted: DataFrame, text: str, key: str, buckets: int) -> list[float]:
     """log P(bucket | trusted) - log P(bucket | all) for every bucket.
 
-    The trusted model is drawn towards that of the corpus by ``PRIOR`` words in each bucket, so that words which
+    The trusted model is drawn towards that of the corpus by ``PRIOR`` n-grams in each bucket, so that those which
     the few trusted texts merely happen to lack say nothing.
 
     ``trusted`` holds the keys of trusted documents in its first column, at most ``MAX_TRUSTED`` of which
@@ -73,10 +75,10 @@ def bucket_log_ratios(docs: DataFrame, trusted: DataFrame, text: str, key: str,
     ids = trusted.select(F.col(trusted.columns[0]).alias("_id")).where("_id is not null").distinct()
     ids = ids.orderBy(F.xxhash64("_id"), "_id").limit(MAX_TRUSTED)
     rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(ids), F.col("_key") == F.col("_id"), "left")
+    ngrams = let(F.transform(words(F.col("_text")), lambda w: F.xxhash64(w)), lambda h: F.concat(h, doubled(h, 1)))
     counts = (
-        rows.select(F.col("_id").isNotNull().cast("int").alias("good"), F.explode(F.split("_text", WORD_BREAK)).alias("word"))
-        .where("word != ''")
-        .select("good", bucket(F.xxhash64("word"), buckets).alias("bucket"))
+        rows.select(F.col("_id").isNotNull().cast("int").alias("good"), F.explode(ngrams).alias("hash"))
+        .select("good", bucket(F.col("hash"), buckets).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("*").alias("n"), F.sum("good").alias("good"))
         .collect()
@@ -107,15 +109,15 @@ def quality_rules(
     t = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(t, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
 
-    def measured(plain: Column, hashed: Column) -> Column:
-        ratios = F.aggregate(hashed, F.lit(0.0), lambda s, h: s + F.get(table, bucket(h, buckets)))
+    def measured(plain: Column, hashed: Column, pairs: Column) -> Column:
+        ratios = F.aggregate(F.concat(hashed, pairs), F.lit(0.0), lambda s, h: s + F.get(table, bucket(h, buckets)))
         return F.struct(
             F.size(hashed).cast("long").alias("n_words"),
             F.length(F.array_join(plain, "")).cast("long").alias("word_chars"),
             F.regexp_count(t, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
             let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-            repeated_words(hashed).alias("n_repeat_words"),
-            F.when(F.size(hashed) > 0, ratios / F.size(hashed)).otherwise(0.0).alias("score"),
+            repeated_words(pairs).alias("n_repeat_words"),
+            F.when(F.size(hashed) > 0, ratios / (F.size(hashed) + F.size(pairs))).otherwise(0.0).alias("score"),
         )
 
     def decided(m: Column) -> Column:
@@ -123,5 +125,5 @@ def quality_rules(
         fields = [m[f].alias(f) for f in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
         return F.struct(*fields, failed.alias("base_failed"), m["score"].alias("score"), (~failed & (m["score"] >= min_score)).alias("kept"))
 
-    found = let(words(F.col(text)), lambda plain: let(F.transform(plain, lambda w: F.xxhash64(w)), lambda hashed: measured(plain, hashed)))
+    found = let(words(F.col(text)), lambda plain: let(F.transform(plain, lambda w: F.xxhash64(w)), lambda hashed: let(doubled(hashed, 1), lambda pairs: measured(plain, hashed, pairs))))
     return docs.withColumn(free_name(docs, "quality"), let(found, decided))
