@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tokenlake.llm.context_mixing import Coder, Mixer, score_texts
+from tokenlake.llm.context_mixing import Coder, Mixer, learn_weights, score_texts
 from tokenlake.llm.importance import resample
 from tokenlake.llm.mixing import exponent_for, mix_sources, passes, tempered
 from tokenlake.llm.neighbours import with_next
@@ -17,6 +17,7 @@ from tokenlake.llm.repeated_passages import remove_repeated_passages
 from tokenlake.llm.sharding import pack, shard_documents
 from tokenlake.llm.simhash import close_pairs, near_duplicates, simhash
 from tokenlake.llm.sketches import containment, sketch
+from tokenlake.workspace import checkpoint_root
 
 FORM = "doc_id long, text string, source string, _words string, quality string"
 
@@ -215,3 +216,27 @@ def test_next_token_probabilities_sum_to_one():
         total += 10 ** mixer.score(slots, bits, token, 3, False)[2]
     assert total == pytest.approx(1)
 
+
+def test_weights_are_learnt_from_every_text(spark):
+    coder = Coder([(f"w{i}", 50 - i) for i in range(30)], escaped=20, texts=10)
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(32)}" for _ in range(20)).encode() for _ in range(1500)]
+    mixer = Mixer(np.zeros((2, 3 << 19), dtype=np.float32))
+    before = mixer.weights.copy()
+    frame = lambda rows: spark.createDataFrame([(bytearray(r),) for r in rows], "text binary").repartition(3)
+    checkpoint_root(spark)
+    seen = learn_weights(mixer, coder, frame(texts), frame([b"w1", b"w30", b"w31"]), 31_500, 3)
+    decisions = sum(len(coder.decisions(coder.tokens(t)[0])[1]) for t in texts)
+    assert seen == decisions + 8 * len("w30 w31 ")
+    assert np.isfinite(mixer.weights).all() and mixer.weights.shape == before.shape
+
+
+def test_lessons_count_by_the_decisions_they_have_seen():
+    mixer = Mixer(np.zeros((2, 3 << 19), dtype=np.float32))
+    kept = mixer.weights[1].copy()
+    seen = np.zeros((2, 128, 33))
+    seen[0, 0, 5], seen[1, 0, 5] = 30, 10
+    lessons = [(seen[k], np.full((128, 3), w), np.full((128, 33), r)) for k, (w, r) in enumerate([(1.0, 0.2), (2.0, 0.6)])]
+    assert mixer.average(lessons) == 40
+    assert mixer.weights[0] == pytest.approx([1.25] * 3) and mixer.refined[0, 5] == pytest.approx(0.3)
+    assert (mixer.weights[1] == kept).all()

@@ -8,13 +8,15 @@ one the word before (or five bytes). Their tables are hashed and of fixed size.
 
 The predictions are combined in the logistic domain by weights that a gate selects by how much the contexts have seen,
 learnt online, and the outcome is refined by a table that adapts to how often such outcomes came true. Escaped words that
-training has seen share the probability of the escape in proportion to their counts. The counts of all words and
-decisions cover every training text; only the weights, a few hundred numbers, are learnt from ``SAMPLE`` texts.
+training has seen share the probability of the escape in proportion to their counts. Counts, weights and the refining
+table all come from every training text: each task learns online from its own texts, and what the tasks have learnt is
+averaged by how many decisions each has seen.
 """
 
+import copy
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -33,8 +35,9 @@ LEAST_COUNT = 3
 MARKERS = 256
 SLOTS = 1 << 19  # the hash keeps 19 bits
 CONTEXTS = 3
-#: The training texts that the weights are learnt from.
-SAMPLE = 500
+#: Tokens, and different words, that a task learns weights from at least, if there are as many: short passes learn little.
+LESSON = 2_000_000
+SPELLING_LESSON = 200_000
 #: Bytes of text, and decisions, that are worked on at once; their arrays stay in the processor's cache.
 PART = 30_000
 SLICE = 60_000
@@ -170,8 +173,17 @@ class Mixer:
         first = 1 / (1 + np.exp(-mixed))
         return first, (first + self.refined[gate, step]) / 2, step
 
-    def learn(self, slots: np.ndarray, bits: np.ndarray, spelt: bool, batch: int = 4096) -> None:
-        """One online pass: after every batch the weights and the refining table move towards what came true."""
+    def learn(self, slots: np.ndarray, bits: np.ndarray, spelt: bool) -> None:
+        """One online pass, after which the mixer can score."""
+        self.adapt(slots, bits, spelt)
+        self._tabulate()
+
+    def adapt(self, slots: np.ndarray, bits: np.ndarray, spelt: bool, batch: int = 4096) -> np.ndarray:
+        """After every batch the weights and the refining table move towards what came true.
+
+        Returns how many decisions every entry of the refining table has seen.
+        """
+        seen = np.zeros(GATES * STEPS)
         for at in range(0, len(bits), batch):
             bit = bits[at : at + batch]
             logits, gate = self.inputs(slots[:, at : at + batch], spelt, bit)
@@ -182,7 +194,25 @@ class Mixer:
             entry = gate * STEPS + step
             n, ones = np.bincount(entry, minlength=GATES * STEPS), np.bincount(entry, bit, GATES * STEPS)
             self.refined += ((ones - n * self.refined.ravel()) / (n + 200)).reshape(self.refined.shape)
+            seen += n
+        return seen
+
+    def average(self, lessons: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> float:
+        """Take the mean of weights and refining tables, weighted by the decisions that each entry has seen.
+
+        A lesson is (seen, weights, refined). What no lesson has seen stays as it is. Returns the number of decisions.
+        """
+        total, weights, refined = np.zeros((GATES, STEPS)), np.zeros_like(self.weights), np.zeros_like(self.refined)
+        for seen, w, r in lessons:
+            seen = seen.reshape(GATES, STEPS)
+            total += seen
+            weights += w.reshape(weights.shape) * seen.sum(axis=1, keepdims=True)
+            refined += r.reshape(refined.shape) * seen
+        gates = total.sum(axis=1, keepdims=True)
+        self.weights = np.where(gates > 0, weights / np.maximum(gates, 1), self.weights)
+        self.refined = np.where(total > 0, refined / np.maximum(total, 1), self.refined)
         self._tabulate()
+        return total.sum()
 
     def _tabulate(self) -> None:
         """Write log10 of the probability of both bits for every gate and step of the mixed logit, to score with."""
@@ -254,6 +284,37 @@ def _counted(rows: DataFrame, decide, parts: int = 64) -> DataFrame:
     return rows.mapInArrow(count, form).groupBy("part").applyInPandas(add, form)
 
 
+def learn_weights(mixer: Mixer, coder: Coder, texts: DataFrame, words: DataFrame, tokens: int, kinds: int) -> float:
+    """Teach the mixer all ``texts`` and the spelling of all ``words`` without a code; returns the number of decisions.
+
+    Both frames have one binary column. ``tokens`` and ``kinds`` are about how many tokens and words they hold.
+    """
+
+    def lesson(spelt: bool):
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, seen = copy.copy(mixer), np.zeros(GATES * STEPS)
+            own.weights, own.refined = mixer.weights.copy(), mixer.refined.copy()
+            for batch in batches:
+                for _, part in _slices(batch.column(0)):
+                    if spelt:
+                        part = [w for w in part if w not in coder.ids]
+                        found = coder.spelling(part) if part else None
+                    else:
+                        found = coder.decisions(np.concatenate([coder.tokens(t)[0] for t in part]))
+                    if found:
+                        seen += own.adapt(*found[:2], spelt)
+            if seen.any():
+                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()]) for x in (seen, own.weights, own.refined)], ["seen", "weights", "refined"])
+
+        return learn
+
+    form = "seen binary, weights binary, refined binary"
+    taught = texts.coalesce(max(1, tokens // LESSON)).mapInArrow(lesson(False), form)
+    spelt = words.coalesce(max(1, kinds // SPELLING_LESSON)).mapInArrow(lesson(True), form)
+    lessons = taught.unionByName(spelt).checkpoint()  # all tasks learn at once; an iterator alone would run them in turn
+    return mixer.average([np.frombuffer(x) for x in row] for row in lessons.toLocalIterator())
+
+
 def _frequent(counts: DataFrame) -> list[tuple[str, int]]:
     """The words above the least count, in steps of an eighth of its logarithm, that at most ``VOCABULARY`` words reach."""
     step = F.floor(F.log2("n") * 8)
@@ -304,12 +365,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
             values = np.frombuffer(found, dtype=np.float32)
             table[bit][part.part * len(values) : (part.part + 1) * len(values)] += values
     mixer = Mixer(table)
-    some = [bytes(r.text or b"") for r in rows.where("learnt").orderBy(F.xxhash64("row"), "row").select("text").limit(SAMPLE).collect()]
-    for _, part in _slices(pa.array(some, pa.binary())):
-        mixer.learn(*of_texts(part)[:2], False)
-        if rare := sorted({w for t in part for w in coder.tokens(t)[1]}):
-            mixer.learn(*coder.spelling(rare)[:2], True)
-
+    learn_weights(mixer, coder, rows.where("learnt").select("text"), counts.where("n > 0").select(F.col("word").cast("binary")), tokens, kinds)
     mixer.counts = None  # the tasks that score don't need them
     # Of the probability of an escape, words not seen in training get as much as words seen once have (Good-Turing).
     alone = sum(c == 1 for _, c in vocabulary)
