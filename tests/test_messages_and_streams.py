@@ -83,3 +83,18 @@ def test_message_transfers_deduplicate_resends(spark, sf0001):
     assert keys.count() == keys.distinct().count()
     parsed = MS.message_transfer_rows(PMS.parse_messages(spark, sf0001))
     assert parsed.select("chain_id", "tx_hash", "log_index").distinct().count() == keys.count()
+
+
+def test_times_in_other_units_do_not_stop_the_stream(spark):
+    # Payloads made up for the test: the same transfer with its time in seconds, milliseconds and nanoseconds.
+    folder = run_folder(spark, "test-units")
+    text = '{{"txHash":"h{0}","chainId":1,"tokenAddress":"0x0","blockNumber":1,"timestamp":{1},"from":"a","to":"","value":"1.0"}}'
+    times = [1_746_000_000, 1_746_000_000_000, 1_746_000_000_000_000_000]
+    for _ in range(2):  # the second landing finds every key stored
+        _messages(spark, [text.format(i, ts) for i, ts in enumerate(times)]).write.mode("append").parquet(f"{folder}/landed")
+        stream = SS.topic_stream(spark, f"{folder}/landed", ["token"])
+        query = SJ.message_transfers_query(spark, stream, f"{folder}/transfers", f"{folder}/quarantine", f"{folder}/checkpoint")
+        drain(query.trigger(availableNow=True).start())
+    stored = spark.read.schema(SJ.MESSAGE_TRANSFER_SCHEMA).parquet(f"{folder}/transfers")
+    found = stored.select("ts", F.year("day").alias("year")).orderBy("ts").collect()
+    assert [tuple(r) for r in found] == [(times[0], 2025), (times[1], 57298), (times[2], None)]

@@ -74,7 +74,7 @@ def test_asof_price_shuffles_without_a_hot_key_and_equals_brute_force(spark):
 def test_keyed_append_reads_only_touched_partitions(spark, tmp_path):
     import datetime
 
-    from tokenlake.operators.storage import _touched, append_new_keys, read_stored
+    from tokenlake.operators.storage import append_new_keys, read_stored, touched_partitions
 
     frame = lambda *rows: spark.createDataFrame([(c, k, datetime.date(2025, 1, d)) for c, k, d in rows], "chain_id long, k string, day date")
     path, batch = str(tmp_path / "t"), frame((1, "a", 5), (1, "b", 5))
@@ -82,5 +82,5 @@ def test_keyed_append_reads_only_touched_partitions(spark, tmp_path):
         append_new_keys(spark, rows, path, ["chain_id", "k"], batch.schema, ["chain_id", "day"])
     stored = read_stored(spark, path, batch.schema)
     assert sorted((r.chain_id, r.k, r.day.day) for r in stored.collect()) == [(1, "a", 5), (1, "b", 5), (1, "z", 20), (2, "a", 5)]
-    plan = _touched(stored, batch, ["chain_id", "day"])._jdf.queryExecution().executedPlan().toString()
+    plan = touched_partitions(stored, batch, ["chain_id", "day"])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: []" not in plan and "PartitionFilters" in plan

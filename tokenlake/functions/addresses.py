@@ -16,5 +16,5 @@ def topic_address(topics: str, index: int) -> Column:
 
 
 def utc_day(ts_col: str) -> Column:
-    """UTC calendar date of epoch seconds, independent of the session time zone."""
-    return F.expr(f"date_from_unix_date(cast(floor({ts_col} / 86400) AS int))")
+    """UTC calendar date of epoch seconds, independent of the session time zone; null beyond the range of dates."""
+    return F.expr(f"date_from_unix_date(try_cast(floor({ts_col} / 86400) AS int))")

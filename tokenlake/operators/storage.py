@@ -75,8 +75,11 @@ def touched_partitions(stored: DataFrame, df: DataFrame, partition_by: list[str]
     """
     for name in partition_by:
         if dict(df.dtypes)[name] == "date":
-            first, last = df.agg(F.date_sub(F.min(name), 1), F.date_add(F.max(name), 1)).first()
-            stored = stored.filter(F.col(name).between(F.lit(first), F.lit(last)))
+            # Day numbers, since a date beyond the year 9999 has no Python value.
+            first, last = df.agg(F.min(F.unix_date(name)), F.max(F.unix_date(name))).first()
+            bounds = (F.date_from_unix_date(F.lit(day).cast("int")) for day in (first, last))
+            between = F.col(name).between(F.date_sub(next(bounds), 1), F.date_add(next(bounds), 1))
+            stored = stored.filter(between | F.col(name).isNull())
         else:
             stored = stored.filter(F.col(name).isin([r[0] for r in df.select(name).distinct().collect()]))
     return stored
