@@ -2,10 +2,12 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokenlake.llm.bit_planes import cluster
 from tokenlake.llm.context_mixing import score_texts
+from tokenlake.llm.credentials import PATTERNS, find_credentials
 from tokenlake.llm.importance import resample
 from tokenlake.llm.mixing import mix_sources
 from tokenlake.llm.neighbours import with_next
@@ -15,6 +17,7 @@ from tokenlake.llm.repeated_passages import remove_repeated_passages
 from tokenlake.llm.sharding import shard_documents
 from tokenlake.llm.simhash import near_duplicates
 from tokenlake.llm.sketches import as_text, containment, sketch
+from tokenlake.llm.whitening import whiten
 from tokenlake.llm.words import words
 
 
@@ -106,3 +109,29 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = encode_documents(table(spark, tables_dir, "documents").select("doc_id", "text"), pieces)
     decoded = decode_documents(docs, pieces)
     return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four directions in which the different embeddings vary most."""
+    return whiten(table(spark, tables_dir, "embeddings"), components=4)
+
+
+def document_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The credentials in every document: how many of each pattern, and where they and those of learnt formats are."""
+    found = find_credentials(table(spark, tables_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
+    return found.select(
+        "doc_id", *counts, F.sha2(listed(of(*PATTERNS)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    )
+
+
+def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding after five rounds around 40 centroids, and how tight the clusters are."""
+    return cluster(table(spark, tables_dir, "embeddings"), clusters=40, rounds=5)
