@@ -13,8 +13,9 @@ from tokenlake.operators.cursor_log import CursorLog
 from tokenlake.operators.storage import read_stored
 from tokenlake.plans import cursors as PC
 from tokenlake.plans import jobs as J
-from tokenlake.plans.context import Landed
+from tokenlake.plans.context import VALUED_COLUMNS, Landed
 from tokenlake.streaming import jobs as SJ
+from tokenlake.streaming import ledger as SL
 from tokenlake.workspace import run_folder
 
 T0 = datetime.datetime(2025, 5, 1)
@@ -171,31 +172,66 @@ def test_transfer_stream_continues_and_retries_late_receipts(spark, chain):
     L = Landed(spark, chain)
 
     def outcome():
-        table = read_stored(spark, f"{folder}/transfers", J.CRAWL_SCHEMA)
         messages = spark.read.schema(schemas.TOPIC_MESSAGES).parquet(f"{folder}/topic")
-        rejects = read_stored(spark, f"{folder}/state/amount_rejects", schemas.AMOUNT_REJECTS)
+        refused = read_stored(spark, f"{folder}/state/quarantine", schemas.REFUSED_ITEMS)
         cursor = C.current_cursors(CursorLog(spark, L.tables.sync_cursors, f"{folder}/cursor_log").read())
-        return rows(table), rows(messages.select(F.col("value").cast("string"))), rows(rejects), rows(cursor.select("position"))
+        return (
+            rows(SL.stored_transfers(spark, folder)), rows(messages.select(F.col("value").cast("string"))), rows(refused),
+            rows(cursor.select("position")),
+        )
 
-    SJ.transfer_stream_run(spark, chain, folder)
-    table, messages, rejects, cursor = outcome()
-    assert len(table) == len(messages) == 6 and cursor == [(13,)] and len(rejects) == 1
+    SL.ledger_run(spark, chain, folder)
+    table, messages, refused, cursor = outcome()
+    assert len(table) == len(messages) == 6 and cursor == [(13,)] and len(refused) == 1
 
     land(spark, chain, chain_blocks=[block(11, tx(11), at=T0 + datetime.timedelta(hours=1)), block(15)])
-    SJ.transfer_stream_run(spark, chain, folder, max_files_per_trigger=1)
-    assert outcome() == (table, messages, rejects, cursor)  # a block landed again gives no second message
+    SL.ledger_run(spark, chain, folder, max_files_per_trigger=1)
+    assert outcome() == (table, messages, refused, cursor)  # a block landed again gives no second message
 
     land(spark, chain, tx_receipts=[receipt(13)])
-    SJ.transfer_stream_run(spark, chain, folder)
+    SL.ledger_run(spark, chain, folder)
     done = outcome()
     batch = J.crawl_transfers(Landed(spark, chain).blocks, Landed(spark, chain).receipts, L.registry)
     assert done[0] == rows(batch) and len(done[1]) == 7 and done[3] == [(16,)]
 
     drop_last_commit(f"{folder}/state/checkpoint")
-    SJ.transfer_stream_run(spark, chain, folder)
+    SL.ledger_run(spark, chain, folder)
     assert outcome() == done
 
 
+def test_ledger_follows_newer_copies_late_receipts_and_late_prices(spark, chain):
+    """However the landings are cut up, the table equals the batch result after each of them."""
+    later = lambda hours: T0 + datetime.timedelta(hours=hours)
+    start = 1_746_000_000
+    land(spark, chain, market_charts=[])
+    folder = run_folder(spark, "test-ledger")
+    steps = [
+        {},
+        # Transaction 11 moves on to block 12, whose own one is gone; the receipt says so later.
+        {"chain_blocks": [block(12, tx(11), tx(16, "0x9"), at=later(1))]},
+        {"chain_blocks": [block(11, at=later(2))], "tx_receipts": [receipt(16, 12)], "market_charts": [chart("a", 0, 5, (start + 11, 2.0))]},
+        # An earlier price, and a newer receipt without the log.
+        {"market_charts": [chart("a", 5, 9, (start - 500, 3.0))], "tx_receipts": [receipt(13), (*receipt(11, 12)[:9], [], later(3))]},
+    ]
+    sizes = []
+    for step in steps:
+        land(spark, chain, **step)
+        SL.ledger_run(spark, chain, folder, valued=True)
+        want = Landed(spark, chain).valued_transfers
+        assert rows(SL.stored_transfers(spark, folder, valued=True)) == rows(want.select(*VALUED_COLUMNS))
+        sizes.append(want.count())
+    assert sizes == [6, 7, 6, 6]
+
+    messages = spark.read.schema(schemas.TOPIC_MESSAGES).parquet(f"{folder}/topic").select(F.col("value").cast("string")).collect()
+    gone = [m.value for m in messages if '"withdrawn"' in m.value]
+    assert '{"txHash":"0xt12","logIndex":12,"chainId":1,"change":"withdrawn"}' in gone
+    before = len(messages), SL.stored_table(spark, f"{folder}/transfers", True).files()
+    drop_last_commit(f"{folder}/state/checkpoint")
+    SL.ledger_run(spark, chain, folder, valued=True)
+    again = spark.read.schema(schemas.TOPIC_MESSAGES).parquet(f"{folder}/topic").count()
+    assert (again, SL.stored_table(spark, f"{folder}/transfers", True).files()) == before
+
+
 def test_archive_starts_after_the_messages_present(spark):
     folder = run_folder(spark, "test-archive")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenlake.functions.addresses import utc_day
-from tokenlake.functions.messages import CORRUPT, encode_transfer, flat_columns, parse_transfer, payload_text
+from tokenlake.functions.messages import CORRUPT, encode_change, encode_transfer, flat_columns, parse_transfer, payload_text
 from tokenlake.operators.sequences import with_next
 
 TRANSFER_TOPIC = "token"
@@ -84,10 +84,10 @@ def encode_messages(transfers: DataFrame) -> DataFrame:
     return transfers.select("chain_id", "tx_hash", "log_index", encode_transfer().alias("message"))
 
 
-def to_records(transfers: DataFrame, topic: str) -> DataFrame:
-    """Unkeyed broker records (key, value, topic) of transfer rows."""
-    return transfers.select(
-        F.lit(None).cast("binary").alias("key"), F.encode(encode_transfer(), "UTF-8").alias("value"),
+def to_records(changes: DataFrame, topic: str) -> DataFrame:
+    """Unkeyed broker records (key, value, topic) of changed transfers."""
+    return changes.select(
+        F.lit(None).cast("binary").alias("key"), F.encode(encode_change(), "UTF-8").alias("value"),
         F.lit(topic).alias("topic"),
     )
 

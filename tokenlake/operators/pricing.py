@@ -45,18 +45,25 @@ def price_intervals(prices: DataFrame, bucket_seconds: int = DAY) -> DataFrame:
     )
 
 
+def write_intervals(prices: DataFrame, path: str, bucket_seconds: int = DAY) -> DataFrame:
+    """``price_intervals`` as a table at ``path``, so that Spark knows its size when it picks a join."""
+    price_intervals(prices, bucket_seconds).write.parquet(path)
+    return prices.sparkSession.read.parquet(path)
+
+
 def asof_price(rows: DataFrame, prices: DataFrame, ts_col: str = "ts", bucket_seconds: int = DAY) -> DataFrame:
-    """``rows`` (with asset_id and ``ts_col``) plus ``price`` and ``price_ts``.
+    """``rows`` (with asset_id and ``ts_col``) plus ``price`` and ``price_ts``, by intervals written for this join alone."""
+    path = f"{run_folder(rows.sparkSession, 'price-intervals')}/table"
+    return price_within(rows, write_intervals(prices, path, bucket_seconds), ts_col, bucket_seconds)
 
-    Rows with a null asset_id get null price and price_ts. The intervals between prices are written once, so
-    that Spark knows their size when it picks the join. Rows after an asset's last price take it from a table of one
+
+def price_within(rows: DataFrame, intervals: DataFrame, ts_col: str = "ts", bucket_seconds: int = DAY) -> DataFrame:
+    """``rows`` plus ``price`` and ``price_ts`` from a stored table of ``price_intervals``.
+
+    Rows with a null asset_id get null price and price_ts. Rows after an asset's last price take it from a table of one
     row for each asset; they and rows without an asset are spread evenly, should the join shuffle.
     """
-    spark = rows.sparkSession
-    path = f"{run_folder(spark, 'price-intervals')}/table"
-    price_intervals(prices, bucket_seconds).write.parquet(path)
-    iv = spark.read.parquet(path)
-    last = iv.filter("next_ts IS NULL").select("asset_id", F.col("p_ts").alias("_l_ts"), F.col("price").alias("_l_price"))
+    last = intervals.filter("next_ts IS NULL").select("asset_id", F.col("p_ts").alias("_l_ts"), F.col("price").alias("_l_price"))
     spread = F.concat(F.lit("\n"), F.pmod(F.hash(*[c for c, t in rows.dtypes if t in ("string", "bigint", "int")]), F.lit(10_000)))
     late = F.coalesce(F.col(ts_col) >= F.col("_l_ts"), F.lit(False))
     keyed = rows.join(F.broadcast(last), "asset_id", "left").withColumn("_late", late)
@@ -64,7 +71,7 @@ def asof_price(rows: DataFrame, prices: DataFrame, ts_col: str = "ts", bucket_se
         "_asset": F.when(F.col("_late") | F.col("asset_id").isNull(), spread).otherwise(F.col("asset_id")),
         "_bucket": F.floor(F.col(ts_col) / F.lit(bucket_seconds)).cast("long"),
     })
-    closed = iv.filter("next_ts IS NOT NULL").select(
+    closed = intervals.filter("next_ts IS NOT NULL").select(
         F.col("asset_id").alias("_asset"), F.col("bucket").alias("_bucket"), "p_ts", "next_ts", F.col("price").alias("_p_price")
     )
     inside = (keyed[ts_col] >= closed["p_ts"]) & (keyed[ts_col] < closed["next_ts"])

@@ -85,6 +85,14 @@ def touched_partitions(stored: DataFrame, df: DataFrame, partition_by: list[str]
     return stored
 
 
+def append_missing_copies(spark: SparkSession, df: DataFrame, path: str, schema: StructType) -> None:
+    """Append what ``path`` lacks of ``df``, which has no key: rows that look alike are kept as often as ``df`` has them."""
+    df = df.select(*schema.fieldNames())
+    if path_exists(spark, path):
+        df = df.exceptAll(read_stored(spark, path, schema))
+    df.write.mode("append").parquet(path)
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 

@@ -143,9 +143,11 @@ def transfer_log_filter(logs: DataFrame) -> DataFrame:
     ``get`` is used instead of ``[]`` so an empty topics list is a miss, not
     an error, whatever order the filter conjuncts run in.
     """
-    return logs.filter(
-        (F.size("topics") == 3) & (F.lower(F.expr("get(topics, 0)")) == F.lit(TRANSFER_SIGNATURE))
-    )
+    return logs.filter(_is_transfer_log(F.struct("topics")))
+
+
+def _is_transfer_log(log: F.Column) -> F.Column:
+    return (F.size(log["topics"]) == 3) & (F.lower(F.get(log["topics"], F.lit(0))) == F.lit(TRANSFER_SIGNATURE))
 
 
 def decode_addresses(transfer_logs: DataFrame) -> DataFrame:
@@ -232,6 +234,62 @@ def all_transfers(native: DataFrame, token: DataFrame) -> DataFrame:
     return native.unionByName(token, allowMissingColumns=True)
 
 
+def block_transfers(latest_blocks: DataFrame, latest_receipts: DataFrame, registry: DataFrame) -> DataFrame:
+    """The native and token transfers of blocks, in one pass over their transactions.
+
+    Gives the rows of ``native_transfers`` and ``token_transfers`` with ``is_native_row``, the block that holds the
+    transaction as ``tx_block``, and the native coin's decimals and price feed. Every transaction meets its receipt
+    once, and gives its own amount and those of the Transfer logs as candidates.
+    """
+    txs = latest_blocks.select("chain_id", F.col("block_number").alias("tx_block"), "ts", F.explode("transactions").alias("tx"))
+    logs = latest_receipts.select("chain_id", F.col("tx_hash").alias("_hash"), F.filter("logs", _is_transfer_log).alias("logs"))
+    own = F.struct(
+        F.lit(True).alias("is_native_row"), F.col("_hash").alias("tx_hash"), F.lit(None).cast("int").alias("tx_index"),
+        F.lit(None).cast("int").alias("log_index"), F.lit(ZERO_ADDRESS).alias("token_address"),
+        F.col("tx_block").alias("block_number"), F.col("tx.value_hex").alias("amount_hex"),
+        F.array("tx.from_address", F.coalesce("tx.to_address", F.lit(""))).alias("ends"),
+    )
+
+    def of_log(log: F.Column) -> F.Column:
+        ends = F.array(*[F.concat(F.lit("0x"), F.right(F.get(log["topics"], F.lit(i)), F.lit(40))) for i in (1, 2)])
+        return F.struct(
+            F.lit(False).alias("is_native_row"), log["tx_hash"].alias("tx_hash"), log["tx_index"].alias("tx_index"),
+            log["log_index"].alias("log_index"), log["address"].alias("token_address"),
+            log["block_number"].alias("block_number"), log["data"].alias("amount_hex"), ends.alias("ends"),
+        )
+
+    moves = txs.withColumn("_hash", F.col("tx.tx_hash")).join(logs, ["chain_id", "_hash"], "left").select(
+        "chain_id", "tx_block", "ts",
+        F.inline(F.concat(F.array(own), F.coalesce(F.transform("logs", of_log), F.array()))),
+    )
+    listed = F.col("native_decimals").isNotNull()
+    return (
+        moves.join(F.broadcast(native_rows(registry)), "chain_id", "left")
+        .withColumns({
+            "raw_amount": hex_to_decimal_text("amount_hex"),
+            "scale": F.when(F.col("is_native_row"), F.col("native_decimals")).otherwise(WIRE_DECIMALS),
+        })
+        .filter(F.col("raw_amount").isNotNull() & (~F.col("is_native_row") | (listed & (F.col("raw_amount") != "0"))))
+        .withColumns({
+            "token_address": F.lower("token_address"),
+            "from_address": F.lower(F.get("ends", F.lit(0))),
+            "to_address": F.lower(F.get("ends", F.lit(1))),
+            "value": scale_decimal_text("raw_amount", "scale"),
+        })
+        .select(*TRANSFER_COLUMNS, "is_native_row", "tx_block", "native_decimals", "native_asset_id")
+    )
+
+
+def with_asset(moves: DataFrame, registry: DataFrame) -> DataFrame:
+    """``block_transfers`` with the decimals and the price feed of every token, and whether it is listed."""
+    native = F.col("is_native_row")
+    return token_enrich(moves, registry).select(
+        *TRANSFER_COLUMNS, "is_native_row", "tx_block", (native | F.col("is_listed")).alias("is_listed"),
+        F.when(native, F.col("native_decimals")).otherwise(F.col("decimals")).alias("decimals"),
+        F.when(native, F.col("native_asset_id")).otherwise(F.col("asset_id")).alias("asset_id"),
+    )
+
+
 def amount_rejects(txs: DataFrame, transfer_logs: DataFrame) -> DataFrame:
     """Transactions and Transfer logs whose amount cannot be decoded."""
     tx = txs.select(

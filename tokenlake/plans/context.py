@@ -60,7 +60,8 @@ class Landed:
 
     @cached_property
     def all_transfers(self) -> DataFrame:
-        return transfers.all_transfers(self.native_transfers, self.token_transfers)
+        moves = transfers.block_transfers(self.blocks, self.receipts, self.registry)
+        return moves.select(*transfers.TRANSFER_COLUMNS)
 
     # market data
     @property
@@ -83,15 +84,8 @@ class Landed:
     @cached_property
     def transfers_with_asset(self) -> DataFrame:
         """All transfers with asset_id, decimals and a native flag."""
-        native = transfers.native_transfers(self.txs, self.registry, with_asset=True).withColumn(
-            "is_native_row", F.lit(True)
-        )
-        token = (
-            transfers.token_enrich(self.token_transfers, self.registry)
-            .drop("is_listed")
-            .withColumn("is_native_row", F.lit(False))
-        )
-        return native.unionByName(token)
+        moves = transfers.block_transfers(self.blocks, self.receipts, self.registry)
+        return transfers.with_asset(moves, self.registry).drop("is_listed", "tx_block")
 
     @cached_property
     def priced(self) -> DataFrame:

@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokenlake import schemas
 from tokenlake.operators import transfers as T
+from tokenlake.operators.refusals import refused_items
+from tokenlake.operators.storage import append_missing_copies, read_stored
 from tokenlake.plans.context import Landed
+from tokenlake.sources.tables import latest_blocks
+from tokenlake.workspace import run_folder
 
 
 def valued_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,3 +122,17 @@ def reverted_native_transfers(spark: SparkSession, tables_dir: str) -> DataFrame
         .join(reverted, ["chain_id", "tx_hash"], "left_semi")
         .select("chain_id", "tx_hash", "block_number", "value", "value_usd")
     )
+
+
+def transfer_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everything in the blocks of both providers that should have become a stored transfer but did not, and why."""
+    path = f"{run_folder(spark, 'transfer-quarantine')}/items"
+    store_refused_items(spark, tables_dir, path)
+    return read_stored(spark, path, schemas.REFUSED_ITEMS)
+
+
+def store_refused_items(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Add what the table at ``path`` lacks of the refused items, look-alikes included; the same input adds nothing again."""
+    L = Landed(spark, tables_dir)
+    blocks = latest_blocks(L.tables.chain_blocks.unionByName(L.tables.backup_blocks))
+    append_missing_copies(spark, refused_items(blocks, L.receipts, L.registry), path, schemas.REFUSED_ITEMS)

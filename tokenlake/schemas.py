@@ -212,6 +212,16 @@ AMOUNT_REJECTS = _s(
     ("reason", StringType()),
 )
 
+REFUSED_ITEMS = _s(
+    ("source", StringType()),
+    ("stage", StringType()),
+    ("reason", StringType()),
+    ("chain_id", LongType()),
+    ("tx_hash", StringType()),
+    ("log_index", IntegerType()),
+    ("raw", StringType()),
+)
+
 LANDED = {
     "networks": NETWORKS,
     "assets": ASSETS,
@@ -221,6 +231,9 @@ LANDED = {
     "market_charts": MARKET_CHARTS,
     "chain_blocks": CHAIN_BLOCKS,
     "tx_receipts": TX_RECEIPTS,
+    "later_receipts": TX_RECEIPTS,
+    "later_blocks": CHAIN_BLOCKS,
+    "backup_blocks": CHAIN_BLOCKS,
     "topic_messages": TOPIC_MESSAGES,
     "later_messages": TOPIC_MESSAGES,
 }
