@@ -222,6 +222,15 @@ REFUSED_ITEMS = _s(
     ("raw", StringType()),
 )
 
+FETCH_ANSWERS = _s(
+    ("source", StringType()),
+    ("key", StringType()),
+    ("range_from", LongType()),
+    ("range_to", LongType()),
+    ("provider", IntegerType()),
+    ("n_items", LongType()),
+)
+
 LANDED = {
     "networks": NETWORKS,
     "assets": ASSETS,
