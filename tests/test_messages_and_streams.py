@@ -45,6 +45,14 @@ def test_quarantine_reasons(spark):
     assert parsed[2] == "oops" and parsed[0] is None and parsed[1] is None and parsed[4] is None
 
 
+def test_what_counts_as_one_object(spark):
+    # Payloads made up for the test: fields named twice, nested values, and text before or after an object.
+    good = ['{"txHash":"a","txHash":"b"}', ' {"x":{"y":[1,{}]}} ', "{}", '{"value":1.5}']
+    bad = ["{}{}", "{},{}", "{} x", "[{}]", "{}]", "{}]}", "x{}", '"{}"', "null", "1", "{"]
+    parsed = {r.offset: r.corrupt_record for r in MS.parse_messages(_messages(spark, good + bad)).collect()}
+    assert [parsed[i] for i in range(len(good + bad))] == [None] * len(good) + bad
+
+
 def test_route_payloads(spark):
     df = spark.createDataFrame(
         [(None, None, "token", 0, 0, T0, 0), (None, b"", "tx", 0, 1, T0, 0), (None, b"{}", "Token", 0, 2, T0, 0)],

@@ -14,22 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tokenlake.operators.storage import path_exists, read_stored
-
-#: Rows of one partition that one task writes.
-ROWS_PER_FILE = 4_000_000
-
-
-def gathered(rows: DataFrame, partition_by: list[str]) -> DataFrame:
-    """``rows`` dealt out for writing: a partition goes to one task, a large one to several, and all tasks take part."""
-    pieces = F.ceil(F.col("count") / ROWS_PER_FILE)
-    large = rows.groupBy(*[F.col(c).alias(f"_{c}") for c in partition_by]).count().withColumn("_pieces", pieces).drop("count")
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in partition_by]
-    columns = rows.columns
-    rows = rows.join(F.broadcast(large), same).withColumn("_piece", F.pmod(F.xxhash64(*columns), F.col("_pieces")))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *partition_by, "_piece").drop("_piece", "_pieces", *[f"_{c}" for c in partition_by])
-
+from tokenlake.operators.storage import gathered, path_exists, read_stored
 
 class FileTable:
     """A table at ``path`` with the given schema, partitioned by some of its columns."""

@@ -48,8 +48,8 @@ def _is_transfer() -> F.Column:
     return ok
 
 
-def message_quarantine(messages: DataFrame) -> DataFrame:
-    """Messages that are not transfers, with 'empty', 'malformed' or 'missing_fields'."""
+def judged_messages(messages: DataFrame) -> DataFrame:
+    """Parsed messages with their ``raw`` text, and as ``reason`` why one is no transfer: 'empty', 'malformed' or 'missing_fields'."""
     parsed = messages.select(
         "topic", "partition", "offset", payload_text().alias("raw"), parse_transfer(payload_text()).alias("data")
     ).select("topic", "partition", "offset", "raw", *flat_columns("data"))
@@ -58,9 +58,16 @@ def message_quarantine(messages: DataFrame) -> DataFrame:
         .when(F.col(CORRUPT).isNotNull(), "malformed")
         .when(~_is_transfer(), "missing_fields")
     )
-    return parsed.withColumn("reason", reason).filter("reason IS NOT NULL").select(
-        "topic", "partition", "offset", "reason", "raw"
-    )
+    return parsed.withColumn("reason", reason)
+
+
+def message_quarantine(messages: DataFrame) -> DataFrame:
+    """Messages that are not transfers, with the reason."""
+    return refused_messages(judged_messages(messages))
+
+
+def refused_messages(judged: DataFrame) -> DataFrame:
+    return judged.filter("reason IS NOT NULL").select("topic", "partition", "offset", "reason", "raw")
 
 
 def message_transfer_rows(parsed: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: Rows of one partition that one task writes.
+ROWS_PER_FILE = 4_000_000
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -46,6 +49,17 @@ def new_keys(df: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
     return df.dropDuplicates(key).join(stored_keys, cond, "left_anti")
 
 
+def gathered(rows: DataFrame, partition_by: list[str]) -> DataFrame:
+    """``rows`` dealt out for writing: a partition goes to one task, a large one to several, and all tasks take part."""
+    pieces = F.ceil(F.col("count") / ROWS_PER_FILE)
+    large = rows.groupBy(*[F.col(c).alias(f"_{c}") for c in partition_by]).count().withColumn("_pieces", pieces).drop("count")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in partition_by]
+    columns = rows.columns
+    rows = rows.join(F.broadcast(large), same).withColumn("_piece", F.pmod(F.xxhash64(*columns), F.col("_pieces")))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *partition_by, "_piece").drop("_piece", "_pieces", *[f"_{c}" for c in partition_by])
+
+
 def append_new_keys(
     spark: SparkSession,
     df: DataFrame,
@@ -58,13 +72,15 @@ def append_new_keys(
     partition_by = partition_by or []
     stored = read_stored(spark, path, schema)
     df = df.select(*schema.fieldNames()).persist()
+    fresh = new_keys(df, touched_partitions(stored, df, partition_by), key)
     try:
-        fresh = new_keys(df, touched_partitions(stored, df, partition_by), key)
-        if partition_by:  # few files per partition; a large one is still split over tasks
-            fresh.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode("append").partitionBy(*partition_by).parquet(path)
+        if partition_by:
+            fresh.persist()
+            gathered(fresh, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
         else:
             fresh.write.mode("append").parquet(path)
     finally:
+        fresh.unpersist()
         df.unpersist()
 
 
