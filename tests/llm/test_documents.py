@@ -94,6 +94,13 @@ def test_passages_equal_brute_force(spark, docs, nothing):
     assert remove_repeated_passages(nothing).count() == 0
 
 
+def test_passages_keep_columns_with_clashing_names(docs):
+    clash = docs.limit(20).withColumnsRenamed({"source": "_key", "quality": "_GAPS", "doc_id": "_tie"})
+    found = remove_repeated_passages(clash, key="_tie")
+    assert found.columns[:5] == clash.columns
+    assert sorted(map(repr, found.select("_key", "_tie", "_GAPS").collect())) == sorted(map(repr, clash.select("_key", "_tie", "_GAPS").collect()))
+
+
 def test_quality_statistics_equal_brute_force(docs, nothing):
     rows = quality_rules(docs, docs.where("doc_id < 40").select("doc_id")).collect()
     assert len(rows) == docs.count() and rows[0].quality == "clash"

@@ -3,8 +3,12 @@
 Every window of 20 words gets a Rabin-Karp hash. Sending all of them through a shuffle would move more bytes than
 the texts have, so only windows that can repeat are compared: of the 8-word hashes inside a window the least one is
 its anchor, equal windows have equal anchors, and neighbouring windows mostly share theirs. Anchors, about one for
-seven words, are counted over the whole corpus; windows whose anchor occurs once cannot occur twice. The others are
-put in order, all but the first of equal ones are marked, and marked windows merge into maximal removal intervals.
+seven words, are counted over the whole corpus; windows whose anchor occurs once cannot occur twice.
+
+The windows of one anchor make a stretch of words, which has a hash of its own. A stretch that an earlier place has word
+for word repeats with all its windows. Only where an anchor has stretches that differ are the windows of their first
+copies compared one by one. All but the first of equal windows are marked, and what is marked merges into maximal
+removal intervals. Equal means that two hashes of 64 bits agree, that of the anchor and that of the stretch or window.
 
 Anchors are counted first and kept as a table. Then the texts are shuffled once, by document; all three readings of
 them use that one exchange.
@@ -24,8 +28,13 @@ from tokenlake.workspace import checkpoint_root
 
 WINDOW = 20
 ANCHOR = 8
-#: Odd multiplier of the rolling hash, which is taken modulo 2**64.
+#: Odd multiplier of the rolling hash, which is taken modulo 2**64, and its inverse.
 BASE = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+#: A place in a document is one number: its tie, and from this bit down the word.
+TIE_BIT = 44
+#: Columns that the texts carry through the work; those of the input with such a name are put aside.
+HELPERS = {"_key", "_tie", "_shared", "_whole", "_gaps"}
 #: Windows with an anchor found more often than this are compared in ``SALTS`` parts first, then part against part.
 COMMON = 10_000
 SALTS = 64
@@ -44,6 +53,14 @@ def _rolled(values: np.ndarray, width: int) -> np.ndarray:
     return left[:n] * power + right[half : half + n]
 
 
+def _stretches(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The hash of every stretch ``values[start:end]``, whatever its length."""
+    falling = np.cumprod(np.append(np.uint64(1), np.full(len(values), INVERSE)))
+    sums = np.append(np.uint64(0), np.cumsum(values * falling[:-1]))
+    rising = np.cumprod(np.append(np.uint64(1), np.full(len(values), BASE)))
+    return (sums[end] - sums[start]) * rising[start]
+
+
 def _hashed(text: bytes) -> np.ndarray:
     return pd.util.hash_array(np.array(text.split(), dtype=object), categorize=False)
 
@@ -87,6 +104,10 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     ordered by a hash. If ``docs`` has a column of one of the new names, the new one gets an underscore.
     """
     checkpoint_root(docs.sparkSession)
+    aside = {c: free_name(docs, f"{c}_of_input") for c in docs.columns if c.lower() in HELPERS}
+    if aside:
+        found = remove_repeated_passages(docs.withColumnsRenamed(aside), aside.get(key, key), aside.get(text, text), window)
+        return found.withColumnsRenamed({new: old for old, new in aside.items()})
     keyed = docs.withColumn("_key", F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63)))).withColumn("_tie", F.hash(text).bitwiseAND(0xFFFF))
     # All three readings take every column, so that they can share one exchange.
     spread = keyed.repartition("_key", "_tie")
@@ -96,39 +117,58 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
         if len(hashes) < window:
             return None
         grams = _rolled(hashes, ANCHOR)
-        at = np.unique(_anchor_of_windows(grams, window))
-        return grams[at].view(np.int64), at.astype(np.int32)
+        # The windows of an anchor follow each other: ``many`` of them, from the one at ``first`` on.
+        at, first, many = np.unique(_anchor_of_windows(grams, window), return_index=True, return_counts=True)
+        stretch = _stretches(hashes, first, first + many - 1 + window)
+        return grams[at].view(np.int64), stretch.view(np.int64), (at * window + at - first) * window + many - 1
 
     def windows(body: bytes, shared: list[int]):
         hashes, shared = _hashed(body), np.array(shared)
-        at = _anchor_of_windows(_rolled(hashes, ANCHOR), window)
+        grams = _rolled(hashes, ANCHOR)
+        at = _anchor_of_windows(grams, window)
         common = np.isin(at, -1 - shared[shared < 0])
         starts = np.flatnonzero(common | np.isin(at, shared))
-        return _rolled(hashes, window)[starts].view(np.int64), starts.astype(np.int32), common[starts]
+        return _rolled(hashes, window)[starts].view(np.int64), grams[at[starts]].view(np.int64), starts, common[starts]
 
     def anchored(rows: DataFrame) -> DataFrame:
-        return rows.mapInArrow(_per_document(anchors, text, ["gram", "at"]), "key long, tie int, gram long, at int")
+        return rows.mapInArrow(_per_document(anchors, text, ["gram", "stretch", "spot"]), "key long, tie int, gram long, stretch long, spot long")
 
+    place = F.shiftleft(F.col("tie").cast("long"), TIE_BIT)
+    tie, below = F.shiftright("place", TIE_BIT).cast("int"), F.col("place").bitwiseAND((1 << TIE_BIT) - 1)
     twice = anchored(keyed.select("_key", "_tie", text)).groupBy("gram").count().where("count > 1").checkpoint()
-    # The rows of the commonest anchors get their count by broadcast and a random key instead, which spreads them. Any
-    # other anchor has less than one row in ``BROADCAST``.
-    often = twice.orderBy(F.desc("count"), "gram").limit(BROADCAST).select("gram", F.col("count").alias("often"))
-    placed = anchored(spread).join(F.broadcast(often), "gram", "left").withColumn("place", F.when(F.col("often").isNull(), F.col("gram")).otherwise(F.xxhash64("key", "tie", "at")))
-    counted = placed.join(twice.withColumnRenamed("gram", "place"), "place", "left").withColumn("count", F.coalesce("often", "count")).where("count is not null")
-    at = F.when(F.col("count") > COMMON, -1 - F.col("at")).otherwise(F.col("at"))
-    shared = counted.groupBy(F.col("key").alias("_key"), F.col("tie").alias("_tie")).agg(F.collect_set(at).alias("_shared"))
-    again = spread.join(shared, ["_key", "_tie"]).mapInArrow(_per_document(windows, text, ["hash", "start", "common"]), "key long, tie int, hash long, start int, common boolean")
-    again = again.withColumn("part", F.when(F.col("common"), F.pmod(F.hash("key"), F.lit(SALTS))).otherwise(F.lit(-1)))
-    order = ["key", "tie", "start"]
-    ranked = again.withColumn("rank", F.rank().over(Window.partitionBy("hash", "part").orderBy(*order)))
-    firsts = ranked.where("rank = 1 and common").withColumn("rank", F.rank().over(Window.partitionBy("hash").orderBy(*order)))
+    # The rows of the commonest anchors need no count and get a random key instead, which spreads them; their windows are
+    # all compared. Any other anchor has less than one row in ``BROADCAST``.
+    often = twice.orderBy(F.desc("count"), "gram").limit(BROADCAST).where(F.col("count") > COMMON).select("gram", F.lit(True).alias("often"))
+    placed = anchored(spread).join(F.broadcast(often), "gram", "left").select("gram", "stretch", "key", (place + F.col("spot")).alias("place"), "often")
+    rest = placed.where("often is null").drop("often").join(twice, "gram")
+    copies, same = Window.partitionBy("gram", "stretch"), Window.partitionBy("gram")
+    least = F.min(F.struct("key", "place")).over(copies)
+    rest = rest.withColumn("first", least == F.struct("key", "place")).withColumn("differ", F.min("stretch").over(same) != F.max("stretch").over(same))
+    spots = placed.where("often").select("key", "place", F.lit(True).alias("common"), F.lit(True).alias("first")).unionByName(
+        rest.where("differ or not first").select("key", "place", (F.col("count") > COMMON).alias("common"), "first")
+    )
+    at, left, more = F.floor(below / window**2).cast("int"), F.floor(below / window) % window, below % window
+    # What a document is told: the anchors whose windows to compare, and as gaps the windows that go, as runs of starts.
+    shared = F.when(F.col("first"), F.when(F.col("common"), -1 - at).otherwise(at))
+    whole = F.when(~F.col("first"), (at - left) * window + more)
+    told = spots.groupBy(F.col("key").alias("_key"), tie.alias("_tie")).agg(F.collect_set(shared).alias("_shared"), F.collect_set(whole).alias("_whole")).checkpoint()
+
+    again = spread.join(told.where(F.size("_shared") > 0).drop("_whole"), ["_key", "_tie"])
+    again = again.mapInArrow(_per_document(windows, text, ["hash", "gram", "start", "common"]), "key long, tie int, hash long, gram long, start long, common boolean")
+    part = F.when(F.col("common"), F.pmod(F.hash("key"), F.lit(SALTS))).otherwise(F.lit(-1))
+    again = again.select("hash", "gram", "key", (place + F.col("start")).alias("place"), part.alias("part"))
+    ranked = again.withColumn("rank", F.rank().over(Window.partitionBy("hash", "gram", "part").orderBy("key", "place")))
+    firsts = ranked.where("rank = 1 and part >= 0").withColumn("rank", F.rank().over(Window.partitionBy("hash", "gram").orderBy("key", "place")))
     marked = ranked.where("rank > 1").unionByName(firsts.where("rank > 1"))
-    gaps = marked.groupBy(F.col("key").alias("_key"), F.col("tie").alias("_tie")).agg(F.collect_set("start").alias("_gaps"))
+    gaps = marked.groupBy(F.col("key").alias("_key"), tie.alias("_tie")).agg(F.collect_set(below * window).alias("_gaps"))
+    gaps = gaps.join(told.where(F.size("_whole") > 0).drop("_shared"), ["_key", "_tie"], "full")
+    gaps = gaps.select("_key", "_tie", F.concat(*[F.coalesce(c, F.array().cast("array<long>")) for c in ("_gaps", "_whole")]).alias("_gaps"))
     return _cut(spread.join(gaps, ["_key", "_tie"], "left"), text, window)
 
 
 def _cut(docs: DataFrame, text: str, window: int) -> DataFrame:
-    """Cut the windows that start at the words listed in ``_gaps`` out of every text."""
+    """Cut the windows listed in ``_gaps`` out of every text: each number is a start times ``window``, plus how many
+    more windows follow it."""
     docs = docs.drop("_key", "_tie")
     names = [c for c in docs.columns if c != "_gaps"]
     schema = docs.drop("_gaps").withColumns({free_name(docs, "n_words"): F.lit(0).cast("long"), free_name(docs, "n_removed"): F.lit(0).cast("long"), free_name(docs, "removed"): F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("end")))}).schema
@@ -137,10 +177,10 @@ def _cut(docs: DataFrame, text: str, window: int) -> DataFrame:
         tokens = (body or "").encode().split()
         if not starts:
             return body, len(tokens), 0, []
-        starts = [s for s in starts if s + window <= len(tokens)]
+        starts, more = np.divmod(np.array(starts), window)
         edge = np.zeros(len(tokens) + 1, dtype=np.int64)
         np.add.at(edge, starts, 1)
-        np.add.at(edge, np.asarray(starts) + window, -1)
+        np.add.at(edge, starts + more + window, -1)
         gone = np.cumsum(edge)[:-1] > 0
         turns = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]))).reshape(-1, 2)
         left = b" ".join(tokens[i] for i in np.flatnonzero(~gone)).decode()
