@@ -125,10 +125,12 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     def windows(body: bytes, shared: list[int]):
         hashes, shared = _hashed(body), np.array(shared)
         grams = _rolled(hashes, ANCHOR)
-        at = _anchor_of_windows(grams, window)
+        at, first, many = np.unique(_anchor_of_windows(grams, window), return_index=True, return_counts=True)
         common = np.isin(at, -1 - shared[shared < 0])
-        starts = np.flatnonzero(common | np.isin(at, shared))
-        return _rolled(hashes, window)[starts].view(np.int64), grams[at[starts]].view(np.int64), starts, common[starts]
+        told = common | np.isin(at, shared)
+        rolled = _rolled(hashes, window).tobytes()
+        cut = [rolled[8 * start : 8 * (start + n)] for start, n in zip(first[told], many[told])]
+        return (grams[at[told]].view(np.int64), first[told], common[told], np.array(cut, dtype=object)) if cut else None
 
     def anchored(rows: DataFrame) -> DataFrame:
         return rows.mapInArrow(_per_document(anchors, text, ["gram", "stretch", "spot"]), "key long, tie int, gram long, stretch long, spot long")
@@ -154,9 +156,12 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     told = spots.groupBy(F.col("key").alias("_key"), tie.alias("_tie")).agg(F.collect_set(shared).alias("_shared"), F.collect_set(whole).alias("_whole")).checkpoint()
 
     again = spread.join(told.where(F.size("_shared") > 0).drop("_whole"), ["_key", "_tie"])
-    again = again.mapInArrow(_per_document(windows, text, ["hash", "gram", "start", "common"]), "key long, tie int, hash long, gram long, start long, common boolean")
+    again = again.mapInArrow(_per_document(windows, text, ["gram", "start", "common", "hashes"]), "key long, tie int, gram long, start long, common boolean, hashes binary")
     part = F.when(F.col("common"), F.pmod(F.hash("key"), F.lit(SALTS))).otherwise(F.lit(-1))
-    again = again.select("hash", "gram", "key", (place + F.col("start")).alias("place"), part.alias("part"))
+    # The windows of an anchor go through the shuffle as one row, and apart behind it.
+    again = again.select("gram", "key", (place + F.col("start")).alias("place"), part.alias("part"), "hashes").repartition("gram", "part")
+    each = F.transform(F.sequence(F.lit(0), (F.length("hashes") / 8 - 1).cast("int")), lambda i: F.substring("hashes", (i * 8 + 1).cast("int"), F.lit(8)))
+    again = again.select("gram", "key", "place", "part", F.posexplode(each).alias("more", "hash")).withColumn("place", F.col("place") + F.col("more"))
     ranked = again.withColumn("rank", F.rank().over(Window.partitionBy("hash", "gram", "part").orderBy("key", "place")))
     firsts = ranked.where("rank = 1 and part >= 0").withColumn("rank", F.rank().over(Window.partitionBy("hash", "gram").orderBy("key", "place")))
     marked = ranked.where("rank > 1").unionByName(firsts.where("rank > 1"))
