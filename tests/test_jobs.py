@@ -246,3 +246,54 @@ def test_archive_starts_after_the_messages_present(spark):
         SJ.archive_topics(spark, source, folder)
     archive = spark.read.schema(schemas.TOPIC_MESSAGES).parquet(f"{folder}/messages")
     assert rows(archive.select("topic", "offset")) == [("token", 6), ("tx", 0)]
+
+
+# ------------------------------------------------------------------ reports and topic streams
+
+
+def test_unanswered_ranges_name_the_one_that_stops_the_asset(spark, priced):
+    second = C.TIME_SEED + 60 * DAY
+    found = PC.missing_chart_ranges(spark, priced).where("asset_id = 'a'").drop("seq")
+    assert rows(found) == sorted([
+        ("a", second, second + 60 * DAY, 1, "empty_prices", True), ("a", second + 60 * DAY, J.SYNC_NOW, 0, None, False),
+    ], key=repr)
+
+
+def test_block_scan_gives_the_latest_copy_of_pending_blocks(spark, chain):
+    newer = T0 + datetime.timedelta(hours=1)
+    land(spark, chain, chain_blocks=[block(11, tx(11), tx(12), at=newer)])
+    found = PC.block_scan(spark, chain).select("block_number", "fetched_at", F.size("transactions"))
+    assert rows(found) == [(10, T0, 1), (11, newer, 2)]  # the crawl takes two blocks at a time
+
+
+@pytest.fixture
+def topic(spark, chain):
+    """Transfer messages made up here, one sent twice, with junk and another topic, over two minutes."""
+    def transfer(tx_hash, token, value):
+        return (f'{{"txHash":"{tx_hash}","chainId":1,"tokenAddress":"{token}","blockNumber":1,"timestamp":1746000100,'
+                f'"from":"0xA","to":"","value":"{value}"}}').encode()
+
+    values = [transfer("n", ZERO_ADDRESS, "3.0"), transfer("t", TOKEN, "1.0"), transfer("u", "0xU", "1.0"), transfer("n", ZERO_ADDRESS, "3.0"), b"oops"]
+    sent = [(None, value, "token", 0, i, T0 + datetime.timedelta(seconds=25 * i), 0) for i, value in enumerate(values)]
+    land(spark, chain, topic_messages=[*sent, (None, b"x", "tx", 0, 0, T0, 0)], market_charts=[chart("a", 0, 5, (1746000000, 2.0))])
+    return chain
+
+
+def test_messages_are_counted_by_minute(spark, topic):
+    minute = datetime.timedelta(minutes=1)
+    assert rows(SJ.message_throughput(spark, topic)) == sorted([("token", T0, 3), ("token", T0 + minute, 2), ("tx", T0, 1)], key=repr)
+
+
+def test_messages_are_valued_once_at_block_time(spark, topic):
+    assert rows(SJ.message_valuation(spark, topic)) == sorted([
+        (1, "n", None, "a", 1746000000, 6.0), (1, "t", None, None, None, None), (1, "u", None, None, None, None),
+    ], key=repr)
+
+
+def test_paced_and_shown_streams_give_every_message(spark, topic):
+    paced = SJ.stream_paced(spark, topic, max_per_trigger=2, trigger_seconds=1)
+    want = spark.read.schema(schemas.TOPIC_MESSAGES).parquet(f"{topic}/topic_messages.parquet").where("topic = 'token'")
+    assert rows(paced) == rows(want)
+    files = paced.groupBy(F.input_file_name()).count().collect()
+    assert max(r[1] for r in files) <= 2
+    assert SJ.stream_to_console(spark, topic).count() == 5
