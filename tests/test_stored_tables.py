@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tokenlake import schemas
 from tokenlake.functions.addresses import TRANSFER_SIGNATURE, ZERO_ADDRESS
+from tokenlake.operators.cursor_log import CursorLog
+from tokenlake.operators.cursors import versioned
 from tokenlake.operators.file_table import FileTable
 from tokenlake.operators.storage import read_stored
 from tokenlake.plans.transfers import store_refused_items
@@ -86,6 +88,25 @@ def test_two_writers_lose_nothing(spark, table):
     assert not table._write_manifest(number, {"files": {}, "marks": {}})
 
 
+def test_two_jobs_write_cursors_under_versions_of_their_own(spark):
+    landed = spark.createDataFrame([("time", "a", 5, 3, T0)], schemas.CURSOR_LOG)
+    path = run_folder(spark, "test-cursors")
+    start = threading.Barrier(2)
+
+    def move(position):
+        log, moves = CursorLog(spark, landed, path), spark.createDataFrame([("time", "a", position)], "kind string, key string, position long")
+        start.wait()
+        log.append(lambda current: versioned(moves, current))
+
+    jobs = [threading.Thread(target=move, args=(position,)) for position in (7, 8)]
+    for job in jobs:
+        job.start()
+    for job in jobs:
+        job.join()
+    log = CursorLog(spark, landed, path).read().select("position", "version").collect()
+    assert sorted(r.position for r in log) == [5, 7, 8] and sorted(r.version for r in log) == [3, 4, 5]
+
+
 def test_replaced_rows_leave_other_files_alone(spark, table):
     files = table.files()
     old = table.read().where("k = 4")

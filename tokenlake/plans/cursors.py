@@ -22,7 +22,7 @@ def cursor_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
     L = Landed(spark, tables_dir)
     log = CursorLog(spark, L.tables.sync_cursors, f"{run_folder(spark, 'cursor-seed')}/cursor_log")
     state, appended = C.cursor_seed(log.read(), _defaults(L))
-    log.append(appended)
+    log.append(lambda _: appended)
     return C.current_cursors(log.read()).join(
         state.select("kind", "key", "seeded"), ["kind", "key"]
     ).select("kind", "key", "position", "seeded")
@@ -34,7 +34,7 @@ def cursor_upsert(spark: SparkSession, store: DataFrame, updates: DataFrame) ->
     The write of the highest version wins, even when it moves a cursor backwards.
     """
     log = CursorLog(spark, store, f"{run_folder(spark, 'cursor-upsert')}/cursor_log")
-    log.append(updates.dropDuplicates(["kind", "key", "version"]))
+    log.append(lambda _: updates.dropDuplicates(["kind", "key", "version"]))
     return C.current_cursors(log.read())
 
 

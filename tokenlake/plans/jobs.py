@@ -66,7 +66,7 @@ def price_sync_run(
     log = CursorLog(spark, L.tables.sync_cursors, f"{folder}/cursor_log")
     defaults = C.cursor_defaults(L.tables.assets, L.tables.networks, seed)
     if seed_missing:
-        log.append(C.cursor_seed(log.read(), defaults)[1])
+        log.append(lambda current: C.cursor_seed(current, defaults)[1])
     cursors = C.cursor_lookup(log.read(), defaults).filter("kind = 'time'").withColumnRenamed("key", "asset_id")
     ranges = C.backfill_ranges(log.read(), L.tables.assets, now, max_span, min_span, seed).join(
         cursors.filter("reject_reason IS NULL"), "asset_id", "left_semi"
@@ -93,10 +93,8 @@ def price_sync_run(
     report = _sync_report(cursors, stops, L.charts).withColumn("run", F.lit(run))
     append_new_keys(spark, report, f"{folder}/report", ["run", "asset_id"], schemas.SYNC_REPORT)
     # A cursor moves to the requested end of the last served range, not to its last point.
-    log.append(C.versioned(
-        served.groupBy(F.lit("time").alias("kind"), F.col("asset_id").alias("key")).agg(F.max("range_to").alias("position")),
-        log.read(),
-    ))
+    moved = served.groupBy(F.lit("time").alias("kind"), F.col("asset_id").alias("key")).agg(F.max("range_to").alias("position"))
+    log.append(lambda current: C.versioned(moved, current))
 
 
 def _sync_report(cursors: DataFrame, stops: DataFrame, charts: DataFrame) -> DataFrame:
@@ -163,7 +161,7 @@ def crawl(spark: SparkSession, L: Landed, log: CursorLog, table: str, windows: D
         F.lit("block").alias("kind"), F.col("chain_id").cast("string").alias("key"),
         F.least("new_position", F.col("old_position") + F.col("round") * F.col("batch_size")).alias("position"),
     )
-    log.append(C.versioned(steps, log.read()))
+    log.append(lambda current: C.versioned(steps, current))
     return moved.drop("batch_size")
 
 

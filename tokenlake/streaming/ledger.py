@@ -100,7 +100,7 @@ def advance_cursors(spark: SparkSession, L: Landed, log: CursorLog, status_path:
     moved = C.cursor_advance(cursors, windows, complete).filter("blocks_done > 0").select(
         F.lit("block").alias("kind"), F.col("chain_id").cast("string").alias("key"), F.col("new_position").alias("position")
     )
-    log.append(C.versioned(moved, log.read()))
+    log.append(lambda current: C.versioned(moved, current))
 
 
 def publish(changes: DataFrame, sink: str | dict, topic: str, batch_id: int) -> None:
