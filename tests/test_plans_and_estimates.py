@@ -74,3 +74,9 @@ def test_revaluation_rewrites_only_changed_partitions(spark, sf001):
     assert stored.subtract(new.select(*stored.columns)).count() == 0
     parts = {p for p in os.listdir(table) if p.startswith("chain_id=")}
     assert len(parts) >= len({c for c, _ in changed_parts})
+
+
+def test_valued_transfers_read_blocks_once(spark, sf0001):
+    plan = Landed(spark, sf0001).valued_transfers._jdf.queryExecution().optimizedPlan().toString()
+    reads = [line for line in plan.splitlines() if "Relation" in line and "transactions#" in line]
+    assert len(reads) == 1
