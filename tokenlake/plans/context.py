@@ -3,7 +3,6 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tokenlake.functions.addresses import utc_day
 from tokenlake.operators import market, pricing, registry, transfers

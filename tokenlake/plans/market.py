@@ -1,7 +1,6 @@
 """Market-series queries over landed chart responses."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tokenlake import schemas
 from tokenlake.operators import market as M

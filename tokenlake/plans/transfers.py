@@ -1,7 +1,6 @@
 """Transfer queries: blocks and receipts to valued transfer rows."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tokenlake import schemas
 from tokenlake.operators import transfers as T
