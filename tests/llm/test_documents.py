@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tokenlake.llm.context_mixing import Coder, Mixer, learn_weights, score_texts
+from tokenlake.llm.context_mixing import Coder, Mixer, huffman, learn, score_texts
 from tokenlake.llm.importance import resample
 from tokenlake.llm.mixing import exponent_for, mix_sources, passes, tempered
 from tokenlake.llm.neighbours import with_next
@@ -17,7 +17,6 @@ from tokenlake.llm.repeated_passages import remove_repeated_passages
 from tokenlake.llm.sharding import pack, shard_documents
 from tokenlake.llm.simhash import close_pairs, near_duplicates, simhash
 from tokenlake.llm.sketches import containment, sketch
-from tokenlake.workspace import checkpoint_root
 
 FORM = "doc_id long, text string, source string, _words string, quality string"
 
@@ -209,41 +208,60 @@ def test_language_model_counts_and_probabilities(docs, nothing):
     assert score_texts(nothing, F.lit(True)).count() == 0
 
 
+def small_coder() -> Coder:
+    return Coder([(b"w%d" % i, 50 - i) for i in range(30)], [(b"her", 12)], others=8, texts=10, bits=14)
+
+
 def test_next_token_probabilities_sum_to_one():
-    coder = Coder([(f"w{i}", 50 - i) for i in range(30)], escaped=20, texts=10)
-    texts = np.concatenate([coder.tokens(b"w1 w2 other w3 w1")[0]] * 50)
-    slots, bits, _ = coder.decisions(texts)
-    counts = np.stack([sum(np.bincount(s[bits == b], minlength=3 << 19) for s in slots) for b in (0, 1)])
-    mixer = Mixer(counts)
-    mixer.learn(slots, bits, False)
-    ahead = [np.array([1, 2, token]) for token in range(32)]
+    coder = small_coder()
+    slots, bits, _ = coder.decisions(np.concatenate([coder.tokens(b"w1 w2 other w3 w1")[0]] * 50))
+    mixer = Mixer(np.stack([sum(np.bincount(s[bits == b], minlength=3 << 14) for s in slots) for b in (0, 1)]))
+    mixer.take(mixer.lesson(mixer.adapt(slots, bits, False)))
     total = 0.0
-    for symbols in ahead:
-        slots, bits, token = coder.decisions(symbols)
+    for last in range(33):
+        slots, bits, token = coder.decisions(np.array([1, 2, last]))
         total += 10 ** mixer.score(slots, bits, token, 3, False)[2]
     assert total == pytest.approx(1)
 
 
-def test_weights_are_learnt_from_every_text(spark):
-    coder = Coder([(f"w{i}", 50 - i) for i in range(30)], escaped=20, texts=10)
+def test_codes_of_words_are_free_of_prefixes():
+    nodes, bits, start = huffman([5, 1, 1, 9, 2])
+    codes = ["".join(map(str, bits[a:b])) for a, b in zip(start, start[1:])]
+    assert sum(2.0 ** -len(c) for c in codes) == 1 and len(set(codes)) == 5
+    assert not any(a != b and b.startswith(a) for a in codes for b in codes)
+    assert len(codes[3]) == 1 and all(nodes[a] == nodes[0] for a in start[:-1])
+
+
+def test_spelling_leaves_out_what_the_ending_tells():
+    coder = small_coder()
+    words = [b"other", b"her", b"unlike", b"a"]
+    owners = coder.spelling(words, told=True)[2]
+    assert np.bincount(owners, minlength=4).tolist() == [8 * 3, 8, 8 * 7, 8 * 2]
+    assert coder.tokens(b"Other unlike w3")[0].tolist() == [30, 31, 3, 32]
+
+
+def test_model_learns_from_every_text_and_word(spark):
+    coder = small_coder()
     rng = random.Random(4)
     texts = [" ".join(f"w{rng.randrange(32)}" for _ in range(20)).encode() for _ in range(1500)]
-    mixer = Mixer(np.zeros((2, 3 << 19), dtype=np.float32))
-    before = mixer.weights.copy()
     frame = lambda rows: spark.createDataFrame([(bytearray(r),) for r in rows], "text binary").repartition(3)
-    checkpoint_root(spark)
-    seen = learn_weights(mixer, coder, frame(texts), frame([b"w1", b"w30", b"w31"]), 31_500, 3)
-    decisions = sum(len(coder.decisions(coder.tokens(t)[0])[1]) for t in texts)
-    assert seen == decisions + 8 * len("w30 w31 ")
-    assert np.isfinite(mixer.weights).all() and mixer.weights.shape == before.shape
+    words = [b"w30", b"w31"]
+    mixer = learn(coder, lambda: coder, frame(texts), frame(words), 3 * 4_000_000, 2)
+    counts = coder.alone_counts()
+    for decided, first in ((coder.of_texts(texts), 1), (coder.of_words(words), 0)):
+        for row in decided[0][first:]:
+            np.add.at(counts, (decided[1].astype(int), row), 1)
+    assert (mixer.logits == Mixer(counts).logits).all() and np.isfinite(mixer.weights).all()
 
 
 def test_lessons_count_by_the_decisions_they_have_seen():
-    mixer = Mixer(np.zeros((2, 3 << 19), dtype=np.float32))
-    kept = mixer.weights[1].copy()
-    seen = np.zeros((2, 128, 33))
-    seen[0, 0, 5], seen[1, 0, 5] = 30, 10
-    lessons = [(seen[k], np.full((128, 3), w), np.full((128, 33), r)) for k, (w, r) in enumerate([(1.0, 0.2), (2.0, 0.6)])]
-    assert mixer.average(lessons) == 40
+    mixer, taught = (Mixer(np.zeros((2, 3 << 14))) for _ in range(2))
+    kept, lessons = mixer.weights[1].copy(), 0
+    for many, w, r in ((30, 1.0, 0.2), (10, 2.0, 0.6)):
+        seen = np.zeros((128, 33))
+        seen[0, 5] = many
+        taught.weights, taught.refined = np.full((128, 3), w), np.full((128, 33), r)
+        lessons = lessons + taught.lesson(seen)
+    mixer.take(lessons)
     assert mixer.weights[0] == pytest.approx([1.25] * 3) and mixer.refined[0, 5] == pytest.approx(0.3)
     assert (mixer.weights[1] == kept).all()

@@ -1,26 +1,26 @@
 """Scores of texts by a language model that mixes the bit predictions of several contexts.
 
-A text is a sequence of binary decisions. Each of the most frequent words, the end of a text and an escape for all other
-words has a Huffman code, whose branches are the decisions of a token; a word never seen in training is spelt, bit by
-bit, after its escape. For every decision three predictors look up what followed in training: one knows only the
-decision (or the last two bytes), one also the last very frequent word, which tells languages apart (or three bytes),
-one the word before (or five bytes). Their tables are hashed and of fixed size.
+A text is a sequence of binary decisions. Each frequent word, each frequent ending of the other words and the end of a
+text has a Huffman code, whose branches are the decisions of a token. For every decision three predictors look up what
+followed in training: one knows only the decision (or the last two bytes), one also the last very frequent word, which
+tells languages apart (or three bytes), one the word before (or five bytes). Their tables are hashed.
 
 The predictions are combined in the logistic domain by weights that a gate selects by how much the contexts have seen,
-learnt online, and the outcome is refined by a table that adapts to how often such outcomes came true. Escaped words that
-training has seen share the probability of the escape in proportion to their counts. Counts, weights and the refining
-table all come from every training text: each task learns online from its own texts, and what the tasks have learnt is
-averaged by how many decisions each has seen.
+learnt online, and the outcome is refined by a table that adapts to how often such outcomes came true. All other words
+that training has seen share the probability of their ending in proportion to their counts, which stay in a Spark table;
+a word never seen is spelt bit by bit, from its last byte to its first.
+
+Counts, weights and the refining table all come from every training text: each task predicts its texts, learns from them
+as it goes, and what the tasks have learnt is added up by Spark. The words with a code and the tables grow with the cube
+root of the corpus, so that a thousand times the text takes ten times the memory in each task.
 """
 
-import copy
 import heapq
 import math
-from collections.abc import Iterable, Iterator
-from itertools import repeat
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,21 +28,24 @@ from pyspark.sql import functions as F
 from tokenlake.llm.words import WORD_BREAK, ascii_lower
 from tokenlake.workspace import checkpoint_root
 
-#: Most words with a code of their own, and how often training must have them.
-VOCABULARY = 60_000
+#: Words with a code, and places in the table of each predictor, for every unit of the cube root of the training tokens.
+WORDS_PER_UNIT = 400
+SLOTS_PER_UNIT = 3500
 LEAST_COUNT = 3
+#: An ending has a code if at least one in so many words without a code has it; so there are at most as many.
+ENDINGS = 10_000
+ENDING = 3  # bytes
 #: The most frequent words, the last of which is a context.
 MARKERS = 256
-SLOTS = 1 << 19  # the hash keeps 19 bits
 CONTEXTS = 3
-#: Tokens, and different words, that a task learns weights from at least, if there are as many: short passes learn little.
-LESSON = 2_000_000
-SPELLING_LESSON = 200_000
+#: Tokens, and different words, that a task learns from at least, if there are as many: short passes learn little.
+LESSON = 4_000_000
+SPELLING_LESSON = 1_000_000
 #: Bytes of text, and decisions, that are worked on at once; their arrays stay in the processor's cache.
 PART = 30_000
 SLICE = 60_000
-#: Slots that a task gathers before it counts them.
-HELD = 2_000_000
+#: Pieces in which tables are added up.
+PIECES = 64
 GATES = 128
 STEPS = 33
 #: Steps that a unit of the mixed logit has when probabilities are read from a table.
@@ -50,27 +53,34 @@ FINE = 32
 RATE = 0.1
 
 
+def table_bits(tokens: int) -> int:
+    """The binary logarithm of the size of a predictor's table."""
+    return max(14, round(math.log2(SLOTS_PER_UNIT * max(1, tokens) ** (1 / 3))))
+
+
 def huffman(counts: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The inner nodes and the branches on the way to every symbol, joined, and where each symbol's begin."""
+    n = len(counts)
     heap = [(c, i) for i, c in enumerate(counts)]
     heapq.heapify(heap)
-    parent: dict[int, tuple[int, int]] = {}
-    for node in range(len(counts), 2 * len(counts) - 1):
-        for bit in (0, 1):
-            count, child = heapq.heappop(heap)
-            parent[child] = (node - len(counts), bit)
-            total = count if bit == 0 else total + count
-        heapq.heappush(heap, (total, node))
-    nodes, bits, start = [], [], [0]
-    for symbol in range(len(counts)):
-        at, path = symbol, []
-        while at in parent:
-            path.append(parent[at])
-            at = path[-1][0] + len(counts)
-        nodes += [n for n, _ in reversed(path)]
-        bits += [b for _, b in reversed(path)]
-        start.append(len(nodes))
-    return np.array(nodes, dtype=np.int32), np.array(bits, dtype=np.int8), np.array(start)
+    up, side = np.full(2 * n - 1, -1), np.zeros(2 * n - 1, dtype=np.int8)
+    for node in range(n, 2 * n - 1):
+        (a, left), (b, right) = heapq.heappop(heap), heapq.heappop(heap)
+        up[left] = up[right] = node
+        side[right] = 1
+        heapq.heappush(heap, (a + b, node))
+    depth = np.zeros(2 * n - 1, dtype=np.int64)
+    for node in range(2 * n - 3, -1, -1):
+        depth[node] = depth[up[node]] + 1
+    start = np.append(0, np.cumsum(depth[:n]))
+    nodes, bits = np.zeros(start[-1], dtype=np.int64), np.zeros(start[-1], dtype=np.int8)
+    symbol, at = np.arange(n), np.arange(n)
+    while len(symbol := symbol[up[at] >= 0]):
+        at = at[up[at] >= 0]
+        place = start[symbol] + depth[at] - 1
+        nodes[place], bits[place] = up[at] - n, side[at]
+        at = up[at]
+    return nodes, bits, start
 
 
 def _spread(context: np.ndarray) -> np.ndarray:
@@ -78,54 +88,79 @@ def _spread(context: np.ndarray) -> np.ndarray:
     return context.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
-def _slots(*hashes: np.ndarray) -> np.ndarray:
-    """Each context's place in the table of its predictor."""
-    slots = np.empty((len(hashes), len(hashes[0])), dtype=np.int64)
-    for k, h in enumerate(hashes):
-        np.right_shift(h, np.uint64(45), out=slots[k].view(np.uint64))
-        slots[k] += k * SLOTS
-    return slots
+def ending(word: bytes) -> bytes:
+    """The last bytes of a word, after spaces if it is shorter."""
+    return word[-ENDING:].rjust(ENDING)
 
 
 class Coder:
-    """Turns texts and words into decisions: the slots of their contexts and the bits that were taken."""
+    """Turns texts and words into decisions: the slots of their contexts and the bits that were taken.
+
+    ``vocabulary`` lists words and ``endings`` the endings of other words, both as bytes with how many training tokens
+    have them. ``others`` counts the tokens with neither, ``texts`` the ends.
+    """
 
-    def __init__(self, vocabulary: list[tuple[str, int]], escaped: int, texts: int):
-        self.ids = {w.encode(): i for i, (w, _) in enumerate(vocabulary)}
-        self.escape, self.end = len(vocabulary), len(vocabulary) + 1
-        self.counts = np.array([c for _, c in vocabulary])
-        nodes, self.bits, self.start = huffman([c for _, c in vocabulary] + [escaped + 1, texts + 1])
-        self.alone, self.joined = _spread(nodes + 1), _spread(nodes.astype(np.int64) << 20)
-        self.total = np.repeat(np.append(self.counts, [escaped, texts]), np.diff(self.start))
+    def __init__(self, vocabulary: list[tuple[bytes, int]], endings: list[tuple[bytes, int]], others: int, texts: int, bits: int):
+        self.made_of = vocabulary, endings, others, texts, bits
+        self.size = 1 << bits
+        self.shift = np.uint64(64 - bits)
+        self.ids = {w: i for i, (w, _) in enumerate(vocabulary)}
+        #: The first symbol of an ending, that of all words with neither, and the end of a text.
+        self.rare, self.other, self.end = len(vocabulary), len(vocabulary) + len(endings), len(vocabulary) + len(endings) + 1
+        self.endings = {e: self.rare + i for i, (e, _) in enumerate(endings)}
+        self.counts = np.array([c for _, c in vocabulary] + [0] * (len(endings) + 1) + [texts])
+        held = [c for _, c in vocabulary] + [c for _, c in endings] + [others, texts]
+        nodes, self.bits, self.start = huffman([c + 1 for c in held])
+        self.alone, self.joined = _spread(nodes + 1), _spread(nodes << 32)
+        self.total = np.repeat(held, np.diff(self.start))
+
+    def __reduce__(self):
+        return Coder, self.made_of  # a fraction of the size of what is made of it
+
+    def slots(self, *hashes: np.ndarray) -> np.ndarray:
+        """Each context's place in the tables, which lie one after the other."""
+        slots = np.empty((len(hashes), len(hashes[0])), dtype=np.int64)
+        for k, h in enumerate(hashes):
+            np.right_shift(h, self.shift, out=slots[k].view(np.uint64))
+            slots[k] += k * self.size
+        return slots
 
     def tokens(self, text: bytes) -> tuple[np.ndarray, list[bytes]]:
-        """The symbols of a text, its end included, and its escaped words."""
+        """The symbols of a text, its end included, and its words without a code."""
         words = text.lower().split()
-        found = np.fromiter(map(self.ids.get, words, repeat(self.escape)), dtype=np.int64, count=len(words))
-        return np.append(found, self.end), [words[i] for i in np.flatnonzero(found == self.escape)]
+        found = np.fromiter(map(self.ids.get, words, [-1] * len(words)), dtype=np.int64, count=len(words))
+        place = np.flatnonzero(found < 0)
+        rare = [words[i] for i in place]
+        found[place] = [self.endings.get(ending(w), self.other) for w in rare]
+        return np.append(found, self.end), rare
 
     def decisions(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Slots, bits and the index of the token, for texts one after the other, each closed by its end."""
         before = np.append(self.end, symbols[:-1])
         place = np.arange(len(symbols))
-        marks = np.append(-1, np.where((symbols < MARKERS) | (symbols == self.end), place, -1)[:-1])
+        marks = np.append(-1, np.where((symbols < min(MARKERS, self.rare)) | (symbols == self.end), place, -1)[:-1])
         last = np.maximum.accumulate(marks)
         marker = np.where(last < 0, self.end, symbols[last])
         many = self.start[symbols + 1] - self.start[symbols]
         token = np.repeat(place, many)
         at = np.arange(len(token)) + np.repeat(self.start[symbols] - (np.cumsum(many) - many), many)
         node = self.joined[at]
-        return _slots(self.alone[at], node + np.repeat(_spread(marker), many), node + np.repeat(_spread(before), many)), self.bits[at], token
+        return self.slots(self.alone[at], node + np.repeat(_spread(marker), many), node + np.repeat(_spread(before), many)), self.bits[at], token
+
+    def of_texts(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        return self.decisions(np.concatenate([self.tokens(t)[0] for t in texts]))[:2]
 
     def alone_counts(self) -> np.ndarray:
         """How often training took both bits of every decision, by the slots of the context that knows nothing else."""
-        slots = _slots(self.alone)[0]
-        return np.stack([np.bincount(slots, self.total * (self.bits == bit), CONTEXTS * SLOTS) for bit in (0, 1)]).astype(np.float32)
+        slots = self.slots(self.alone)[0]
+        return np.stack([np.bincount(slots, self.total * (self.bits == bit), CONTEXTS * self.size) for bit in (0, 1)])
 
-    @staticmethod
-    def spelling(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The same for words that are spelt, each closed by a space."""
-        codes = np.frombuffer(b"".join(w + b" " for w in words), dtype=np.uint8).astype(np.int64)
+    def spelling(self, words: list[bytes], told: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same for words that are spelt from the end, each closed by a space.
+
+        With ``told``, the bytes that the code of a word's ending has told already are left out.
+        """
+        codes = np.frombuffer(b"".join(w[::-1] + b" " for w in words), dtype=np.uint8).astype(np.int64)
         lengths = np.array([len(w) + 1 for w in words], dtype=np.int64)
         word = np.repeat(np.arange(len(words)), lengths)
         inside = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
@@ -133,88 +168,76 @@ class Coder:
         for back in range(1, 6):
             reach = inside >= back
             history[reach] |= codes[np.flatnonzero(reach) - back] << (8 * (back - 1))
+        if told:
+            known = np.array([ENDING * (ending(w) in self.endings) for w in words], dtype=np.int64)
+            open_ = inside >= known[word]
+            codes, history, word = codes[open_], history[open_], word[open_]
         shift = np.arange(7, -1, -1)
         partial = ((codes[:, None] | 256) >> (shift + 1)).ravel()
         past = np.repeat(history, 8)
         tag = np.int64(1) << 62
         contexts = [tag | partial | (past & (256**n - 1)) << 8 for n in (2, 3, 5)]
-        return _slots(*map(_spread, contexts)), (codes[:, None] >> shift & 1).ravel().astype(np.int8), np.repeat(word, 8)
+        return self.slots(*map(_spread, contexts)), (codes[:, None] >> shift & 1).ravel().astype(np.int8), np.repeat(word, 8)
+
+    def of_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        return self.spelling(words)[:2]
 
 
 class Mixer:
     """Predictors, gated weights and the refining table."""
 
     def __init__(self, counts: np.ndarray):
-        self.counts = counts
-        self.logits, self.seen = self._read(*counts)
+        """``counts``: how often each slot took both bits."""
+        self.read(counts)
         self.weights = np.full((GATES, CONTEXTS), 0.4)
         self.refined = np.tile(1 / (1 + np.exp(-np.linspace(-8, 8, STEPS))), (GATES, 1))
-        self._tabulate()
+        self.tabulate()
 
-    @staticmethod
-    def _read(zero: np.ndarray, one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The logit that counts of both bits predict, and how much they have seen, from 0 to 7."""
-        return np.log((one + 0.2) / (zero + 0.2)).astype(np.float32), (np.minimum(np.log2(zero + one + 1), 15) / 2).astype(np.int8)
-
-    def inputs(self, slots: np.ndarray, spelt: bool, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The predictors' logits and the gate; ``own`` bits are first taken out of the counts that hold them."""
-        if own is None:
-            logits, seen = self.logits.take(slots), self.seen.take(slots[1:])
-        else:
-            zero, one = self.counts[0][slots], self.counts[1][slots]
-            logits, seen = self._read(np.maximum(zero - (own == 0), 0), np.maximum(one - (own == 1), 0))
-            seen = seen[1:]
-        return logits, seen[0].astype(np.int64) * 8 + seen[1] + 64 * spelt
-
-    def probability(self, logits: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """P(1) before and after refining, and the entry of the refining table."""
-        mixed = np.clip((self.weights[gate].T * logits).sum(axis=0), -12, 12)
-        step = self._step(mixed)
-        first = 1 / (1 + np.exp(-mixed))
-        return first, (first + self.refined[gate, step]) / 2, step
-
-    def learn(self, slots: np.ndarray, bits: np.ndarray, spelt: bool) -> None:
-        """One online pass, after which the mixer can score."""
-        self.adapt(slots, bits, spelt)
-        self._tabulate()
+    def read(self, counts: np.ndarray) -> None:
+        """Take the logit that the counts of both bits predict, and how much they have seen, from 0 to 7."""
+        zero, one = counts.astype(np.float32)
+        self.logits = np.log((one + np.float32(0.2)) / (zero + np.float32(0.2)))
+        self.seen = (np.minimum(np.log2(zero + one + 1), 15) / 2).astype(np.int8)
+
+    def gate(self, slots: np.ndarray, spelt: bool) -> np.ndarray:
+        seen = self.seen.take(slots[1:])
+        return seen[0].astype(np.int64) * 8 + seen[1] + 64 * spelt
 
     def adapt(self, slots: np.ndarray, bits: np.ndarray, spelt: bool, batch: int = 4096) -> np.ndarray:
-        """After every batch the weights and the refining table move towards what came true.
+        """Predict, and after every batch move the weights and the refining table towards what came true.
 
         Returns how many decisions every entry of the refining table has seen.
         """
         seen = np.zeros(GATES * STEPS)
         for at in range(0, len(bits), batch):
-            bit = bits[at : at + batch]
-            logits, gate = self.inputs(slots[:, at : at + batch], spelt, bit)
-            first, _, step = self.probability(logits, gate)
+            bit, own = bits[at : at + batch], slots[:, at : at + batch]
+            logits, gate = self.logits.take(own), self.gate(own, spelt)
+            mixed = np.clip(sum(self.weights[:, k].take(gate) * logits[k] for k in range(CONTEXTS)), -12, 12)
+            wrong = bit - 1 / (1 + np.exp(-mixed))
             many = np.bincount(gate, minlength=GATES) + 20
             for k in range(CONTEXTS):
-                self.weights[:, k] += RATE * np.bincount(gate, (bit - first) * logits[k], GATES) / many
-            entry = gate * STEPS + step
+                self.weights[:, k] += RATE * np.bincount(gate, wrong * logits[k], GATES) / many
+            entry = gate * STEPS + self._step(mixed)
             n, ones = np.bincount(entry, minlength=GATES * STEPS), np.bincount(entry, bit, GATES * STEPS)
             self.refined += ((ones - n * self.refined.ravel()) / (n + 200)).reshape(self.refined.shape)
             seen += n
         return seen
 
-    def average(self, lessons: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> float:
-        """Take the mean of weights and refining tables, weighted by the decisions that each entry has seen.
+    def lesson(self, seen: np.ndarray) -> np.ndarray:
+        """Weights and refining table times the decisions they have seen, after those; lessons can be added up."""
+        seen = seen.reshape(GATES, STEPS)
+        return np.concatenate([seen.ravel(), (self.refined * seen).ravel(), (self.weights * seen.sum(axis=1, keepdims=True)).ravel()])
 
-        A lesson is (seen, weights, refined). What no lesson has seen stays as it is. Returns the number of decisions.
-        """
-        total, weights, refined = np.zeros((GATES, STEPS)), np.zeros_like(self.weights), np.zeros_like(self.refined)
-        for seen, w, r in lessons:
-            seen = seen.reshape(GATES, STEPS)
-            total += seen
-            weights += w.reshape(weights.shape) * seen.sum(axis=1, keepdims=True)
-            refined += r.reshape(refined.shape) * seen
-        gates = total.sum(axis=1, keepdims=True)
+    def take(self, lessons: np.ndarray) -> None:
+        """Take the means of the added lessons. What no lesson has seen stays as it is."""
+        seen, refined, weights = np.split(lessons, [GATES * STEPS, 2 * GATES * STEPS])
+        seen, refined, weights = seen.reshape(GATES, STEPS), refined.reshape(GATES, STEPS), weights.reshape(GATES, CONTEXTS)
+        gates = seen.sum(axis=1, keepdims=True)
         self.weights = np.where(gates > 0, weights / np.maximum(gates, 1), self.weights)
-        self.refined = np.where(total > 0, refined / np.maximum(total, 1), self.refined)
-        self._tabulate()
-        return total.sum()
+        self.refined = np.where(seen > 0, refined / np.maximum(seen, 1), self.refined)
+        self.tabulate()
 
-    def _tabulate(self) -> None:
+    def tabulate(self) -> None:
         """Write log10 of the probability of both bits for every gate and step of the mixed logit, to score with."""
         mixed = np.arange(-12 * FINE, 12 * FINE + 1) / FINE
         gate = np.repeat(np.arange(GATES), len(mixed))
@@ -231,7 +254,8 @@ class Mixer:
         """log10 of the probability of every owner's decisions."""
         total = np.zeros(owners)
         for at in range(0, len(bits), SLICE):
-            logits, gate = self.inputs(slots[:, at : at + SLICE], spelt)
+            own = slots[:, at : at + SLICE]
+            logits, gate = self.logits.take(own), self.gate(own, spelt)
             mixed = sum(self.fine[k].take(gate) * logits[k] for k in range(CONTEXTS))
             step = np.rint(np.clip(mixed, -12 * FINE, 12 * FINE)).astype(np.int64) + 12 * FINE
             entry = (gate * (24 * FINE + 1) + step) * 2 + bits[at : at + SLICE]
@@ -250,82 +274,76 @@ def _slices(texts: pa.Array, limit: int = PART) -> Iterator[tuple[int, list[byte
             held, size, first = [], 0, i + 1
 
 
-def _counted(rows: DataFrame, decide, parts: int = 64) -> DataFrame:
-    """(part, zeros, ones): the decisions counted in every part of the tables, by all tasks together."""
-    width = CONTEXTS * SLOTS // parts
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, CONTEXTS * SLOTS), dtype=np.int64)
-        held, size = [], 0
-
-        def pour() -> None:
-            counts.reshape(-1)[:] += np.bincount(np.concatenate(held), minlength=counts.size)
+def _pass(coder: Callable[[], Coder], spelt: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One online pass of a task over its texts or words: what it counted, piece by piece, and its lesson (piece -1)."""
 
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = coder()
+        decide, known = (own.of_words if spelt else own.of_texts), own.alone_counts()
+        mixer, counts = Mixer(known), np.zeros((2, CONTEXTS * own.size), dtype=np.int32)
+        seen, fresh = np.zeros(GATES * STEPS), SLICE
         for batch in batches:
-            for _, texts in _slices(batch.column(0)):
-                slots, bits, _ = decide(texts)
-                held.append((slots + bits * np.int64(CONTEXTS * SLOTS)).ravel())
-                size += len(held[-1])
-                if size > HELD:
-                    pour()
-                    held, size = [], 0
-        if held:
-            pour()
-        if counts.any():
-            cut = [[c[k * width : (k + 1) * width].astype(np.float32).tobytes() for k in range(parts)] for c in counts]
-            for k in range(parts):
-                yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([cut[0][k]]), pa.array([cut[1][k]])], ["part", "zeros", "ones"])
-
-    def add(frame: pd.DataFrame) -> pd.DataFrame:
-        sums = [sum(np.frombuffer(x, dtype=np.float32) for x in frame[c]).astype(np.float32).tobytes() for c in ("zeros", "ones")]
-        return pd.DataFrame({"part": [frame["part"].iloc[0]], "zeros": [sums[0]], "ones": [sums[1]]})
-
-    form = "part long, zeros binary, ones binary"
-    return rows.mapInArrow(count, form).groupBy("part").applyInPandas(add, form)
-
-
-def learn_weights(mixer: Mixer, coder: Coder, texts: DataFrame, words: DataFrame, tokens: int, kinds: int) -> float:
-    """Teach the mixer all ``texts`` and the spelling of all ``words`` without a code; returns the number of decisions.
-
-    Both frames have one binary column. ``tokens`` and ``kinds`` are about how many tokens and words they hold.
+            for _, part in _slices(batch.column(0)):
+                slots, bits = decide(part)
+                seen += mixer.adapt(slots, bits, spelt)
+                # What a decision alone has seen is known from the counts of words.
+                for row in slots if spelt else slots[1:]:
+                    np.add.at(counts.reshape(-1), row + bits * np.int64(counts.shape[1]), 1)
+                if seen.sum() > fresh:  # the predictors are read anew whenever there is twice as much to know
+                    mixer.read(known + counts)
+                    fresh = 2 * seen.sum()
+        if seen.any():
+            cut = [(-1, mixer.lesson(seen))] + [(k, c.astype(np.float64)) for k, c in enumerate(np.split(counts, PIECES, axis=1)) if c.any()]
+            for piece, values in cut:
+                yield pa.RecordBatch.from_arrays([pa.array([piece]), pa.array([zlib.compress(values.tobytes(), 1)])], ["piece", "numbers"])
+
+    return learn
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums of the pieces with the same number, one at a time in memory besides the sums."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for piece, numbers in zip(batch.column(0), batch.column(1)):
+            values = np.frombuffer(zlib.decompress(numbers.as_py()))
+            sums[piece.as_py()] = sums.get(piece.as_py(), 0) + values
+    for piece, values in sums.items():
+        yield pa.RecordBatch.from_arrays([pa.array([piece]), pa.array([zlib.compress(values.tobytes(), 1)])], ["piece", "numbers"])
+
+
+def learn(coder: Coder, shared: Callable[[], Coder], texts: DataFrame, words: DataFrame, tokens: int, kinds: int) -> Mixer:
+    """A mixer that has learnt from all ``texts`` and the spelling of all ``words``.
+
+    Both frames have one binary column; ``tokens`` and ``kinds`` are about how many tokens and words they hold.
+    ``shared`` gives the tasks the coder.
     """
+    form = "piece long, numbers binary"
+    taught = texts.coalesce(max(1, tokens // LESSON)).mapInArrow(_pass(shared, False), form)
+    spelt = words.coalesce(max(1, kinds // SPELLING_LESSON)).mapInArrow(_pass(shared, True), form)
+    counts = coder.alone_counts()
+    width, lessons = counts.shape[1] // PIECES, None
+    for piece, numbers in taught.unionByName(spelt).repartition("piece").mapInArrow(_added, form).collect():
+        values = np.frombuffer(zlib.decompress(numbers))
+        if piece < 0:
+            lessons = values
+        else:
+            counts[:, piece * width : (piece + 1) * width] += values.reshape(2, width)
+    mixer = Mixer(counts)
+    if lessons is not None:
+        mixer.take(lessons)
+    return mixer
+
 
-    def lesson(spelt: bool):
-        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, seen = copy.copy(mixer), np.zeros(GATES * STEPS)
-            own.weights, own.refined = mixer.weights.copy(), mixer.refined.copy()
-            for batch in batches:
-                for _, part in _slices(batch.column(0)):
-                    if spelt:
-                        part = [w for w in part if w not in coder.ids]
-                        found = coder.spelling(part) if part else None
-                    else:
-                        found = coder.decisions(np.concatenate([coder.tokens(t)[0] for t in part]))
-                    if found:
-                        seen += own.adapt(*found[:2], spelt)
-            if seen.any():
-                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()]) for x in (seen, own.weights, own.refined)], ["seen", "weights", "refined"])
-
-        return learn
-
-    form = "seen binary, weights binary, refined binary"
-    taught = texts.coalesce(max(1, tokens // LESSON)).mapInArrow(lesson(False), form)
-    spelt = words.coalesce(max(1, kinds // SPELLING_LESSON)).mapInArrow(lesson(True), form)
-    lessons = taught.unionByName(spelt).checkpoint()  # all tasks learn at once; an iterator alone would run them in turn
-    return mixer.average([np.frombuffer(x) for x in row] for row in lessons.toLocalIterator())
-
-
-def _frequent(counts: DataFrame) -> list[tuple[str, int]]:
-    """The words above the least count, in steps of an eighth of its logarithm, that at most ``VOCABULARY`` words reach."""
+def _least(counts: DataFrame, most: float) -> int:
+    """The smallest count, in steps of an eighth of its logarithm, that at most ``most`` words reach."""
     step = F.floor(F.log2("n") * 8)
-    held = counts.where(F.col("n") >= LEAST_COUNT)
-    total, least = 0, math.inf
-    for at, many in sorted(map(tuple, held.groupBy(step).count().collect()), reverse=True):
+    total, least = 0, None
+    for at, many, low in sorted(map(tuple, counts.where(F.col("n") >= LEAST_COUNT).groupBy(step).agg(F.count("*"), F.min("n")).collect()), reverse=True):
         total += many
-        if total > VOCABULARY:
+        if total > most:
             break
-        least = at
-    return sorted(map(tuple, held.where(step >= F.lit(float(least))).collect()), key=lambda r: (-r[1], r[0]))
+        least = low
+    return least or 2**62
 
 
 def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -337,42 +355,38 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     Null and empty texts are an end alone. Repeated rows come back as often as they came. Without any training
     text all words are spelt by an untrained model. An empty table gives no rows.
     """
-    checkpoint_root(docs.sparkSession)
+    spark = docs.sparkSession
+    checkpoint_root(spark)
     learnt = F.coalesce(training, F.lit(False))
     rows = docs.select(F.col(text).cast("binary").alias("text"), F.col(key).alias("key"), F.xxhash64(key, text).alias("row"), learnt.alias("learnt"))
     split = docs.select(learnt.cast("long").alias("n"), F.explode(F.split(ascii_lower(F.col(text)), WORD_BREAK)).alias("word"))
     counts = split.where("word != ''").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
     texts = rows.where("learnt").count()
-    total, known, single = (x or 0 for x in counts.agg(F.sum("n"), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1)).first())
-    vocabulary = _frequent(counts)
-    escaped = total - sum(c for _, c in vocabulary)
-    coder = Coder(vocabulary, escaped, texts)
+    total, known = (x or 0 for x in counts.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first())
     tokens, kinds = total + texts, known + (texts > 0)
     base = math.log10(tokens + kinds + 1)
 
-    def of_texts(part: list[bytes]):
-        return coder.decisions(np.concatenate([coder.tokens(t)[0] for t in part]))
-
-    def in_context(part: list[bytes]):
-        slots, *rest = of_texts(part)
-        return slots[1:], *rest
-
-    taught = _counted(rows.where("learnt").select("text"), in_context)
-    spelt = _counted(counts.where("n > 0").select(F.col("word").cast("binary")), coder.spelling)
-    table = coder.alone_counts()
-    for part in taught.unionByName(spelt).toLocalIterator():
-        for bit, found in enumerate((part.zeros, part.ones)):
-            values = np.frombuffer(found, dtype=np.float32)
-            table[bit][part.part * len(values) : (part.part + 1) * len(values)] += values
-    mixer = Mixer(table)
-    learn_weights(mixer, coder, rows.where("learnt").select("text"), counts.where("n > 0").select(F.col("word").cast("binary")), tokens, kinds)
-    mixer.counts = None  # the tasks that score don't need them
-    # Of the probability of an escape, words not seen in training get as much as words seen once have (Good-Turing).
-    alone = sum(c == 1 for _, c in vocabulary)
-    novel = (single - alone + 1) / (escaped + 2)
+    least = _least(counts, WORDS_PER_UNIT * tokens ** (1 / 3))
+    vocabulary = sorted(((w.encode(), n) for w, n in counts.where(F.col("n") >= least).collect()), key=lambda r: (-r[1], r[0]))
+    last = F.substring(F.concat(F.lit(" " * ENDING), "word").cast("binary"), -ENDING, ENDING)
+    rare = counts.where((F.col("n") > 0) & (F.col("n") < least)).withColumn("ending", last)
+    uncoded = total - sum(n for _, n in vocabulary)
+    ends = rare.groupBy("ending").agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("single")).checkpoint()
+    common = sorted((-n, bytes(e), single) for e, n, single in ends.where(F.col("n") * ENDINGS >= uncoded).collect())
+    others, single = (x or 0 for x in ends.where(F.col("n") * ENDINGS < uncoded).agg(F.sum("n"), F.sum("single")).first())
+    # Of the probability of an ending, words not seen in training get as much as words seen once have (Good-Turing).
+    novel = {e: (s + 1) / (2 - n) for n, e, s in common}
+    other_novel = (single + 1) / (others + 2)
+
+    coder = Coder(vocabulary, [(e, -n) for n, e, _ in common], others, texts, table_bits(tokens))
+    sent = spark.sparkContext.broadcast(coder)
+    mixer = learn(coder, lambda: sent.value, rows.where("learnt").select("text"), rare.select(F.col("word").cast("binary")), tokens, known)
+    model = spark.sparkContext.broadcast(mixer)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["key", "row", "word", "n", "n_tokens", "n_known", "base", "score", "n_bytes"]
+        coder, mixer = sent.value, model.value
+        single_score = np.log10(coder.counts + 1.0) - base
         for batch in batches:
             for first, part in _slices(batch.column("text")):
                 cut = [coder.tokens(t) for t in part]
@@ -380,10 +394,9 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
                 owner = np.repeat(np.arange(len(part)), [len(s) for s, _ in cut])
                 slots, bits, token = coder.decisions(symbols)
                 score = mixer.score(slots, bits, owner[token], len(part), False)
-                count = np.append(coder.counts, [0, texts])[symbols]
-                own = symbols != coder.escape
-                single_score = np.bincount(owner, np.where(own, np.log10(count + 1.0) - base, 0.0), len(part))
-                # One row for the text, under a word that no text can have, and one for each escaped word.
+                own = (symbols < coder.rare) | (symbols == coder.end)
+                alone = np.bincount(owner, np.where(own, single_score[symbols], 0.0), len(part))
+                # One row for the text, under a word that no text can have, and one for each word without a code.
                 index = [i for i, (_, rare) in enumerate(cut) for _ in rare]
                 at = pa.array(np.append(np.arange(len(part)), index).astype(np.int64) + first)
                 many = len(index)
@@ -392,20 +405,22 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
                 yield pa.RecordBatch.from_arrays([
                     batch.column("key").take(at), batch.column("row").take(at), pa.array(words, pa.binary()).cast(pa.string()),
                     pa.array(np.append(np.zeros(len(part)), np.ones(many)).astype(np.int32)),
-                    pad([len(s) for s, _ in cut], pa.int64()), pad(np.bincount(owner, own & (count > 0), len(part)), pa.int64()),
-                    pad(single_score, pa.float64()), pad(score, pa.float64()), pad([len(t) for t in part], pa.int64()),
+                    pad([len(s) for s, _ in cut], pa.int64()), pad(np.bincount(owner, own & (coder.counts[symbols] > 0), len(part)), pa.int64()),
+                    pad(alone, pa.float64()), pad(score, pa.float64()), pad([len(t) for t in part], pa.int64()),
                 ], names)
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, words in _slices(batch.column("word")):
-                slots, bits, owner = coder.spelling(words)
-                value = math.log10(novel) + mixer.score(slots, bits, owner, len(words), True)
+                slots, bits, owner = sent.value.spelling(words, told=True)
+                value = np.log10([novel.get(ending(w), other_novel) for w in words]) + model.value.score(slots, bits, owner, len(words), True)
                 yield pa.RecordBatch.from_arrays([batch.column("word").slice(first, len(words)).cast(pa.string()), pa.array(value)], ["word", "rare_score"])
 
     kind = rows.schema["key"].dataType.simpleString()
     form = f"key {kind}, row long, word string, n int, n_tokens long, n_known long, base double, score double, n_bytes long"
-    seen = counts.where("n > 0").select("word", F.col("n").alias("count"), (F.log10("n") + F.lit(math.log10((1 - novel) / max(1, escaped)) if escaped and novel < 1 else -300.0)).alias("rare_score"))
+    shares = spark.createDataFrame([(bytearray(e), math.log10((1 - novel[e]) / -n)) for n, e, _ in common], "ending binary, share double")
+    other_share = math.log10((1 - other_novel) / max(1, others))
+    seen = rare.join(F.broadcast(shares), "ending", "left").select("word", F.col("n").alias("count"), (F.log10("n") + F.coalesce("share", F.lit(other_share))).alias("rare_score"))
     unseen = counts.where("n = 0").select(F.col("word").cast("binary")).mapInArrow(spelled, "word string, rare_score double").select("word", F.lit(0).cast("long").alias("count"), "rare_score")
     found = rows.mapInArrow(scored, form).join(seen.unionByName(unseen), "word", "left")
     rare = F.col("n") == 1
