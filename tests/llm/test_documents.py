@@ -247,7 +247,8 @@ def test_model_learns_from_every_text_and_word(spark):
     frame = lambda rows: spark.createDataFrame([(bytearray(r),) for r in rows], "text binary").repartition(3)
     words = [b"w30", b"w31"]
     mixer = learn(coder, lambda: coder, frame(texts), frame(words), 3 * 4_000_000, 2)
-    counts = coder.alone_counts()
+    counts = np.zeros((2, 3 << 14))
+    counts[:, : 1 << 14] = coder.alone_counts()
     for decided, first in ((coder.of_texts(texts), 1), (coder.of_words(words), 0)):
         for row in decided[0][first:]:
             np.add.at(counts, (decided[1].astype(int), row), 1)

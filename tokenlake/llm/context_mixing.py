@@ -15,17 +15,18 @@ as it goes, and what the tasks have learnt is added up by Spark. The words with
 root of the corpus, so that a thousand times the text takes ten times the memory in each task.
 """
 
+import collections
 import heapq
 import math
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokenlake.llm.words import WORD_BREAK, ascii_lower
 from tokenlake.workspace import checkpoint_root
 
 #: Words with a code, and places in the table of each predictor, for every unit of the cube root of the training tokens.
@@ -46,6 +47,8 @@ PART = 30_000
 SLICE = 60_000
 #: Pieces in which tables are added up.
 PIECES = 64
+#: Different words that a task counts before it hands them on.
+HELD = 300_000
 GATES = 128
 STEPS = 33
 #: Steps that a unit of the mixed logit has when probabilities are read from a table.
@@ -73,7 +76,7 @@ def huffman(counts: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for node in range(2 * n - 3, -1, -1):
         depth[node] = depth[up[node]] + 1
     start = np.append(0, np.cumsum(depth[:n]))
-    nodes, bits = np.zeros(start[-1], dtype=np.int64), np.zeros(start[-1], dtype=np.int8)
+    nodes, bits = np.zeros(start[-1], dtype=np.int32), np.zeros(start[-1], dtype=np.int8)
     symbol, at = np.arange(n), np.arange(n)
     while len(symbol := symbol[up[at] >= 0]):
         at = at[up[at] >= 0]
@@ -110,9 +113,8 @@ class Coder:
         self.endings = {e: self.rare + i for i, (e, _) in enumerate(endings)}
         self.counts = np.array([c for _, c in vocabulary] + [0] * (len(endings) + 1) + [texts])
         held = [c for _, c in vocabulary] + [c for _, c in endings] + [others, texts]
-        nodes, self.bits, self.start = huffman([c + 1 for c in held])
-        self.alone, self.joined = _spread(nodes + 1), _spread(nodes << 32)
-        self.total = np.repeat(held, np.diff(self.start))
+        self.held = np.array(held)
+        self.nodes, self.bits, self.start = huffman([c + 1 for c in held])
 
     def __reduce__(self):
         return Coder, self.made_of  # a fraction of the size of what is made of it
@@ -144,16 +146,17 @@ class Coder:
         many = self.start[symbols + 1] - self.start[symbols]
         token = np.repeat(place, many)
         at = np.arange(len(token)) + np.repeat(self.start[symbols] - (np.cumsum(many) - many), many)
-        node = self.joined[at]
-        return self.slots(self.alone[at], node + np.repeat(_spread(marker), many), node + np.repeat(_spread(before), many)), self.bits[at], token
+        node = self.nodes[at].astype(np.int64)
+        alone, node = _spread(node + 1), _spread(node << 32)
+        return self.slots(alone, node + np.repeat(_spread(marker), many), node + np.repeat(_spread(before), many)), self.bits[at], token
 
     def of_texts(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         return self.decisions(np.concatenate([self.tokens(t)[0] for t in texts]))[:2]
 
     def alone_counts(self) -> np.ndarray:
-        """How often training took both bits of every decision, by the slots of the context that knows nothing else."""
-        slots = self.slots(self.alone)[0]
-        return np.stack([np.bincount(slots, self.total * (self.bits == bit), CONTEXTS * self.size) for bit in (0, 1)])
+        """How often training took both bits of every decision: the first predictor's table, but for spelling."""
+        slots, total = self.slots(_spread(self.nodes + 1))[0], np.repeat(self.held, np.diff(self.start))
+        return np.stack([np.bincount(slots, total * (self.bits == bit), self.size) for bit in (0, 1)])
 
     def spelling(self, words: list[bytes], told: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The same for words that are spelt from the end, each closed by a space.
@@ -186,24 +189,30 @@ class Coder:
 class Mixer:
     """Predictors, gated weights and the refining table."""
 
-    def __init__(self, counts: np.ndarray):
-        """``counts``: how often each slot took both bits."""
-        self.read(counts)
+    def __init__(self, counts: np.ndarray, known: np.ndarray | None = None):
+        self.read(counts, known)
         self.weights = np.full((GATES, CONTEXTS), 0.4)
         self.refined = np.tile(1 / (1 + np.exp(-np.linspace(-8, 8, STEPS))), (GATES, 1))
         self.tabulate()
 
-    def read(self, counts: np.ndarray) -> None:
-        """Take the logit that the counts of both bits predict, and how much they have seen, from 0 to 7."""
-        zero, one = counts.astype(np.float32)
-        self.logits = np.log((one + np.float32(0.2)) / (zero + np.float32(0.2)))
-        self.seen = (np.minimum(np.log2(zero + one + 1), 15) / 2).astype(np.int8)
+    def read(self, counts: np.ndarray, known: np.ndarray | None = None) -> None:
+        """Take the logit that each slot predicts, and how much it has seen, from 0 to 7.
+
+        ``counts`` says how often each slot took both bits, ``known`` what to add for the first predictor.
+        """
+        size = counts.shape[1] // CONTEXTS
+        self.logits, self.seen = np.empty(counts.shape[1], dtype=np.float32), np.empty(counts.shape[1], dtype=np.int8)
+        for k in range(CONTEXTS):
+            own = slice(k * size, (k + 1) * size)
+            zero, one = (counts[:, own] + known if known is not None and k == 0 else counts[:, own]).astype(np.float32)
+            self.seen[own] = np.minimum(np.log2(zero + one + 1), 15) / 2
+            self.logits[own] = np.log((one + np.float32(0.2)) / (zero + np.float32(0.2)))
 
     def gate(self, slots: np.ndarray, spelt: bool) -> np.ndarray:
         seen = self.seen.take(slots[1:])
         return seen[0].astype(np.int64) * 8 + seen[1] + 64 * spelt
 
-    def adapt(self, slots: np.ndarray, bits: np.ndarray, spelt: bool, batch: int = 4096) -> np.ndarray:
+    def adapt(self, slots: np.ndarray, bits: np.ndarray, spelt: bool, batch: int = 8192) -> np.ndarray:
         """Predict, and after every batch move the weights and the refining table towards what came true.
 
         Returns how many decisions every entry of the refining table has seen.
@@ -212,13 +221,15 @@ class Mixer:
         for at in range(0, len(bits), batch):
             bit, own = bits[at : at + batch], slots[:, at : at + batch]
             logits, gate = self.logits.take(own), self.gate(own, spelt)
-            mixed = np.clip(sum(self.weights[:, k].take(gate) * logits[k] for k in range(CONTEXTS)), -12, 12)
+            weights = self.weights.T.astype(np.float32)
+            mixed = np.clip(sum(weights[k].take(gate) * logits[k] for k in range(CONTEXTS)), -12, 12)
             wrong = bit - 1 / (1 + np.exp(-mixed))
-            many = np.bincount(gate, minlength=GATES) + 20
+            entry = gate * STEPS + self._step(mixed)
+            zeros, ones = np.bincount(entry * 2 + bit, minlength=2 * GATES * STEPS).reshape(-1, 2).T
+            n = zeros + ones
+            many = n.reshape(GATES, STEPS).sum(axis=1) + 20
             for k in range(CONTEXTS):
                 self.weights[:, k] += RATE * np.bincount(gate, wrong * logits[k], GATES) / many
-            entry = gate * STEPS + self._step(mixed)
-            n, ones = np.bincount(entry, minlength=GATES * STEPS), np.bincount(entry, bit, GATES * STEPS)
             self.refined += ((ones - n * self.refined.ravel()) / (n + 200)).reshape(self.refined.shape)
             seen += n
         return seen
@@ -280,7 +291,8 @@ def _pass(coder: Callable[[], Coder], spelt: bool) -> Callable[[Iterator[pa.Reco
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = coder()
         decide, known = (own.of_words if spelt else own.of_texts), own.alone_counts()
-        mixer, counts = Mixer(known), np.zeros((2, CONTEXTS * own.size), dtype=np.int32)
+        counts = np.zeros((2, CONTEXTS * own.size), dtype=np.int32)
+        mixer = Mixer(counts, known)
         seen, fresh = np.zeros(GATES * STEPS), SLICE
         for batch in batches:
             for _, part in _slices(batch.column(0)):
@@ -288,13 +300,13 @@ def _pass(coder: Callable[[], Coder], spelt: bool) -> Callable[[Iterator[pa.Reco
                 seen += mixer.adapt(slots, bits, spelt)
                 # What a decision alone has seen is known from the counts of words.
                 for row in slots if spelt else slots[1:]:
-                    np.add.at(counts.reshape(-1), row + bits * np.int64(counts.shape[1]), 1)
+                    np.add.at(counts.reshape(-1), row + bits * np.int64(counts.shape[1]), np.int32(1))
                 if seen.sum() > fresh:  # the predictors are read anew whenever there is twice as much to know
-                    mixer.read(known + counts)
+                    mixer.read(counts, known)
                     fresh = 2 * seen.sum()
         if seen.any():
-            cut = [(-1, mixer.lesson(seen))] + [(k, c.astype(np.float64)) for k, c in enumerate(np.split(counts, PIECES, axis=1)) if c.any()]
-            for piece, values in cut:
+            found = ((k, c.astype(np.float64)) for k, c in enumerate(np.split(counts, PIECES, axis=1)) if c.any())
+            for piece, values in chain([(-1, mixer.lesson(seen))], found):
                 yield pa.RecordBatch.from_arrays([pa.array([piece]), pa.array([zlib.compress(values.tobytes(), 1)])], ["piece", "numbers"])
 
     return learn
@@ -320,7 +332,8 @@ def learn(coder: Coder, shared: Callable[[], Coder], texts: DataFrame, words: Da
     form = "piece long, numbers binary"
     taught = texts.coalesce(max(1, tokens // LESSON)).mapInArrow(_pass(shared, False), form)
     spelt = words.coalesce(max(1, kinds // SPELLING_LESSON)).mapInArrow(_pass(shared, True), form)
-    counts = coder.alone_counts()
+    counts = np.zeros((2, CONTEXTS * coder.size))
+    counts[:, : coder.size] = coder.alone_counts()
     width, lessons = counts.shape[1] // PIECES, None
     for piece, numbers in taught.unionByName(spelt).repartition("piece").mapInArrow(_added, form).collect():
         values = np.frombuffer(zlib.decompress(numbers))
@@ -334,6 +347,29 @@ def learn(coder: Coder, shared: Callable[[], Coder], texts: DataFrame, words: Da
     return mixer
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(word, n): the words of all texts, and how often the training texts have them."""
+    counts: collections.Counter[bytes] = collections.Counter()
+
+    def poured() -> pa.RecordBatch:
+        words, many = pa.array(list(counts), pa.binary()).cast(pa.string()), pa.array(list(counts.values()), pa.int64())
+        counts.clear()
+        return pa.RecordBatch.from_arrays([words, many], ["word", "n"])
+
+    for batch in batches:
+        for text, learnt in zip(batch.column("text"), batch.column("learnt").to_pylist()):
+            words = (text.as_py() or b"").lower().split()
+            if learnt:
+                counts.update(words)
+            else:
+                for word in words:
+                    counts.setdefault(word, 0)
+            if len(counts) > HELD:
+                yield poured()
+    if counts:
+        yield poured()
+
+
 def _least(counts: DataFrame, most: float) -> int:
     """The smallest count, in steps of an eighth of its logarithm, that at most ``most`` words reach."""
     step = F.floor(F.log2("n") * 8)
@@ -359,8 +395,8 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     checkpoint_root(spark)
     learnt = F.coalesce(training, F.lit(False))
     rows = docs.select(F.col(text).cast("binary").alias("text"), F.col(key).alias("key"), F.xxhash64(key, text).alias("row"), learnt.alias("learnt"))
-    split = docs.select(learnt.cast("long").alias("n"), F.explode(F.split(ascii_lower(F.col(text)), WORD_BREAK)).alias("word"))
-    counts = split.where("word != ''").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    words = rows.select("text", "learnt").mapInArrow(_count_words, "word string, n long")
+    counts = words.groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
     texts = rows.where("learnt").count()
     total, known = (x or 0 for x in counts.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first())
     tokens, kinds = total + texts, known + (texts > 0)
