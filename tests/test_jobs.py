@@ -16,6 +16,7 @@ from tokenlake.plans import jobs as J
 from tokenlake.plans.context import VALUED_COLUMNS, Landed
 from tokenlake.streaming import jobs as SJ
 from tokenlake.streaming import ledger as SL
+from tokenlake.streaming import runner
 from tokenlake.workspace import run_folder
 
 T0 = datetime.datetime(2025, 5, 1)
@@ -297,3 +298,12 @@ def test_paced_and_shown_streams_give_every_message(spark, topic):
     files = paced.groupBy(F.input_file_name()).count().collect()
     assert max(r[1] for r in files) <= 2
     assert SJ.stream_to_console(spark, topic).count() == 5
+
+
+def test_a_shown_batch_is_fetched_page_by_page(spark, topic, capsys, monkeypatch):
+    monkeypatch.setattr(runner, "PAGE", 1000)
+    parsed = SJ.stream_to_console(spark, topic)
+    shown = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    assert [line.split("|")[3].strip() for line in shown] == ["offset", "0", "1", "2", "3", "4"]
+    assert "oops" in shown[-1]
+    assert runner.batch_lines(parsed, truncate=False)[1].rdd.getNumPartitions() > 1
