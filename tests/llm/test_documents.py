@@ -3,6 +3,7 @@
 import collections
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from tokenlake.llm.context_mixing import Coder, Mixer, huffman, learn, score_tex
 from tokenlake.llm.importance import resample
 from tokenlake.llm.mixing import exponent_for, mix_sources, passes, tempered
 from tokenlake.llm.neighbours import with_next
-from tokenlake.llm.quality_rules import quality_rules
+from tokenlake.llm.quality_rules import bucket_log_ratios, quality_rules
 from tokenlake.llm.repeated_passages import remove_repeated_passages
 from tokenlake.llm.sharding import pack, shard_documents
 from tokenlake.llm.simhash import close_pairs, near_duplicates, simhash
@@ -266,3 +267,13 @@ def test_lessons_count_by_the_decisions_they_have_seen():
     mixer.take(lessons)
     assert mixer.weights[0] == pytest.approx([1.25] * 3) and mixer.refined[0, 5] == pytest.approx(0.3)
     assert (mixer.weights[1] == kept).all()
+
+
+def test_ratios_of_many_words_take_little_memory(spark):
+    docs = spark.range(20).selectExpr("id as doc_id", "array_join(transform(sequence(1, 10000), i -> concat('w', id * 10000 + i)), ' ') as text")
+    tracemalloc.start()
+    ratios = bucket_log_ratios(docs, spark.range(5), "text", "doc_id", 1 << 18)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (len(ratios), min(ratios) < 0 < max(ratios)) == (1 << 18, True)
+    assert peak < 25_000_000

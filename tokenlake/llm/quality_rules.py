@@ -11,8 +11,7 @@ Everything is a built-in column function. The corpus is read twice, once for
 the bucket counts and once for the decisions, and its texts are never shuffled.
 """
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +62,7 @@ def repeated_words(pairs: Column) -> Column:
     return let(doubled(pairs, 2), lambda h: F.when(repeats(h), eights(h)).otherwise(0)).cast("long")
 
 
-def bucket_log_ratios(docs: DataFrame, trusted: DataFrame, text: str, key: str, buckets: int) -> list[float]:
+def bucket_log_ratios(docs: DataFrame, trusted: DataFrame, text: str, key: str, buckets: int) -> np.ndarray:
     """log P(bucket | trusted) - log P(bucket | all) for every bucket.
 
     The trusted model is drawn towards that of the corpus by ``PRIOR`` n-grams in each bucket, so that those which
@@ -81,12 +80,12 @@ def bucket_log_ratios(docs: DataFrame, trusted: DataFrame, text: str, key: str,
         .select("good", bucket(F.col("hash"), buckets).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("*").alias("n"), F.sum("good").alias("good"))
-        .collect()
+        .toArrow()
     )
-    n, good = sum(r.n for r in counts), sum(r.good for r in counts)
-    ratios = [0.0] * buckets
-    for r in counts if good else []:
-        ratios[r.bucket] = math.log((r.good + PRIOR) / (r.n * good / n + PRIOR))
+    n, good = (counts.column(c).to_numpy().astype(float) for c in ("n", "good"))
+    ratios = np.zeros(buckets)
+    if good.any():
+        ratios[counts.column("bucket").to_numpy()] = np.log((good + PRIOR) / (n * good.sum() / n.sum() + PRIOR))
     return ratios
 
 
