@@ -6,10 +6,11 @@ import random
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tokenlake.llm.context_mixing import Coder, Mixer, huffman, learn, score_texts
+from tokenlake.llm.context_mixing import Coder, Mixer, _taken, huffman, learn, score_texts
 from tokenlake.llm.importance import resample
 from tokenlake.llm.mixing import exponent_for, mix_sources, passes, tempered
 from tokenlake.llm.neighbours import with_next
@@ -256,6 +257,31 @@ def test_model_learns_from_every_text_and_word(spark):
     assert (mixer.logits == Mixer(counts).logits).all() and np.isfinite(mixer.weights).all()
 
 
+def test_tokens_in_equal_contexts_are_looked_up_once():
+    coder = small_coder()
+    texts = [b"w1 w2 other w3 unlike"] * 50
+    for spelt, (slots, bits) in ((False, coder.of_texts(texts)), (True, coder.of_words(texts))):
+        counts, want = np.zeros((2, 3 << 14)), np.zeros((2, 3 << 14))
+        looked_up = 0
+        for own, bit, times in _taken(coder, pa.array(texts, pa.binary()), spelt):
+            looked_up += len(bit)
+            for row in own:
+                np.add.at(counts, (bit.astype(int), row), times)
+        for row in slots:
+            np.add.at(want, (bits.astype(int), row), 1)
+        assert looked_up * 50 <= len(bits) and (counts == want).all()
+
+
+def test_tokens_end_at_ascii_white_space_only():
+    coder = small_coder()
+    for text in ("\x0b \u00c4hre\x1cw1\u00a0w2  W3\t", "", " \n", "w1", "\u00e9 her HER a"):
+        words = text.encode().lower().split()
+        known = {b"w%d" % i: i for i in range(30)}
+        symbols, rare = coder.tokens(text.encode())
+        assert rare == [w for w in words if w not in known]
+        assert symbols.tolist() == [known.get(w, 30 if w[-3:] == b"her" else 31) for w in words] + [32]
+
+
 def test_lessons_count_by_the_decisions_they_have_seen():
     mixer, taught = (Mixer(np.zeros((2, 3 << 14))) for _ in range(2))
     kept, lessons = mixer.weights[1].copy(), 0
