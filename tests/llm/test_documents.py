@@ -303,3 +303,9 @@ def test_ratios_of_many_words_take_little_memory(spark):
     tracemalloc.stop()
     assert (len(ratios), min(ratios) < 0 < max(ratios)) == (1 << 18, True)
     assert peak < 25_000_000
+
+
+def test_ratios_are_not_written_out_in_the_plan(spark, capsys):
+    docs = spark.createDataFrame([(1, "one two three"), (2, "four five six")], "doc_id long, text string")
+    quality_rules(docs, docs.select("doc_id").limit(1)).explain()
+    assert 0 < len(capsys.readouterr().out) < 50_000

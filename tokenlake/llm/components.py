@@ -16,6 +16,14 @@ def _with_least(links: DataFrame) -> DataFrame:
     return links.withColumn("salt", F.pmod(F.hash("v"), F.lit(SALTS))).join(least, ["u", "salt"])
 
 
+def _links_of(rows: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """Every row of ``rows`` once for each of ``pairs``, two of its columns that become u and v.
+
+    A union would hold the plan of ``rows`` once for each pair, and every union after it would double that again.
+    """
+    return rows.select(F.inline(F.array(*[F.struct(F.col(u).alias("u"), F.col(v).alias("v")) for u, v in pairs])))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links``, whose two columns hold the linked nodes.
 
@@ -29,10 +37,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     now = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(f"`{a}` is not null and `{b}` is not null and u > v").distinct().checkpoint()
     state = None
     while True:
-        both = now.union(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        both = _links_of(now, ("u", "v"), ("v", "u"))
         large = _with_least(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        small = _with_least(large)
-        now = small.select(F.col("v").alias("u"), F.col("m").alias("v")).union(small.select("u", F.col("m").alias("v"))).where("u > v").distinct().checkpoint()
+        now = _links_of(_with_least(large), ("v", "m"), ("u", "m")).where("u > v").distinct().checkpoint()
         last, state = state, now.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == last:
             return now.union(now.select("v", "v").distinct()).toDF("node", "component")

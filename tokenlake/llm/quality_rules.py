@@ -12,6 +12,7 @@ the bucket counts and once for the decisions, and its texts are never shuffled.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,11 +105,14 @@ def quality_rules(
     on the number of words. Repeated rows are judged alike, each on its own. An empty table gives no rows.
     An existing column of the name ``quality`` is kept; the new one is then called ``quality_``.
     """
-    table = F.from_json(F.lit("[" + ",".join(f"{r:.6g}" for r in bucket_log_ratios(docs, trusted, text, key, buckets)) + "]"), "array<double>")
+    ratios = np.array([float(f"{r:.6g}") for r in bucket_log_ratios(docs, trusted, text, key, buckets)])
+    # A subquery stands in the plan by its name. A literal would be written out in every description of the plan, hundreds
+    # of megabytes in all. Spark takes no subquery within ``transform``, so it is a column first.
+    table = docs.sparkSession.createDataFrame(pa.table({"ratios": pa.array([ratios])})).scalar()
     t = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(t, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
 
-    def measured(plain: Column, hashed: Column, pairs: Column) -> Column:
+    def measured(table: Column, plain: Column, hashed: Column, pairs: Column) -> Column:
         ratios = F.aggregate(F.concat(hashed, pairs), F.lit(0.0), lambda s, h: s + F.get(table, bucket(h, buckets)))
         return F.struct(
             F.size(hashed).cast("long").alias("n_words"),
@@ -124,5 +128,7 @@ def quality_rules(
         fields = [m[f].alias(f) for f in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
         return F.struct(*fields, failed.alias("base_failed"), m["score"].alias("score"), (~failed & (m["score"] >= min_score)).alias("kept"))
 
-    found = let(words(F.col(text)), lambda plain: let(F.transform(plain, lambda w: F.xxhash64(w)), lambda hashed: let(doubled(hashed, 1), lambda pairs: measured(plain, hashed, pairs))))
-    return docs.withColumn(free_name(docs, "quality"), let(found, decided))
+    judged = lambda table, plain: let(F.transform(plain, lambda w: F.xxhash64(w)), lambda hashed: let(doubled(hashed, 1), lambda pairs: measured(table, plain, hashed, pairs)))
+    held = free_name(docs, "_ratios")
+    found = let(F.col(held), lambda ratios: let(words(F.col(text)), lambda plain: judged(ratios, plain)))
+    return docs.withColumn(held, table).withColumn(free_name(docs, "quality"), let(found, decided)).drop(held)

@@ -26,7 +26,7 @@ SHINGLE = 3
 MAX_DISTANCE = 2
 SEED = 42
 #: Bits that one level of the walk descends.
-STEP = 7
+STEP = 9
 
 
 def simhash(text: bytes, shingle: int = SHINGLE) -> int:
@@ -106,7 +106,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     rows = fingerprints(docs, key, text, shingle).checkpoint()
     classes = rows.groupBy("fingerprint").agg(F.min("key").alias("least"), F.count("*").alias("n_rows")).checkpoint()
     linked = connected_components(close_pairs(classes.select("fingerprint"), max_distance)).toDF("fingerprint", "root")
-    rooted = classes.join(linked, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = classes.join(linked, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")).checkpoint()
     least = rooted.groupBy("root").agg(F.min("least").alias("component"), F.count("*").alias("n_prints"))
     named = lookup(rooted.select("root", "fingerprint", "n_rows"), least, "root", "n_prints").checkpoint()
     return lookup(rows, named.drop("root"), "fingerprint", "n_rows").select(F.col("key").alias(key), "fingerprint", "component")
