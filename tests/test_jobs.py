@@ -300,6 +300,15 @@ def test_paced_and_shown_streams_give_every_message(spark, topic):
     assert SJ.stream_to_console(spark, topic).count() == 5
 
 
+def test_paced_batches_are_filled_across_partitions(spark):
+    folder = run_folder(spark, "test-paced")
+    sent = [(None, b"%d" % i, "token", partition, offset, T0, 0) for i, (partition, offset) in enumerate([(0, 3), (0, 9), (1, 0), (2, 7), (3, 1)])]
+    land(spark, folder, topic_messages=sent)
+    paced = SJ.stream_paced(spark, folder, max_per_trigger=2, trigger_seconds=1)
+    assert rows(paced) == rows(spark.createDataFrame(sent, schemas.TOPIC_MESSAGES))
+    assert sorted(r[1] for r in paced.groupBy(F.input_file_name()).count().collect()) == [1, 2, 2]
+
+
 def test_a_shown_batch_is_fetched_page_by_page(spark, topic, capsys, monkeypatch):
     monkeypatch.setattr(runner, "PAGE", 1000)
     parsed = SJ.stream_to_console(spark, topic)
