@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tokenlake import schemas
 from tokenlake.functions.addresses import TRANSFER_SIGNATURE, ZERO_ADDRESS
 from tokenlake.operators import cursors as C
+from tokenlake.operators import ledger as LG
 from tokenlake.operators.cursor_log import CursorLog
 from tokenlake.operators.storage import read_stored
 from tokenlake.plans import cursors as PC
@@ -233,6 +234,30 @@ def test_ledger_follows_newer_copies_late_receipts_and_late_prices(spark, chain)
     assert (again, SL.stored_table(spark, f"{folder}/transfers", True).files()) == before
 
 
+def test_ledger_withdraws_refused_copies_and_writes_every_amount_once(spark, chain, monkeypatch):
+    """A newer copy of a block whose sender is blank, twice in it, takes the stored transfer away."""
+    land(spark, chain, market_charts=[])
+    folder, plans = run_folder(spark, "test-refused"), []
+    compare = LG.differences
+
+    def seen(*sides):
+        found = compare(*sides)
+        plans.append(found._jdf.queryExecution().optimizedPlan().toString())
+        return found
+
+    monkeypatch.setattr(LG, "differences", seen)
+    SL.ledger_run(spark, chain, folder, valued=True)
+    before = SL.stored_transfers(spark, folder, valued=True).select("tx_hash", "log_index")
+    assert ("0xt10", None) in rows(before)
+    blank = ("0xt10", " ", "0xB", "0x5")
+    land(spark, chain, chain_blocks=[block(10, blank, blank, at=T0 + datetime.timedelta(hours=1))])
+    SL.ledger_run(spark, chain, folder, valued=True)
+    after = SL.stored_transfers(spark, folder, valued=True).select("tx_hash", "log_index")
+    assert set(rows(before)) - set(rows(after)) == {("0xt10", None)} and not set(rows(after)) - set(rows(before))
+    fraction = "0+$"  # the text of a value is cut here, which the check of required fields must not repeat
+    assert all(plan.count(fraction) <= 2 for plan in plans)
+
+
 def test_archive_starts_after_the_messages_present(spark):
     folder = run_folder(spark, "test-archive")
 

transfer_ledger: decode every amount once when transfers are accepted

Symptom: transfer_ledger took over half of its processor time in one stage, the one that derives transfers from blocks and receipts.
Evidence: The filter on accepted transfers was moved below the column it tests, the value as text, and so held the decoding of the hex amount dozens of times; that stage took 64 of 107 task seconds over 0.04 GB of tables.
Fix: The required fields are judged as before, and a refused transfer is left out where the new transfers are compared with the stored ones, so the value is computed once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1992 -> 1634 s, shuffle 4.52 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 10.23 -> 10.16 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 10272 -> 4556 s, shuffle 29.66 -> 29.69 GB, spill 0.00 -> 0.00 GB, read 61.88 -> 61.53 GB, longest task 65 -> 15 s, peak JVM execution memory of a task 353 -> 353 MB; with hot keys, at 1 GB of input CPU 2497 -> 1628 s, shuffle 4.73 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 10.21 -> 10.21 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -33,13 +33,16 @@ CRAWLED = StructType([*_UNVALUED, StructField("tx_block", LongType())])
 VALUED = StructType([*schemas.TRANSFERS.fields, CRAWLED["tx_block"], schemas.TOKEN_LIST["decimals"], schemas.TOKEN_LIST["asset_id"]])
 
 
-def differences(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
+def differences(before: DataFrame, after: DataFrame, key: list[str], accepted: F.Column | None = None) -> DataFrame:
     """What turns ``before`` into ``after``: the ``old`` and the ``new`` row of every key that differs, null equal to null.
 
-    ``old`` is null for a row that is new, and ``new`` for one that is gone.
+    ``old`` is null for a row that is new, and ``new`` for one that is gone. Rows of ``after`` that are not ``accepted``
+    count as missing. They are left out here rather than by a filter on ``after``, which Spark would move below the columns
+    it tests and so compute these anew for every mention.
     """
     row = F.struct(*before.columns)
-    sides = before.select(*key, row.alias("old")).unionByName(after.select(*key, row.alias("new")), allowMissingColumns=True)
+    new = row if accepted is None else F.when(accepted, row)
+    sides = before.select(*key, row.alias("old")).unionByName(after.select(*key, new.alias("new")), allowMissingColumns=True)
     return sides.groupBy(*key).agg(F.max("old").alias("old"), F.max("new").alias("new")).where(~F.col("old").eqNullSafe(F.col("new"))).select("old", "new")
 
 
@@ -115,7 +118,7 @@ class Ledger:
                 before = before.unionByName(stale)
             after = self._derive(blocks, receipts, intervals, stale)
             path = f"{self.state}/changes/{uuid.uuid4().hex}"
-            differences(before, after, STORED_KEY).write.parquet(path)
+            differences(before, after, STORED_KEY, F.col("accepted")).write.parquet(path)
             changes = self.spark.read.parquet(path)
             mark = {"number": number, "changes": path, "prices": intervals}
             old = changes.where("old IS NOT NULL").select("old.*")
@@ -159,16 +162,17 @@ class Ledger:
         return stored.where(_partitions(copies.select("chain_id", utc_day("ts").alias("day")))).join(wanted, ["chain_id", "tx_block"], "left_semi")
 
     def _derive(self, blocks: DataFrame, receipts: DataFrame, intervals: str | None, stale: DataFrame | None) -> DataFrame:
+        """The transfers of ``blocks``, and ``stale`` ones with new prices; ``accepted`` tells which are fit for storage."""
+        stored = [*self.table.schema.fieldNames(), "accepted"]
         rows = T.with_asset(T.block_transfers(blocks, receipts, self.registry), self.registry).withColumn("day", utc_day("ts"))
         if self.prices is None:
-            return rows.where(F.col("is_listed") | F.lit(self.unlisted)).select(*self.table.schema.fieldNames())
-        rows = transfer_required_fields(rows).where("accepted")
-        columns = [c for c in self.table.schema.fieldNames() if c not in ("price_ts", "value_usd")]
-        rows = rows.select(*columns)
+            return rows.where(F.col("is_listed") | F.lit(self.unlisted)).withColumn("accepted", F.lit(True)).select(*stored)
+        columns = [c for c in stored if c not in ("price_ts", "value_usd")]
+        rows = transfer_required_fields(rows).select(*columns)
         if stale is not None:
-            rows = rows.unionByName(stale.select(*columns))
+            rows = rows.unionByName(stale.withColumn("accepted", F.lit(True)).select(*columns))
         priced = pricing.price_within(rows.withColumn("is_native_row", F.col("log_index").isNull()), self.spark.read.parquet(intervals))
-        return priced.withColumn("value_usd", pricing.usd_value()).select(*self.table.schema.fieldNames())
+        return priced.withColumn("value_usd", pricing.usd_value()).select(*stored)
 
     def _priced_anew(self, old: str | None, new: str) -> DataFrame:
         """The stored transfers from the time of a new price on, up to the price that follows it."""
