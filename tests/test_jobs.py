@@ -258,6 +258,26 @@ def test_ledger_withdraws_refused_copies_and_writes_every_amount_once(spark, cha
     assert all(plan.count(fraction) <= 2 for plan in plans)
 
 
+def test_changes_of_new_transfers_are_read_without_looking_for_old_ones(spark):
+    """Changes tell what happened to each transfer, and Parquet can skip those that had no stored row."""
+    def transfers(*rows):
+        return spark.createDataFrame([
+            (1, tx_hash, log_index, log_index, TOKEN, 5, 9, "0xa", "0xb", amount, amount, None, tx_block)
+            for tx_hash, log_index, amount, tx_block in rows
+        ], LG.CRAWLED)
+
+    before = transfers(("0x1", None, "1", 5), ("0x2", 0, "2", 5), ("0x3", 0, "3", 5), (None, 0, "4", 5))
+    after = transfers(("0x1", None, "1", 6), ("0x2", 0, "7", 5), ("0x4", None, "8", 5), (None, 0, "4", 5))
+    path = f"{run_folder(spark, 'test-changes')}/changes"
+    LG.differences(before, after, LG.STORED_KEY).write.parquet(path)
+    changes = LG.transfer_changes(spark.read.parquet(path))
+    assert rows(changes.select("change", "tx_hash", "log_index", "raw_amount")) == [
+        ("added", "0x4", None, "8"), ("changed", "0x2", 0, "7"), ("withdrawn", "0x3", 0, "3")
+    ]
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert all(f"PushedFilters: [IsNotNull({side}.tx_block)]" in plan for side in ("old", "new"))
+
+
 def test_archive_starts_after_the_messages_present(spark):
     folder = run_folder(spark, "test-archive")
 

@@ -52,9 +52,7 @@ def transfer_changes(changes: DataFrame) -> DataFrame:
     A withdrawn transfer keeps its old columns. One that moved to another block, or got another price, has changed only if
     one of these columns has.
     """
-    sides = [
-        changes.where(F.col(side).isNotNull()).select(*[F.col(side)[c].alias(c) for c in T.TRANSFER_COLUMNS]) for side in ("old", "new")
-    ]
+    sides = [_stored_rows(changes, side).select(*T.TRANSFER_COLUMNS) for side in ("old", "new")]
     found = differences(*sides, schemas.TRANSFER_KEY)
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "withdrawn").otherwise("changed")
     return found.select(change.alias("change"), F.coalesce("new", "old").alias("row")).select("change", "row.*")
@@ -121,8 +119,7 @@ class Ledger:
             differences(before, after, STORED_KEY, F.col("accepted")).write.parquet(path)
             changes = self.spark.read.parquet(path)
             mark = {"number": number, "changes": path, "prices": intervals}
-            old = changes.where("old IS NOT NULL").select("old.*")
-            self.table.merge(changes, STORED_KEY, _partitions(old), {self.state: mark})
+            self.table.merge(changes, STORED_KEY, _partitions(_stored_rows(changes, "old")), {self.state: mark})
         return self.spark.read.parquet(mark["changes"]), blocks, receipts
 
     def _concerned(self, new_blocks: DataFrame, new_receipts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -191,6 +188,15 @@ class Ledger:
         return stored.where(days | F.col("day").isNull()).join(F.broadcast(reach), "asset_id").where("ts >= first AND ts < end").select(*self.table.schema.fieldNames())
 
 
+def _stored_rows(changes: DataFrame, side: str) -> DataFrame:
+    """The ``old`` or ``new`` rows of ``differences`` between stored transfers.
+
+    Each of them names its block. Asking for that, not for the row, lets Parquet skip stretches without such rows, as the
+    ``old`` ones of a landing that only adds transfers.
+    """
+    return changes.where(F.col(side)["tx_block"].isNotNull()).select(f"{side}.*")
+
+
 def _hashes(blocks: DataFrame) -> DataFrame:
     return blocks.select(*BLOCK, F.explode("transactions.tx_hash").alias("tx_hash"))
 
